@@ -441,3 +441,40 @@ def classification_report_hourly_mode(spark: SparkSession, tables_dir: str) -> D
 def accuracy_by_split_hourly_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.accuracy_by(_hourly_mode_rows(spark, tables_dir), ["split"], "true_label",
                                "predicted_label")
+
+
+def save_and_reload_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit and save every model, scaler and dictionary; reload each by name and re-check it.
+
+    Returns one row per saved entry: its kind and path, the rows re-scored with
+    the reloaded copy and how many predictions differ from the fitted model.
+    """
+    from roadsight.plans import forecast
+    registry = registry_for(spark, tables_dir)
+    checks = []
+
+    def compare(name: str, fitted, rows: DataFrame, out_col: str) -> None:
+        reloaded = registry.load(name)
+        first = fitted.transform(rows).select("*", F.col(out_col).alias("_first"))
+        first = first.drop(*[c for c in first.columns if c.startswith(name.split("_")[0]) and c != "_first"
+                             and c not in rows.columns])
+        both = reloaded.transform(first.select(*rows.columns, "_first"))
+        diff = both.agg(F.count(F.lit(1)).alias("n"),
+                        F.count_if(~F.col(out_col).eqNullSafe(F.col("_first"))).alias("bad")).collect()[0]
+        entry = registry.latest(name)
+        checks.append((name, entry.kind, entry.path, int(diff.n), int(diff.bad)))
+
+    hot, hot_rows = fit_hotspot_model(spark, tables_dir, registry)
+    compare("hotspot", hot, hot_rows, "hotspot_prediction")
+    models, rows, _ = fit_target_models(spark, tables_dir, registry=registry)
+    for target, model in models.items():
+        compare(target, model, rows, f"{target}_prediction")
+    hourly, hourly_rows = fit_hourly_load(spark, tables_dir, registry)
+    compare("hourly_load", hourly, hourly_rows, "hourly_prediction")
+    fc, stats, data = forecast.fit_forecaster(spark, tables_dir, registry)
+    compare("forecaster", fc, data, "forecast_z")
+    for name in ["label_dictionary", "forecaster_scaler", "forecaster_losses"]:
+        entry = registry.latest(name)
+        checks.append((name, entry.kind, entry.path, registry.load(name).count(), 0))
+    return spark.createDataFrame(checks, "name string, kind string, path string, rows_checked bigint, "
+                                         "mismatches bigint")

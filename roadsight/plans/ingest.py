@@ -72,6 +72,13 @@ UNION ALL SELECT 'time_over_24', time_over_24 FROM t
 UNION ALL SELECT 'superseded_rows', rows_read - reports FROM t
 """
 
+REJECTIONS_BY_ARRIVAL_DAY_SQL = CLEAN_INCIDENTS_SQL + """
+SELECT received_at::DATE AS received_date, count(*) AS rejected,
+       count(*) FILTER (WHERE bad_date) AS bad_date, count(*) FILTER (WHERE bad_time) AS bad_time,
+       count(*) FILTER (WHERE time_over_24) AS time_over_24
+FROM flagged WHERE bad_date OR bad_time OR time_over_24 GROUP BY 1
+"""
+
 DECODE_CLOCK_TIMES_SQL = """
 SELECT DISTINCT report_id, revision, time_raw,
        CAST(floor(time_raw) AS INTEGER) AS hour,
