@@ -242,9 +242,9 @@ def fit_network_group(pdf: pd.DataFrame) -> pd.DataFrame:
     tr = pdf[pdf["split"] == "train"]
     va = pdf[pdf["split"] == "validation"]
     x_tr = tr[FEATURES].to_numpy(dtype=float)
-    y_tr = tr["incident_count"].to_numpy(dtype=float)
+    y_tr = tr["label"].to_numpy(dtype=float)
     x_va = va[FEATURES].to_numpy(dtype=float)
-    y_va = va["incident_count"].to_numpy(dtype=float)
+    y_va = va["label"].to_numpy(dtype=float)
     if len(y_tr) == 0:
         return pd.DataFrame([{KEY: key, "n_train": 0, "n_validation": len(y_va), "epochs_run": 0,
                               "best_epoch": 0, "best_validation_loss": None, "train_loss": [],
@@ -257,9 +257,14 @@ def fit_network_group(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def fit_series_networks(scaled: DataFrame) -> DataFrame:
-    """One 9-64-32-1 network per series, trained in parallel across series."""
-    rows = scaled.where(F.col("split").isin("train", "validation")).select(
-        KEY, "date", "split", "incident_count", *FEATURES)
+    """One 9-64-32-1 network per series, trained in parallel across series.
+
+    ``scaled`` comes from :func:`apply_scaler`.  Each network learns the count
+    standardised with its series' lag-1 statistics (losses are on that scale);
+    :func:`network_predictions` turns outputs back into counts.
+    """
+    rows = standardized_target(scaled).where(F.col("split").isin("train", "validation")).select(
+        KEY, "date", "split", "label", *FEATURES)
     return rows.groupBy(KEY).applyInPandas(fit_network_group, NETWORK_SCHEMA)
 
 
@@ -269,7 +274,7 @@ def network_predictions(scaled: DataFrame, networks: DataFrame) -> DataFrame:
     Rows and weights are co-grouped by series, so each task receives one
     series' days and its weights once (never a copy of the weights per row).
     """
-    rows = scaled.select(KEY, "date", "incident_count", *FEATURES)
+    rows = scaled.select(KEY, "date", "incident_count", "_target_mean", "_target_scale", *FEATURES)
     schema = T.StructType([rows.schema[KEY], rows.schema["date"], rows.schema["incident_count"],
                            T.StructField("predicted", T.DoubleType())])
 
@@ -281,8 +286,8 @@ def network_predictions(scaled: DataFrame, networks: DataFrame) -> DataFrame:
         if weights is None or len(weights) == 0:
             out["predicted"] = np.nan
         else:
-            out["predicted"] = mlp_predict(np.asarray(weights, dtype=float),
-                                           pdf[FEATURES].to_numpy(dtype=float))
+            z = mlp_predict(np.asarray(weights, dtype=float), pdf[FEATURES].to_numpy(dtype=float))
+            out["predicted"] = pdf["_target_mean"].to_numpy() + pdf["_target_scale"].to_numpy() * z
         return out
 
     return (rows.groupBy(KEY).cogroup(networks.select(KEY, "weights").groupBy(KEY))

@@ -20,9 +20,10 @@ from roadsight.functions.clock import clock_minute, dotted_date, occurrence_time
 CLEAN_COLUMNS = ["incident_id", "occurred_at", "offence_code", "location_id",
                  "vehicle_type", "officer_id"]
 
-# Report fields carried through to the latest revision.
-REPORT_FIELDS = ["received_at", "batch_name", "date_raw", "time_raw", "offence_code",
-                 "location_id", "vehicle_type", "officer_id"]
+# Fields the clean and quarantine tables need from a report's latest revision.
+CLEAN_FIELDS = ["date_raw", "time_raw", "offence_code", "location_id", "vehicle_type", "officer_id"]
+# All report fields (kept by the stored report table of the batch upsert).
+REPORT_FIELDS = ["received_at", "batch_name", *CLEAN_FIELDS]
 
 REASONS = ["bad_date", "bad_time", "time_over_24"]
 
@@ -31,9 +32,11 @@ def latest_revisions(reports: DataFrame, fields: list[str] | None = None) -> Dat
     """One row per report_id: its highest revision.
 
     Rows sharing (report_id, revision) are identical, so ``max`` over a struct
-    led by the revision picks the latest revision unambiguously.
+    led by the revision picks the latest revision unambiguously.  Only
+    ``fields`` travel through the shuffle (Catalyst cannot prune inside the
+    struct), so callers name what they need.
     """
-    fields = fields or REPORT_FIELDS
+    fields = fields or CLEAN_FIELDS
     latest = reports.groupBy("report_id").agg(
         F.max(F.struct("revision", *fields)).alias("_latest"))
     return latest.select("report_id", "_latest.*")
@@ -70,8 +73,8 @@ def quarantine_from_flagged(flagged: DataFrame) -> DataFrame:
             .select("report_id", "revision", "date_raw", "time_raw", *REASONS))
 
 
-def flagged_latest(reports: DataFrame) -> DataFrame:
-    return flag_reports(latest_revisions(reports))
+def flagged_latest(reports: DataFrame, fields: list[str] | None = None) -> DataFrame:
+    return flag_reports(latest_revisions(reports, fields))
 
 
 def clean_incidents(reports: DataFrame) -> DataFrame:

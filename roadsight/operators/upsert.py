@@ -43,7 +43,7 @@ def merge(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
     rows = incoming.select(*STORED_COLUMNS)
     if stored is not None:
         rows = stored.select(*STORED_COLUMNS).unionByName(rows)
-    return latest_revisions(rows).select(*STORED_COLUMNS)
+    return latest_revisions(rows, REPORT_FIELDS).select(*STORED_COLUMNS)
 
 
 class BatchMerger:

@@ -20,6 +20,8 @@ from roadsight.sources.registry import ModelRegistry, registry_for
 from roadsight.sources.tables import read_table
 
 GBT_ITERATIONS, GBT_DEPTH, GBT_STEP, SEED = 100, 4, 0.1, 42
+# Early stopping: go on while a round improves validation error by more than this share.
+GBT_VALIDATION_TOL = 1e-4
 
 UNSCALED_FEATURES_SQL = DAILY_SERIES_SQL + """
 , f AS (
@@ -182,7 +184,8 @@ def _gbt_pipeline() -> Pipeline:
         VectorAssembler(inputCols=ops.FEATURES, outputCol="forecast_features"),
         GBTRegressor(featuresCol="forecast_features", labelCol="label", predictionCol="forecast_z",
                      maxIter=GBT_ITERATIONS, maxDepth=GBT_DEPTH, stepSize=GBT_STEP, seed=SEED,
-                     validationIndicatorCol="is_validation", maxMemoryInMB=128)])
+                     validationIndicatorCol="is_validation", validationTol=GBT_VALIDATION_TOL,
+                     maxMemoryInMB=128)])
 
 
 def fit_forecaster(spark: SparkSession, tables_dir: str, registry: ModelRegistry | None = None):
