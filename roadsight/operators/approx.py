@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadsight.operators.common import one_row
 from roadsight.operators.risk import location_counts
 
 HLL_RELATIVE_SD = 0.01
@@ -29,9 +30,9 @@ def distinct_officers_per_location(clean: DataFrame) -> DataFrame:
 
 def approx_threshold(clean: DataFrame, q: float = 0.8) -> DataFrame:
     counts = location_counts(clean)
-    est = counts.agg(F.percentile_approx("incident_count", q, QUANTILE_ACCURACY)).scalar()
+    est = one_row(counts.agg(F.percentile_approx("incident_count", q, QUANTILE_ACCURACY).alias("t"))).t
     return counts.agg(
-        F.max(est).cast("double").alias("threshold_est"),
+        F.lit(est).cast("double").alias("threshold_est"),
         F.count(F.lit(1)).alias("n_locations"),
         F.count_if(F.col("incident_count") >= est).alias("n_hotspots"))
 

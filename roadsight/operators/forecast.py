@@ -80,15 +80,16 @@ def apply_scaler(features: DataFrame, stats: DataFrame) -> DataFrame:
     seen in training) uses the network's.  The statistics table has one row
     per series, so the join is small on one side.
     """
+    from roadsight.operators.common import one_row
     wide = _wide_stats(stats)
-    network = wide.where(F.col(KEY).isNull()).select(
-        F.struct(*[F.col(f"_s_{f}") for f in FEATURES])).scalar()
+    network = one_row(wide.where(F.col(KEY).isNull()).select(*[f"_s_{f}" for f in FEATURES]))
     joined = join_on_key(features, wide, [], "left")
     out = joined
     for f in FEATURES:
         own = F.col(f"_s_{f}")
-        mean = F.coalesce(own.getField("mean"), network.getField(f"_s_{f}").getField("mean"))
-        scale = F.coalesce(own.getField("scale"), network.getField(f"_s_{f}").getField("scale"))
+        fallback = network[f"_s_{f}"]
+        mean = F.coalesce(own.getField("mean"), F.lit(fallback.mean if fallback else None).cast("double"))
+        scale = F.coalesce(own.getField("scale"), F.lit(fallback.scale if fallback else None).cast("double"))
         out = out.withColumn(f, (F.col(f).cast("double") - mean) / scale)
         if f == "count_lag_1":
             out = out.withColumn("_target_mean", mean).withColumn("_target_scale", scale)

@@ -53,13 +53,14 @@ def rule_outlook(forecasts: DataFrame) -> DataFrame:
 
 def pattern_outlook(forecasts: DataFrame, vote: DataFrame, peak_hours: Column) -> DataFrame:
     """Site-pattern rules: HIGH when the day's weekend status matches the sites' vote."""
-    v = vote.select(F.struct("weekend_risky", "vehicle_type")).scalar()
+    from roadsight.operators.common import one_row
+    v = one_row(vote.select("weekend_risky", "vehicle_type"))
     base = _base(forecasts)
     is_weekend = F.col("day_of_week").isin(WEEKEND_DAYS)
-    risk = F.when(is_weekend == v.getField("weekend_risky"), "HIGH").otherwise("MEDIUM")
+    risk = F.when(is_weekend == F.lit(bool(v.weekend_risky)), "HIGH").otherwise("MEDIUM")
     return base.withColumn("day_risk", risk).select(
         "date", "predicted_count", "day_of_week", "day_name", "day_risk",
         peak_hours.alias("top_hours"),
-        v.getField("vehicle_type").alias("recommended_vehicle_type"),
+        F.lit(v.vehicle_type).cast("int").alias("recommended_vehicle_type"),
         (F.col("predicted_count") / 10 * _weight(F.col("day_risk"))).alias("risk_score"),
         F.lit("api").alias("data_source"))

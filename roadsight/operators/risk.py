@@ -4,8 +4,10 @@ Scale notes:
 * Every statistic is one partial/final hash aggregate keyed by ``location_id``;
   the hot site (a tenth or more of all rows) is absorbed by the map-side
   partial aggregate, and no window runs over raw incidents.
-* Table-wide scalars (active days, threshold, score bounds) are scalar
-  subqueries: each is computed once and inlined as a literal, with no join.
+* Incidents are read once into per-(site, day) counts, checkpointed to the
+  shared checkpoint folder; site statistics are sums over that small table.
+* Table-wide scalars (active days, threshold, score bounds) are one-row
+  aggregates collected once and applied as literals, with no join.
 * The exact 80th percentile uses Spark's ``percentile`` over per-site counts.
   Its buffer holds one entry per *distinct count value*; distinct counts that
   sum to at most N rows number at most sqrt(2N), so the buffer stays small
@@ -18,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadsight.functions.bands import risk_band
+from roadsight.operators.common import cut_lineage, one_row
 
 HOTSPOT_QUANTILE = 0.8
 # Score weights: total, weekend count, and weekday earliness times total.
@@ -36,63 +39,87 @@ def location_counts(clean: DataFrame) -> DataFrame:
             .groupBy("location_id").agg(F.count("offence_code").alias("incident_count")))
 
 
-def hotspot_threshold_value(counts: DataFrame, q: float = HOTSPOT_QUANTILE):
-    """Scalar column: linearly interpolated q-quantile of ``incident_count``."""
-    return counts.agg(F.percentile("incident_count", F.lit(q))).scalar()
-
-
 def hotspot_flag(count_col, threshold_col):
     """1 when the count reaches the threshold (rounded to 9 decimals), else 0."""
     return F.when(count_col >= F.round(threshold_col, 9), 1).otherwise(0)
 
 
-def location_profile(clean: DataFrame) -> DataFrame:
-    """Per location: counts, weekend share and weekday profile."""
-    dow = F.weekday("occurred_at")
-    return (clean.where(F.col("location_id").isNotNull())
-            .groupBy("location_id")
-            .agg(F.count("offence_code").alias("incident_count"),
-                 F.count_if(dow >= 5).alias("weekend_count"),
-                 F.count(F.lit(1)).alias("_rows"),
-                 F.avg(dow).alias("avg_day"),
-                 F.stddev_samp(dow).alias("day_std")))
+def site_days(clean: DataFrame) -> DataFrame:
+    """Per (location, day): rows and non-null codes.  Null locations are kept.
 
+    This one pre-aggregation is the only pass over incidents; every site
+    statistic below is a sum over it (weekday is a function of the day).
+    """
+    return (clean.groupBy("location_id", F.to_date("occurred_at").alias("date"))
+            .agg(F.count(F.lit(1)).alias("rows"), F.count("offence_code").alias("coded")))
 
-def location_risk(clean: DataFrame, q: float = HOTSPOT_QUANTILE) -> DataFrame:
-    """The ranked location risk table, one row per non-null location."""
-    active_days = clean.agg(F.count_distinct(F.to_date("occurred_at"))).scalar()
+
+def location_profile(days: DataFrame) -> DataFrame:
+    """Per location from :func:`site_days`: counts, weekend rows, weekday mean and deviation."""
+    dow = F.weekday("date")
+    r = F.col("rows")
+    prof = (days.where(F.col("location_id").isNotNull()).groupBy("location_id")
+            .agg(F.sum("coded").alias("incident_count"),
+                 F.sum(F.when(dow >= 5, r).otherwise(0)).alias("weekend_count"),
+                 F.sum(r).alias("_rows"), F.sum(r * dow).alias("_s1"), F.sum(r * dow * dow).alias("_s2")))
+    return profile_from_sums(prof)
+
+
+def profile_from_sums(prof: DataFrame) -> DataFrame:
+    """avg_day and the sample deviation of the weekday from row, sum and square counts.
+
+    Weekday sums are small integers, so the sums are exact in double precision.
+    """
+    n = F.col("_rows").cast("double")
+    var = (F.col("_s2") - F.col("_s1") * F.col("_s1") / n) / (n - 1)
+    return prof.select(
+        "location_id", F.col("incident_count").cast("bigint"), F.col("weekend_count").cast("bigint"),
+        F.col("_rows").cast("bigint"), (F.col("_s1") / n).alias("avg_day"),
+        F.when(n > 1, F.sqrt(F.greatest(var, F.lit(0.0)))).alias("day_std"))
+
+
+def score_profile(profile: DataFrame, active_days: int, q: float = HOTSPOT_QUANTILE) -> DataFrame:
+    """Risk table from a per-location profile and the table-wide active-day count."""
     n = F.col("incident_count")
-    scored = location_profile(clean).withColumns({
+    scored = profile.withColumns({
         "weekend_ratio": F.col("weekend_count") / F.col("_rows"),
-        "incidents_per_day": n / active_days,
+        "incidents_per_day": n / F.lit(active_days),
         "risk_score": (F.lit(W_TOTAL) * n + F.lit(W_WEEKEND) * F.col("weekend_count")
                        + F.lit(W_EARLY) * (F.lit(7) - F.col("avg_day")) * n),
     })
-    stats = scored.agg(F.struct(
-        F.percentile("incident_count", F.lit(q)).alias("threshold"),
-        F.min("risk_score").alias("lo"),
-        F.max("risk_score").alias("hi"))).scalar()
-    lo, hi = stats.getField("lo"), stats.getField("hi")
+    stats = one_row(scored.agg(F.percentile("incident_count", F.lit(q)).alias("threshold"),
+                               F.min("risk_score").alias("lo"), F.max("risk_score").alias("hi")))
+    lo, hi = stats.lo, stats.hi
+    normalized = (F.when(F.lit(hi > lo), (F.col("risk_score") - F.lit(lo)) / F.lit(hi - lo))
+                  if lo is not None else F.lit(None).cast("double"))
     return scored.select(
         "location_id",
-        hotspot_flag(n, stats.getField("threshold")).alias("is_hotspot"),
-        n.alias("incident_count"),
-        "weekend_ratio",
-        F.col("weekend_count").cast("bigint").alias("weekend_count"),
+        hotspot_flag(n, F.lit(stats.threshold)).alias("is_hotspot"),
+        n.alias("incident_count"), "weekend_ratio", "weekend_count",
         "avg_day", "day_std", "incidents_per_day", "risk_score",
-        F.when(hi > lo, (F.col("risk_score") - lo) / (hi - lo)).alias("normalized_risk"),
-    )
+        normalized.cast("double").alias("normalized_risk"))
+
+
+def location_risk(clean: DataFrame, q: float = HOTSPOT_QUANTILE) -> DataFrame:
+    """The ranked location risk table, one row per non-null location.
+
+    Incidents are read once into per-(site, day) counts, which are
+    checkpointed; the active-day count and the threshold/bounds row are one-row
+    aggregates over that small table, applied as literals.
+    """
+    days = cut_lineage(site_days(clean))
+    active_days = one_row(days.agg(F.count_distinct("date").alias("d"))).d
+    return score_profile(location_profile(days), active_days, q)
 
 
 def hotspot_threshold(clean: DataFrame, q: float = HOTSPOT_QUANTILE) -> DataFrame:
     """One row: the threshold, the number of locations and of hotspots."""
-    counts = location_counts(clean)
-    threshold = hotspot_threshold_value(counts, q)
+    counts = cut_lineage(location_counts(clean))
+    threshold = one_row(counts.agg(F.percentile("incident_count", F.lit(q)).alias("t"))).t
     return counts.agg(
-        F.first(threshold).alias("threshold"),
+        F.lit(threshold).cast("double").alias("threshold"),
         F.count(F.lit(1)).alias("n_locations"),
-        F.sum(hotspot_flag(F.col("incident_count"), threshold)).cast("bigint").alias("n_hotspots"),
-    ).select(F.col("threshold").cast("double"), "n_locations", "n_hotspots")
+        F.count_if(hotspot_flag(F.col("incident_count"), F.lit(threshold)) == 1).alias("n_hotspots"))
 
 
 def risk_order():
@@ -136,12 +163,11 @@ def location_pattern_vote(clean: DataFrame, top: DataFrame, n_sites: int = 5) ->
     tally = voters.agg(
         F.count_if(F.col("weekend_ratio") > WEEKEND_SHARE).cast("int").alias("n_weekend_leaning"),
         F.count(F.lit(1)).cast("int").alias("n_locations"))
-    vehicle = (clean.where(F.col("vehicle_type").isNotNull())
-               .join(F.broadcast(voters.select("location_id")), "location_id", "left_semi")
-               .agg(F.mode("vehicle_type", True).alias("v"))
-               .scalar())
+    vehicle = one_row(clean.where(F.col("vehicle_type").isNotNull())
+                      .join(F.broadcast(voters.select("location_id")), "location_id", "left_semi")
+                      .agg(F.mode("vehicle_type", True).alias("v"))).v
     return tally.select(
         (F.col("n_weekend_leaning") > F.col("n_locations") - F.col("n_weekend_leaning"))
         .alias("weekend_risky"),
-        F.coalesce(vehicle, F.lit(DEFAULT_VEHICLE_TYPE)).cast("int").alias("vehicle_type"),
+        F.lit(DEFAULT_VEHICLE_TYPE if vehicle is None else vehicle).cast("int").alias("vehicle_type"),
         "n_weekend_leaning", "n_locations")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from roadsight.operators import classify as ops
 from roadsight.operators import metrics, risk, series
+from roadsight.operators.common import one_row
 from roadsight.operators.profile import modal_values, summary_statistics
 from roadsight.plans.ingest import load_clean
 from roadsight.plans.sites import CLEAN_CTE_SQL
@@ -231,9 +232,9 @@ def score_hotspot_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability of a hotspot for every valid query, with its band; errors passed through."""
     from roadsight.functions.bands import risk_band
     checked = ops.validate_hotspot_queries(read_table(spark, tables_dir, "hotspot_queries"))
-    modes = modal_values(load_clean(spark, tables_dir)).select(F.struct("year", "month")).scalar()
+    modes = one_row(modal_values(load_clean(spark, tables_dir)))
     valid = (checked.where(F.col("error").isNull())
-             .withColumn("year", modes.getField("year")).withColumn("month", modes.getField("month")))
+             .withColumn("year", F.lit(modes.year).cast("int")).withColumn("month", F.lit(modes.month).cast("int")))
     model = hotspot_model(spark, tables_dir)
     p = vector_to_array(F.col("hotspot_probability"))[1]
     scored = model.transform(valid).select("query_id", p.alias("probability"), "error")
@@ -308,7 +309,7 @@ def train_target_classifiers(spark: SparkSession, tables_dir: str,
     write_json(summary_statistics(load_clean(spark, tables_dir)).coalesce(1), f"{out_dir}/summary_statistics")
     sizes = rows.groupBy().agg(F.count_if(F.col("split") == "train").alias("n_train"),
                                F.count_if(F.col("split") == "test").alias("n_test"))
-    sizes_row = sizes.select(F.struct("n_train", "n_test")).scalar()
+    sizes_row = one_row(sizes)
     summary = report.groupBy("target").agg(
         F.max(F.when(F.col("label") == "__accuracy__", F.col("f1"))).alias("accuracy"),
         F.max(F.when(F.col("label") == "__macro__", F.col("f1"))).alias("macro_f1"),
@@ -316,8 +317,8 @@ def train_target_classifiers(spark: SparkSession, tables_dir: str,
     majority = (pairs.groupBy("target", "true_label").agg(F.sum("n").alias("c"))
                 .groupBy("target").agg((F.max("c") / F.sum("c")).alias("majority_accuracy")))
     return summary.join(majority, "target").select(
-        "target", sizes_row.getField("n_train").alias("n_train"),
-        sizes_row.getField("n_test").alias("n_test"),
+        "target", F.lit(sizes_row.n_train).cast("bigint").alias("n_train"),
+        F.lit(sizes_row.n_test).cast("bigint").alias("n_test"),
         "accuracy", "macro_f1", "weighted_f1", "majority_accuracy")
 
 
@@ -361,11 +362,14 @@ def predict_time_scenarios(spark: SparkSession, tables_dir: str,
     resolved = ops.resolve_scenarios(read_table(spark, tables_dir, "time_scenarios"), as_of)
     models = target_models(spark, tables_dir)
     curve = hourly_load_curve(spark, tables_dir).where(F.col("location_id").isNull())
-    curve_row = curve.agg(F.struct(
+    curve_row = one_row(curve.agg(
         F.map_from_entries(F.collect_list(F.struct("hour", "predicted"))).alias("m"),
         F.transform(F.slice(F.sort_array(F.collect_list(F.struct((-F.col("predicted")).alias("neg"),
                                                                  F.col("hour")))), 1, 3),
-                    lambda x: x["hour"]).alias("peak"))).scalar()
+                    lambda x: x["hour"]).alias("peak")))
+    hour_map = F.create_map(*[x for h, p in sorted(curve_row.m.items())
+                              for x in (F.lit(int(h)), F.lit(float(p)))])
+    peak = F.array(*[F.lit(int(h)) for h in curve_row.peak])
     scored = resolved
     for target, model in models.items():
         scored = model.transform(scored)
@@ -375,8 +379,7 @@ def predict_time_scenarios(spark: SparkSession, tables_dir: str,
         top = ops.top_classes(models[target], target)
         scored = scored.withColumn(f"{name}_top3", top)
         cols += [F.col(f"{name}_top3")[0]["label"].alias(f"{name}_label"), f"{name}_top3"]
-    return scored.select(*cols, curve_row.getField("peak").alias("peak_hours"),
-                         curve_row.getField("m").alias("hour_predictions"))
+    return scored.select(*cols, peak.alias("peak_hours"), hour_map.alias("hour_predictions"))
 
 
 def feature_importance_report(spark: SparkSession, tables_dir: str,

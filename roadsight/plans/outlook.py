@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from roadsight.operators import forecast as fops
 from roadsight.operators import outlook as ops
 from roadsight.operators import risk, series
+from roadsight.operators.common import one_row
 from roadsight.plans.forecast import forecaster, latest_issued, score_dates
 from roadsight.plans.ingest import load_clean
 from roadsight.plans.sites import LOCATION_RISK_SQL
@@ -91,10 +92,10 @@ def daily_risk_outlook(spark: SparkSession, tables_dir: str, days: int = 10) ->
     """Forecast the days after the network history and attach the site-pattern outlook."""
     history = series.daily_series(load_clean(spark, tables_dir))
     network = history.where(F.col("location_id").isNull())
-    last = network.agg(F.max("date")).scalar()
+    last = one_row(network.agg(F.max("date").alias("last"))).last
     dates = network.limit(1).select(
         F.lit(-1).cast("bigint").alias("request_id"), F.lit(None).cast("int").alias("location_id"),
-        F.explode(F.sequence(F.date_add(last, 1), F.date_add(last, days + 1))).alias("date"))
+        F.explode(F.sequence(F.date_add(F.lit(last), 1), F.date_add(F.lit(last), days + 1))).alias("date"))
     feats = fops.asof_lags(dates, network).withColumns(
         {n: c for n, c in fops.calendar_of(F.col("date")).items()})
     model, stats = forecaster(spark, tables_dir)

@@ -155,34 +155,19 @@ def rejection_counts(changelog: DataFrame) -> DataFrame:
 
 
 def location_risk_from_changelog(changelog: DataFrame, q: float = 0.8) -> DataFrame:
-    """The site risk table from signed sums (counts, weekday sums and squares)."""
-    from roadsight.operators.risk import W_EARLY, W_TOTAL, W_WEEKEND, hotspot_flag
+    """The site risk table from signed per-(site, day) sums of the changelog.
+
+    The same scoring as the batch job: retracted revisions cancel out in the
+    sums, so the table equals the batch ranking of the current clean rows.
+    """
+    from roadsight.operators.common import cut_lineage, one_row
+    from roadsight.operators.risk import location_profile, score_profile
     acc = changelog.where(F.col("accepted"))
     s = F.col("sign")
-    dow = F.weekday("occurred_at")
-    days = (acc.groupBy(F.to_date("occurred_at").alias("d")).agg(F.sum(s).alias("_r"))
-            .where(F.col("_r") > 0))
-    active_days = days.agg(F.count(F.lit(1))).scalar()
-    sums = (acc.where(F.col("location_id").isNotNull()).groupBy("location_id").agg(
-        F.sum(F.when(F.col("offence_code").isNotNull(), s).otherwise(0)).alias("incident_count"),
-        F.sum(F.when(dow >= 5, s).otherwise(0)).alias("weekend_count"),
-        F.sum(s).alias("_r"), F.sum(s * dow).alias("_s1"), F.sum(s * dow * dow).alias("_s2"))
-        .where(F.col("_r") > 0))
-    r = F.col("_r").cast("double")
-    mean = F.col("_s1") / r
-    var = (F.col("_s2") - F.col("_s1") * F.col("_s1") / r) / (r - 1)
-    n = F.col("incident_count")
-    scored = sums.select(
-        "location_id", n.cast("bigint").alias("incident_count"), F.col("weekend_count").cast("bigint"),
-        (F.col("weekend_count") / r).alias("weekend_ratio"), mean.alias("avg_day"),
-        F.when(r > 1, F.sqrt(F.greatest(var, F.lit(0.0)))).alias("day_std"),
-        (n / active_days).alias("incidents_per_day"),
-        (F.lit(W_TOTAL) * n + F.lit(W_WEEKEND) * F.col("weekend_count")
-         + F.lit(W_EARLY) * (F.lit(7) - mean) * n).alias("risk_score"))
-    stats = scored.agg(F.struct(F.percentile("incident_count", F.lit(q)).alias("t"),
-                                F.min("risk_score").alias("lo"), F.max("risk_score").alias("hi"))).scalar()
-    lo, hi = stats.getField("lo"), stats.getField("hi")
-    return scored.select(
-        "location_id", hotspot_flag(F.col("incident_count"), stats.getField("t")).alias("is_hotspot"),
-        "incident_count", "weekend_ratio", "weekend_count", "avg_day", "day_std", "incidents_per_day",
-        "risk_score", F.when(hi > lo, (F.col("risk_score") - lo) / (hi - lo)).alias("normalized_risk"))
+    days = (acc.groupBy("location_id", F.to_date("occurred_at").alias("date"))
+            .agg(F.sum(s).alias("rows"),
+                 F.sum(F.when(F.col("offence_code").isNotNull(), s).otherwise(0)).alias("coded"))
+            .where(F.col("rows") > 0))
+    days = cut_lineage(days)
+    active_days = one_row(days.agg(F.count_distinct("date").alias("d"))).d
+    return score_profile(location_profile(days), active_days, q)
