@@ -122,11 +122,13 @@ def fit_selected_forest(train: DataFrame, features: list[str], label_col: str, l
 
     Trees, depth and seed stay as given.  A hash of (seed + 1, id) sets aside
     about a fifth of the training rows; each candidate leaf size is fitted on
-    the rest and scored there.  A richer model replaces the current choice only
-    when its validation accuracy is higher by more than two standard errors, so
-    noise never wins; where the features carry no signal the half-size leaves
-    win, whose vote follows the class prior.  The winner is then refitted on
-    all training rows.
+    the rest and scored there, from the simplest candidate to the richest.  A
+    richer model replaces the current choice only when its validation accuracy
+    is higher by more than two standard errors, so noise never wins, and the
+    search stops at the first candidate that does not (richer ones are the
+    costliest to fit).  Where the features carry no signal the half-size
+    leaves win, whose vote follows the class prior.  The winner is then
+    refitted on all training rows.
     """
     n_train = train.count()
     held_out = is_test_row(F.col(id_col), spec.seed + 1)
@@ -143,6 +145,8 @@ def fit_selected_forest(train: DataFrame, features: list[str], label_col: str, l
         margin = SELECTION_MARGIN_SE * (max(best_acc, 0.0) * (1 - max(best_acc, 0.0)) / n_val) ** 0.5
         if best_leaf is None or acc > best_acc + margin:
             best_leaf, best_acc = leaf, acc
+        else:
+            break
     final = ForestSpec(spec.num_trees, spec.max_depth, spec.subset, best_leaf, spec.seed, spec.max_memory_mb)
     return forest_pipeline(features, label_col, labels, final, prefix).fit(train), best_leaf
 

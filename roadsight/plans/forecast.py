@@ -316,3 +316,27 @@ def issued_forecast_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce(F.col("_n"), F.lit(0)).cast("double").alias("actual"))
     return metrics.regression_metrics(scored, ["model_version", "scope"]).select(
         "model_version", "scope", "n", "mse", "rmse", "mae", "within_5_pct", "bias")
+
+
+def series_network_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Actual against predicted test-day counts of the per-series networks.
+
+    The same rows as :func:`forecaster_backtest`, so the two model families can
+    be compared directly; the networks are loaded from the registry (fitted
+    when none are saved).
+    """
+    registry = registry_for(spark, tables_dir)
+    _, stats, scaled = forecast_tables(spark, tables_dir)
+    nets = registry.load("series_networks") if registry.has("series_networks") else \
+        fit_series_networks(spark, tables_dir)
+    pred = ops.network_predictions(scaled.where(F.col("split") == "test"), nets)
+    return pred.select(KEY, "date", F.col("incident_count").alias("actual"), "predicted",
+                       (F.col("predicted") - F.col("incident_count")).alias("error"))
+
+
+def forecaster_loss_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training and validation loss per boosting round of the saved forecaster."""
+    registry = registry_for(spark, tables_dir)
+    if not registry.has("forecaster_losses"):
+        fit_forecaster(spark, tables_dir, registry)
+    return registry.load("forecaster_losses")

@@ -92,8 +92,20 @@ FROM offence_reports WHERE time_raw IS NOT NULL
 """
 
 
+# Session setting naming a clean incident table already written by
+# ``ingest_offence_reports``; when set, jobs read it instead of re-deriving it.
+CLEAN_TABLE_CONF = "spark.roadsight.cleanTable"
+
+
 def load_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean incidents computed from ``<tables_dir>/offence_reports.parquet``."""
+    """Clean incidents of ``<tables_dir>/offence_reports.parquet``.
+
+    A production run ingests once and sets ``spark.roadsight.cleanTable`` to
+    the written table, so later jobs skip the revision shuffle entirely.
+    """
+    stored = spark.conf.get(CLEAN_TABLE_CONF, None)
+    if stored:
+        return spark.read.schema(CLEAN_INCIDENTS).parquet(stored)
     return ops.clean_incidents(read_offence_reports(spark, tables_dir))
 
 

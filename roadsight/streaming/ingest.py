@@ -1,28 +1,24 @@
-"""Streaming ingest of offence reports into a signed changelog, and live views.
-
-The stream keeps, per report, the revision currently in force in Spark's
-fault-tolerant state store (``applyInPandasWithState`` keyed by report_id).
-When a higher revision arrives it emits two changelog rows: ``sign = -1`` for
-the revision it replaces and ``sign = +1`` for the new one.  Re-deliveries and
-older revisions emit nothing.  The changelog goes to a Parquet sink with a
-checkpoint, which Spark commits exactly once per micro-batch, so a stop and
-restart at any point neither loses nor repeats a change.
-
-Every live view is a signed aggregate over the changelog: a corrected report
-subtracts its old contribution and adds its new one, a rejected correction
-removes the report, and late reports simply add rows.  Nothing is dropped for
-lateness, so no watermark is involved.
+"""Streaming ingest of offence reports into a revision log, and live views.
+
+The stream deduplicates on (report_id, revision) with Spark's stateful
+``dropDuplicates`` (state kept in the RocksDB state store), so every distinct
+revision of every report is appended exactly once to a Parquet sink; the
+checkpoint makes a stop and restart at any point lose and repeat nothing.
+Re-deliveries never reach the log.
+
+Reading the log gives a *signed changelog*: each revision counts +1, and each
+revision that a higher one supersedes also counts -1.  Every live view is a
+signed aggregate over it: a corrected report subtracts its old contribution
+and adds its new one, a rejected correction removes the report, and late
+reports simply add rows.  Nothing is dropped for lateness, so no watermark is
+involved.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from roadsight.operators.ingest import REASONS, rejection_flags
 from roadsight.functions.clock import occurrence_time
@@ -59,47 +55,43 @@ def replay_to_landing(reports: DataFrame, landing_dir: str, n_files: int = 8) ->
     return written
 
 
-def _track_latest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True)
-    best = rows.loc[rows["revision"].idxmax()]
-    out = []
-    if state.exists:
-        old = dict(zip(STATE_FIELDS, state.get))
-        if best["revision"] <= old["revision"]:
-            return iter([pd.DataFrame(columns=CHANGELOG_SCHEMA.fieldNames())])
-        out.append({"report_id": key[0], "sign": -1, **old})
-    new = {f: best[f] for f in STATE_FIELDS}
-    out.append({"report_id": key[0], "sign": 1, **new})
-    state.update(tuple(None if pd.isna(new[f]) else new[f] for f in STATE_FIELDS))
-    return iter([pd.DataFrame(out, columns=CHANGELOG_SCHEMA.fieldNames())])
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def changelog_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """Streaming DataFrame of signed changes from reports landing in ``landing_dir``."""
+def revision_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
+    """Streaming DataFrame of every distinct report revision landing in ``landing_dir``."""
     source = (spark.readStream.schema(OFFENCE_REPORTS)
               .option("maxFilesPerTrigger", files_per_trigger)
               .option("recursiveFileLookup", "true")
               .parquet(landing_dir))
-    return (source.select("report_id", *STATE_FIELDS)
-            .groupBy("report_id")
-            .applyInPandasWithState(_track_latest, CHANGELOG_SCHEMA, STATE_SCHEMA, "append",
-                                    GroupStateTimeout.NoTimeout))
+    return source.select("report_id", *STATE_FIELDS).dropDuplicates(["report_id", "revision"])
 
 
-def run_changelog(spark: SparkSession, landing_dir: str, changelog_dir: str, checkpoint_dir: str,
+def run_changelog(spark: SparkSession, landing_dir: str, log_dir: str, checkpoint_dir: str,
                   files_per_trigger: int = 1) -> None:
     """Process everything landed so far, then stop (restartable from the checkpoint)."""
-    query = (changelog_stream(spark, landing_dir, files_per_trigger).writeStream
+    if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    query = (revision_stream(spark, landing_dir, files_per_trigger).writeStream
              .format("parquet").outputMode("append")
              .option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True)
-             .start(changelog_dir))
+             .start(log_dir))
     query.awaitTermination()
 
 
-def read_changelog(spark: SparkSession, changelog_dir: str) -> DataFrame:
-    """Committed changelog rows, with the parse and rejection flags of each revision."""
-    log = spark.read.schema(CHANGELOG_SCHEMA).parquet(changelog_dir)
+def read_changelog(spark: SparkSession, log_dir: str) -> DataFrame:
+    """The signed changelog of the committed revision log, with parse and rejection flags.
+
+    +1 for every revision, and -1 for every revision a higher one supersedes.
+    """
+    versions = spark.read.schema(T.StructType([OFFENCE_REPORTS["report_id"], *STATE_SCHEMA.fields])) \
+        .parquet(log_dir)
+    latest = F.max("revision").over(Window.partitionBy("report_id"))
+    marked = versions.withColumn("_superseded", F.col("revision") < latest)
+    log = (marked.withColumn("sign", F.lit(1))
+           .unionByName(marked.where(F.col("_superseded")).withColumn("sign", F.lit(-1)))
+           .select(*CHANGELOG_SCHEMA.fieldNames()))
     flags = rejection_flags(F.col("date_raw"), F.col("time_raw"))
     flagged = log.withColumns(flags)
     return flagged.withColumns({
