@@ -24,7 +24,7 @@ from roadsight.operators.profile import modal_values, summary_statistics
 from roadsight.plans.ingest import load_clean
 from roadsight.plans.sites import CLEAN_CTE_SQL
 from roadsight.session import shared_dir
-from roadsight.sources.files import write_json
+from roadsight.sources.files import read_json, write_json
 from roadsight.sources.registry import ModelRegistry, registry_for
 from roadsight.sources.tables import read_table
 
@@ -173,9 +173,9 @@ def random_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def target_label_dictionary(spark: SparkSession, tables_dir: str,
                             out_dir: str | None = None) -> DataFrame:
-    dictionary = ops.label_dictionary(load_clean(spark, tables_dir))
-    write_json(dictionary.coalesce(1), f"{out_dir or shared_dir(spark, 'labels')}/label_mappings")
-    return dictionary
+    path = f"{out_dir or shared_dir(spark, 'labels')}/label_mappings"
+    write_json(ops.label_dictionary(load_clean(spark, tables_dir)).coalesce(1), path)
+    return read_json(spark, path, "target string, label_index int, label string")
 
 
 def hotspot_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,9 +11,11 @@ from roadsight.operators.ingest import flagged_latest, clean_from_flagged
 from roadsight.plans.ingest import load_clean
 from roadsight.plans.sites import CLEAN_CTE_SQL
 from roadsight.session import shared_dir
-from roadsight.sources.files import write_json, write_parquet
+from roadsight.sources.files import read_json, write_json, write_parquet
 from roadsight.sources.tables import OFFENCE_REPORTS, read_offence_reports
 
+SUMMARY_SCHEMA = "section string, key string, n bigint"
+
 RAW_NUMERIC = ["report_id", "revision", "time_raw", "location_id", "vehicle_type"]
 RAW_TEXT = ["batch_name", "date_raw", "offence_code", "officer_id", "notes"]
 CATEGORICAL = ops.CATEGORICAL_COLUMNS
@@ -226,7 +228,7 @@ def incident_summary_statistics(spark: SparkSession, tables_dir: str,
     summary = ops.summary_statistics(load_clean(spark, tables_dir))
     path = f"{out_dir or shared_dir(spark, 'summary')}/summary_statistics"
     write_json(summary.coalesce(1), path)
-    return summary
+    return read_json(spark, path, SUMMARY_SCHEMA)
 
 
 def profile_raw_reports(spark: SparkSession, tables_dir: str,
