@@ -160,11 +160,6 @@ def importances(model: PipelineModel, features: list[str]) -> list[tuple[str, fl
     return [(f, float(vec[i])) for i, f in enumerate(features)]
 
 
-def scored(model: PipelineModel, df: DataFrame) -> DataFrame:
-    """Apply the assembler and forest stages (the indexer is skipped when no label is present)."""
-    return model.transform(df)
-
-
 def decoded_prediction(model: PipelineModel, prefix: str) -> Column:
     labels = F.array(*[F.lit(x) for x in model_labels(model)])
     idx = F.col(f"{prefix}_prediction").cast("int")

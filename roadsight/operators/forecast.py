@@ -80,9 +80,9 @@ def apply_scaler(features: DataFrame, stats: DataFrame) -> DataFrame:
     seen in training) uses the network's.  The statistics table has one row
     per series, so the join is small on one side.
     """
-    from roadsight.operators.common import one_row
     wide = _wide_stats(stats)
-    network = one_row(wide.where(F.col(KEY).isNull()).select(*[f"_s_{f}" for f in FEATURES]))
+    found = wide.where(F.col(KEY).isNull()).select(*[f"_s_{f}" for f in FEATURES]).limit(1).collect()
+    network = found[0] if found else {f"_s_{f}": None for f in FEATURES}
     joined = join_on_key(features, wide, [], "left")
     out = joined
     for f in FEATURES:

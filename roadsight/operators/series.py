@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadsight.functions.calendar import DAY_NAMES
 
 KEY = "location_id"
 PERIOD = 7
@@ -171,8 +170,3 @@ def top_hours(hourly: DataFrame, value: str = "n", k: int = 3) -> DataFrame:
     ranked = F.array_sort(F.collect_list(F.struct((-F.col(value)).alias("neg"), F.col("hour"))))
     return hourly.groupBy(KEY).agg(
         F.transform(F.slice(ranked, 1, k), lambda x: x["hour"].cast("int")).alias("peak_hours"))
-
-
-def day_name_of(index: Column) -> Column:
-    """Weekday name of a Monday = 0 index (a lookup in the fixed name list)."""
-    return F.element_at(F.array(*[F.lit(n) for n in DAY_NAMES]), index + 1)

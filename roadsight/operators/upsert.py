@@ -1,10 +1,12 @@
 """Merging upload batches into the stored report table, restartably.
 
 The stored table holds the latest revision of every report seen so far (raw
-fields plus the revision).  Batches are ordered by their first arrival time;
-each commit merges the batches whose first arrival falls in one time range
-and writes a new version folder; a small JSON commit record written *after*
-the data names the version and its range.  A restart reads the commit records
+fields plus the revision), split into hash buckets of report_id.  Batches are
+ordered by their first arrival time; each commit merges the batches whose
+first arrival falls in one time range, rewrites only the buckets those
+batches touch, and writes a manifest (bucket -> folder) for the new version;
+a small JSON commit record written *after* the data names the version, its
+manifest and its range.  A restart reads the commit records
 and continues with batches first seen at or after the last committed range,
 so a stop at any point loses and duplicates nothing.  Batch membership is a
 semi-join inside Spark; the driver only sees the few range boundaries.  Merging keeps the higher revision per report, which is
@@ -21,16 +23,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadsight.operators.ingest import REPORT_FIELDS, latest_revisions
+from roadsight.sources.tables import OFFENCE_REPORTS
 
 COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.IntegerType()),
-    T.StructField("path", T.StringType()),
+    T.StructField("manifest", T.StringType()),
     T.StructField("range_start", T.LongType()),
     T.StructField("range_end", T.LongType()),
     T.StructField("n_batches", T.LongType()),
 ])
+MANIFEST_SCHEMA = "bucket int, path string"
 
 STORED_COLUMNS = ["report_id", "revision", *REPORT_FIELDS]
+STORED_SCHEMA = T.StructType([OFFENCE_REPORTS[c] for c in STORED_COLUMNS])
 
 
 def batch_order(reports: DataFrame) -> DataFrame:
@@ -38,6 +43,10 @@ def batch_order(reports: DataFrame) -> DataFrame:
     return reports.groupBy("batch_name").agg(F.min("received_at").alias("first_received_at"))
 
 
+def bucket_of(report_id, buckets: int):
+    return F.pmod(F.xxhash64(report_id), F.lit(buckets)).cast("int")
+
+
 def merge(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
     """Latest revision per report over the stored table and the incoming rows."""
     rows = incoming.select(*STORED_COLUMNS)
@@ -47,11 +56,17 @@ def merge(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
 
 
 class BatchMerger:
-    """Merges report batches into versioned folders under ``table_dir``."""
+    """Merges report batches into a hash-bucketed, versioned table under ``table_dir``.
+
+    Each version's manifest maps every bucket to the folder holding its rows;
+    a commit rewrites only the buckets its batches touch and points the other
+    buckets at their previous folders.
+    """
 
-    def __init__(self, spark: SparkSession, table_dir: str):
+    def __init__(self, spark: SparkSession, table_dir: str, buckets: int = 64):
         self.spark = spark
         self.table_dir = table_dir.rstrip("/")
+        self.buckets = buckets
 
     def commits(self) -> list:
         try:
@@ -60,9 +75,16 @@ class BatchMerger:
             return []
         return sorted(rows, key=lambda r: r.version)
 
-    def current(self) -> DataFrame | None:
+    def _manifest(self) -> dict[int, str]:
         commits = self.commits()
-        return self.spark.read.parquet(commits[-1].path) if commits else None
+        if not commits:
+            return {}
+        rows = self.spark.read.schema(MANIFEST_SCHEMA).json(commits[-1].manifest).collect()
+        return {r.bucket: r.path for r in rows}
+
+    def current(self) -> DataFrame | None:
+        paths = list(self._manifest().values())
+        return self.spark.read.schema(STORED_SCHEMA).parquet(*paths) if paths else None
 
     def merge_range(self, reports: DataFrame, order: DataFrame, lo: int, hi: int) -> int:
         """Merge the batches first seen in [lo, hi) (microseconds) as one commit."""
@@ -71,12 +93,22 @@ class BatchMerger:
         first = F.unix_micros(F.col("first_received_at").cast("timestamp"))
         chosen = order.where((first >= lo) & (first < hi)).select("batch_name")
         n_batches = chosen.count()
-        incoming = reports.join(chosen, "batch_name", "left_semi")
-        merged = merge(self.current(), incoming)
-        path = f"{self.table_dir}/v{version:06d}-{uuid.uuid4().hex}"
-        merged.write.parquet(path)
-        (self.spark.createDataFrame([(version, path, lo, hi, n_batches)], COMMIT_SCHEMA).coalesce(1)
-         .write.mode("append").json(f"{self.table_dir}/_commits"))
+        incoming = (latest_revisions(reports.join(chosen, "batch_name", "left_semi"), REPORT_FIELDS)
+                    .select(*STORED_COLUMNS)
+                    .withColumn("bucket", bucket_of(F.col("report_id"), self.buckets)))
+        touched = sorted(r.bucket for r in incoming.select("bucket").distinct().collect())
+        manifest = self._manifest()
+        old = [manifest[b] for b in touched if b in manifest]
+        stored = self.spark.read.schema(STORED_SCHEMA).parquet(*old) if old else None
+        merged = merge(stored, incoming).withColumn("bucket", bucket_of(F.col("report_id"), self.buckets))
+        root = f"{self.table_dir}/v{version:06d}-{uuid.uuid4().hex}"
+        merged.write.partitionBy("bucket").parquet(root)
+        manifest.update({b: f"{root}/bucket={b}" for b in touched})
+        manifest_path = f"{self.table_dir}/_manifests/v{version:06d}-{uuid.uuid4().hex}"
+        (self.spark.createDataFrame(sorted(manifest.items()), MANIFEST_SCHEMA).coalesce(1)
+         .write.json(manifest_path))
+        (self.spark.createDataFrame([(version, manifest_path, lo, hi, n_batches)], COMMIT_SCHEMA)
+         .coalesce(1).write.mode("append").json(f"{self.table_dir}/_commits"))
         return version
 
     def run(self, reports: DataFrame, n_commits: int = 8, max_commits: int | None = None) -> int:

@@ -8,7 +8,6 @@ their lineage so several fits (and lost executors) never recompute ingest.
 
 from __future__ import annotations
 
-import json
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler

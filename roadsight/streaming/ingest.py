@@ -24,11 +24,11 @@ from roadsight.operators.ingest import REASONS, rejection_flags
 from roadsight.functions.clock import occurrence_time
 from roadsight.sources.tables import OFFENCE_REPORTS
 
+# Report fields kept in the revision log.
 STATE_FIELDS = ["revision", "received_at", "date_raw", "time_raw", "offence_code", "location_id",
                 "vehicle_type", "officer_id"]
-STATE_SCHEMA = T.StructType([OFFENCE_REPORTS[f] for f in STATE_FIELDS])
-CHANGELOG_SCHEMA = T.StructType([OFFENCE_REPORTS["report_id"], T.StructField("sign", T.IntegerType()),
-                                 *STATE_SCHEMA.fields])
+LOG_SCHEMA = T.StructType([OFFENCE_REPORTS[f] for f in ["report_id", *STATE_FIELDS]])
+CHANGELOG_COLUMNS = ["report_id", "sign", *STATE_FIELDS]
 
 
 def replay_to_landing(reports: DataFrame, landing_dir: str, n_files: int = 8) -> list[str]:
@@ -85,13 +85,12 @@ def read_changelog(spark: SparkSession, log_dir: str) -> DataFrame:
 
     +1 for every revision, and -1 for every revision a higher one supersedes.
     """
-    versions = spark.read.schema(T.StructType([OFFENCE_REPORTS["report_id"], *STATE_SCHEMA.fields])) \
-        .parquet(log_dir)
+    versions = spark.read.schema(LOG_SCHEMA).parquet(log_dir)
     latest = F.max("revision").over(Window.partitionBy("report_id"))
     marked = versions.withColumn("_superseded", F.col("revision") < latest)
     log = (marked.withColumn("sign", F.lit(1))
            .unionByName(marked.where(F.col("_superseded")).withColumn("sign", F.lit(-1)))
-           .select(*CHANGELOG_SCHEMA.fieldNames()))
+           .select(*CHANGELOG_COLUMNS))
     flags = rejection_flags(F.col("date_raw"), F.col("time_raw"))
     flagged = log.withColumns(flags)
     return flagged.withColumns({

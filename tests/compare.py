@@ -8,7 +8,6 @@ import math
 import os
 
 import duckdb
-import pandas as pd
 
 TABLES = ["offence_reports", "forecast_requests", "hotspot_queries", "time_scenarios",
           "issued_forecasts"]

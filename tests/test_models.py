@@ -111,3 +111,19 @@ def test_pooled_forecaster_beats_the_training_mean(spark):
     rmse, base = j.agg(F.sqrt(F.avg((F.col("predicted") - F.col("incident_count")) ** 2)),
                        F.sqrt(F.avg((F.col("m") - F.col("incident_count")) ** 2))).collect()[0]
     assert rmse < base
+
+
+def test_hotspot_probability_is_one_when_every_row_is_a_hotspot(spark):
+    rows = (spark.range(3000).withColumnRenamed("id", "incident_id")
+            .withColumn("vehicle_type", (F.col("incident_id") % 10 + 1).cast("int"))
+            .withColumn("year", F.lit(2023)).withColumn("month", (F.col("incident_id") % 12 + 1).cast("int"))
+            .withColumn("day_of_week", (F.col("incident_id") % 7).cast("int"))
+            .withColumn("hour", (F.col("incident_id") % 24).cast("int"))
+            .withColumn("is_weekend", (F.col("day_of_week") >= 5).cast("int"))
+            .withColumn("hotspot_label", F.lit("1")))
+    spec = classify.ForestSpec(num_trees=10, max_depth=5)
+    model, _ = classify.fit_selected_forest(rows, classify.HOTSPOT_FEATURES, "hotspot_label", ["0", "1"],
+                                            spec, "hotspot")
+    from pyspark.ml.functions import vector_to_array
+    p = model.transform(rows.drop("hotspot_label")).select(vector_to_array("hotspot_probability")[1].alias("p"))
+    assert p.agg(F.min("p")).collect()[0][0] == 1.0
