@@ -43,6 +43,11 @@ def batch_order(reports: DataFrame) -> DataFrame:
     return reports.groupBy("batch_name").agg(F.min("received_at").alias("first_received_at"))
 
 
+def bucket_count(rows: int, rows_per_bucket: int = 2_000_000, lo: int = 8, hi: int = 4096) -> int:
+    """Buckets for a stored table of about ``rows`` reports (a few million rows each)."""
+    return max(lo, min(hi, -(-rows // rows_per_bucket)))
+
+
 def bucket_of(report_id, buckets: int):
     return F.pmod(F.xxhash64(report_id), F.lit(buckets)).cast("int")
 

@@ -51,6 +51,8 @@ def stream_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def upsert_report_revisions(spark: SparkSession, tables_dir: str, n_commits: int = 8) -> DataFrame:
     """Merge upload batches in arrival order into a versioned table; return its clean rows."""
-    merger = upsert.BatchMerger(spark, shared_dir(spark, "report_table"))
-    merger.run(read_offence_reports(spark, tables_dir), n_commits=n_commits)
+    reports = read_offence_reports(spark, tables_dir)
+    merger = upsert.BatchMerger(spark, shared_dir(spark, "report_table"),
+                                buckets=upsert.bucket_count(reports.count()))
+    merger.run(reports, n_commits=n_commits)
     return clean_from_flagged(flag_reports(merger.current()))
