@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from roadsight.operators import forecast as ops
 from roadsight.operators import metrics, series
+from roadsight.operators.common import cut_lineage
 from roadsight.operators.series import KEY, join_on_key
 from roadsight.plans.classify import _materialize
 from roadsight.plans.ingest import load_clean
@@ -259,7 +260,8 @@ def forecast_request_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _request_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     dates = ops.request_dates(read_table(spark, tables_dir, "forecast_requests")).where(
         F.col("date").isNotNull()).drop("error")
-    lagged = ops.asof_lags(dates, daily_series(spark, tables_dir))
+    history = cut_lineage(daily_series(spark, tables_dir))
+    lagged = ops.asof_lags(dates, history)
     return lagged.withColumns({n: c for n, c in ops.calendar_of(F.col("date")).items()})
 
 

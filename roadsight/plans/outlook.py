@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roadsight.operators import forecast as fops
 from roadsight.operators import outlook as ops
 from roadsight.operators import risk, series
-from roadsight.operators.common import one_row
+from roadsight.operators.common import cut_lineage, one_row
 from roadsight.plans.forecast import forecaster, latest_issued, score_dates
 from roadsight.plans.ingest import load_clean
 from roadsight.plans.sites import LOCATION_RISK_SQL
@@ -90,8 +90,8 @@ def pattern_daily_outlook(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_risk_outlook(spark: SparkSession, tables_dir: str, days: int = 10) -> DataFrame:
     """Forecast the days after the network history and attach the site-pattern outlook."""
-    history = series.daily_series(load_clean(spark, tables_dir))
-    network = history.where(F.col("location_id").isNull())
+    network = cut_lineage(series.daily_counts(load_clean(spark, tables_dir))
+                          .select(F.lit(None).cast("int").alias("location_id"), "date", "incident_count"))
     last = one_row(network.agg(F.max("date").alias("last"))).last
     dates = network.limit(1).select(
         F.lit(-1).cast("bigint").alias("request_id"), F.lit(None).cast("int").alias("location_id"),
