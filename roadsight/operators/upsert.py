@@ -6,12 +6,14 @@ ordered by their first arrival time; each commit merges the batches whose
 first arrival falls in one time range, rewrites only the buckets those
 batches touch, and writes a manifest (bucket -> folder) for the new version;
 a small JSON commit record written *after* the data names the version, its
-manifest and its range.  A restart reads the commit records
-and continues with batches first seen at or after the last committed range,
-so a stop at any point loses and duplicates nothing.  Batch membership is a
-semi-join inside Spark; the driver only sees the few range boundaries.  Merging keeps the higher revision per report, which is
-associative and commutative: merging a run of batches at once equals merging
-them one at a time, and merging a committed batch again changes nothing.
+manifest and its range.  A restart reads the commit records and continues
+with batches first seen at or after the last committed range, so a stop at
+any point loses and duplicates nothing.  Batch membership is a semi-join
+inside Spark; the driver only sees the few range boundaries.
+
+Merging keeps the higher revision per report, which is associative and
+commutative: merging a run of batches at once equals merging them one at a
+time, and merging a committed batch again changes nothing.
 """
 
 from __future__ import annotations
