@@ -226,3 +226,17 @@ def apply_hourly_mode(rows: DataFrame, per_hour: DataFrame, overall: Column) ->
             .join(F.broadcast(per_hour), "hour", "left")
             .withColumn("predicted_label", F.coalesce(F.col("hour_mode"), overall))
             .drop("hour_mode"))
+
+
+def align_features(df: DataFrame, names: list[str]) -> DataFrame:
+    """Select ``names`` in training order; a feature the input lacks is added as 0."""
+    return df.select(*[F.col(n) if n in df.columns else F.lit(0).alias(n) for n in names])
+
+
+def one_hot(df: DataFrame, column: str, levels: list, drop_first: bool = True) -> DataFrame:
+    """0/1 indicator columns ``<column>_<level>`` for fitted ``levels`` (the first dropped).
+
+    ``levels`` come from the training data (a bounded list of categories).
+    """
+    kept = levels[1:] if drop_first else levels
+    return df.select("*", *[(F.col(column) == F.lit(v)).cast("int").alias(f"{column}_{v}") for v in kept])
