@@ -113,6 +113,8 @@ def forest_pipeline(features: list[str], label_col: str, labels: list[str], spec
 LEAF_SHARES = (0.5, 0.1, 0.01, 0.001)
 # A richer candidate must beat the current choice by this many standard errors.
 SELECTION_MARGIN_SE = 2.0
+# Trees per candidate forest during the leaf-size search (the final fit uses the full count).
+SELECTION_TREES = 20
 
 
 def fit_selected_forest(train: DataFrame, features: list[str], label_col: str, labels: list[str],
@@ -120,7 +122,9 @@ def fit_selected_forest(train: DataFrame, features: list[str], label_col: str, l
                         leaf_shares: tuple[float, ...] = LEAF_SHARES) -> tuple[PipelineModel, int]:
     """Fit a forest whose minimum leaf size is chosen on a validation slice.
 
-    Trees, depth and seed stay as given.  A hash of (seed + 1, id) sets aside
+    Depth and seed stay as given; candidates are compared as forests of
+    ``SELECTION_TREES`` trees and the winner is fitted with the full tree
+    count.  A hash of (seed + 1, id) sets aside
     about a fifth of the training rows; each candidate leaf size is fitted on
     the rest and scored there, from the simplest candidate to the richest.  A
     richer model replaces the current choice only when its validation accuracy
@@ -137,7 +141,8 @@ def fit_selected_forest(train: DataFrame, features: list[str], label_col: str, l
     best_leaf, best_acc = None, -1.0
     for share in leaf_shares:
         leaf = max(1, int(n_train * share))
-        cand = ForestSpec(spec.num_trees, spec.max_depth, spec.subset, leaf, spec.seed, spec.max_memory_mb)
+        cand = ForestSpec(min(spec.num_trees, SELECTION_TREES), spec.max_depth, spec.subset, leaf,
+                          spec.seed, spec.max_memory_mb)
         model = forest_pipeline(features, label_col, labels, cand, prefix).fit(fit_part)
         acc = (model.transform(val_part)
                .agg(F.avg((F.col(f"{prefix}_prediction") == F.col(f"{prefix}_index")).cast("double")))

@@ -383,9 +383,12 @@ def predict_time_scenarios(spark: SparkSession, tables_dir: str,
 
 def feature_importance_report(spark: SparkSession, tables_dir: str,
                               out_dir: str | None = None) -> DataFrame:
-    """Impurity importances of every classifier (hotspot and the three targets), ranked."""
-    hot, _ = fit_hotspot_model(spark, tables_dir)
-    models, _, _ = fit_target_models(spark, tables_dir)
+    """Impurity importances of every classifier (hotspot and the three targets), ranked.
+
+    Uses the latest saved models (fitting any that are not saved yet).
+    """
+    hot = hotspot_model(spark, tables_dir)
+    models = target_models(spark, tables_dir)
     rows = [("hotspot", f, v) for f, v in ops.importances(hot, ops.HOTSPOT_FEATURES)]
     for target, model in models.items():
         rows += [(target, f, v) for f, v in ops.importances(model, ops.TARGET_FEATURES)]
