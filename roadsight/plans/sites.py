@@ -116,13 +116,14 @@ def location_risk_ranking(spark: SparkSession, tables_dir: str,
                           out_dir: str | None = None) -> DataFrame:
     """Flagship job: rank sites by risk, store the table as CSV and reload it.
 
-    The CSV is ordered by normalised risk (descending) then location; a null
-    deviation is an empty field.  The reloaded, typed table is returned.
+    The CSV is ordered by normalised risk (descending) then location: the
+    global sort range-partitions the rows, so part files are in order and no
+    single task writes the whole table.  A null deviation is an empty field.
+    The reloaded, typed table is returned.
     """
     path = f"{out_dir or shared_dir(spark, 'location_risk')}/location_risk_scores"
     risk = risk_table(spark, tables_dir)
-    write_csv(risk.coalesce(1), path,
-              order_by=[F.col("normalized_risk").desc_nulls_last(), F.col("location_id")])
+    write_csv(risk, path, order_by=[F.col("normalized_risk").desc_nulls_last(), F.col("location_id")])
     return read_csv(spark, path, RISK_SCHEMA)
 
 
