@@ -95,13 +95,15 @@ class BatchMerger:
 
     def merge_range(self, reports: DataFrame, order: DataFrame, lo: int, hi: int) -> int:
         """Merge the batches first seen in [lo, hi) (microseconds) as one commit."""
-        commits = self.commits()
-        version = commits[-1].version + 1 if commits else 1
         first = F.unix_micros(F.col("first_received_at").cast("timestamp"))
         chosen = order.where((first >= lo) & (first < hi)).select("batch_name")
-        n_batches = chosen.count()
-        incoming = (latest_revisions(reports.join(chosen, "batch_name", "left_semi"), REPORT_FIELDS)
-                    .select(*STORED_COLUMNS)
+        return self._commit(reports.join(chosen, "batch_name", "left_semi"), lo, hi, chosen.count())
+
+    def _commit(self, rows: DataFrame, lo: int, hi: int, n_batches: int) -> int:
+        """Merge ``rows`` (the reports of one commit's batches) into a new version."""
+        commits = self.commits()
+        version = commits[-1].version + 1 if commits else 1
+        incoming = (latest_revisions(rows, REPORT_FIELDS).select(*STORED_COLUMNS)
                     .withColumn("bucket", bucket_of(F.col("report_id"), self.buckets)))
         touched = sorted(r.bucket for r in incoming.select("bucket").distinct().collect())
         manifest = self._manifest()
@@ -135,10 +137,23 @@ class BatchMerger:
         if stats.lo is None:
             return 0
         edges = sorted({stats.lo, *[c for c in stats.cuts if c > stats.lo], stats.hi + 1})
+        # One pass tags every pending row with its commit and stages it by commit,
+        # so each commit reads only its own partition instead of rescanning reports.
+        index = F.lit(-1)
+        for k, lo in enumerate(edges[:-1]):
+            index = F.when(first >= F.lit(lo), F.lit(k)).otherwise(index)
+        tagged = pending.select("batch_name", index.alias("commit_index"))
+        staged_path = f"{self.table_dir}/_staged/{uuid.uuid4().hex}"
+        reports.join(tagged, "batch_name").write.partitionBy("commit_index").parquet(staged_path)
+        sizes = {r.commit_index: r.n for r in tagged.groupBy("commit_index")
+                 .agg(F.count(F.lit(1)).alias("n")).collect()}
+        staged = self.spark.read.parquet(staged_path)
         made = 0
-        for lo, hi in zip(edges[:-1], edges[1:]):
+        for k, (lo, hi) in enumerate(zip(edges[:-1], edges[1:])):
             if max_commits is not None and made >= max_commits:
                 break
-            self.merge_range(reports, order, lo, hi)
-            made += 1
+            if sizes.get(k):
+                rows = staged.where(F.col("commit_index") == k).drop("commit_index")
+                self._commit(rows, lo, hi, sizes[k])
+                made += 1
         return made
