@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roadsight.functions.clock import clock_hour, clock_minute, clock_text, clock_valid
 from roadsight.operators import ingest as ops
+from roadsight.operators.common import cut_lineage
 from roadsight.session import shared_dir
 from roadsight.sources.files import read_csv, write_csv, write_parquet
 from roadsight.sources.tables import CLEAN_INCIDENTS, read_offence_reports
@@ -117,7 +118,8 @@ def ingest_offence_reports(spark: SparkSession, tables_dir: str,
     """
     out_dir = out_dir or shared_dir(spark, "ingest")
     reports = read_offence_reports(spark, tables_dir)
-    flagged = ops.flagged_latest(reports)
+    # One revision shuffle feeds all three outputs.
+    flagged = cut_lineage(ops.flagged_latest(reports))
     write_parquet(ops.clean_from_flagged(flagged), f"{out_dir}/clean_incidents")
     write_parquet(ops.quarantine_from_flagged(flagged), f"{out_dir}/quarantine")
     write_parquet(ops.rejection_tally(reports, flagged).coalesce(1), f"{out_dir}/ingest_tally")
