@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import functools
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +28,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Encoded pieces and checked token pairs that a worker remembers; then it starts afresh.
 REMEMBERED = 400_000
+PART_CHARS = 1_000_000
+_BETWEEN_WORDS = regex.compile(r"\S(?= \S)").search
 
 
 class Vocabulary:
@@ -37,7 +40,8 @@ class Vocabulary:
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in rows}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.longest = max(map(len, self.ranks))
-        self._allowed: dict[tuple[int, int], bool] = {}
+        #: Checked pairs of tokens, both in one number.
+        self.pairs: dict[int, bool] = {}
         self._edges: dict[tuple[int, int], list[tuple[bytes, float]]] = {}
 
     def _halves(self, token: bytes) -> tuple[bytes, bytes] | None:
@@ -65,12 +69,12 @@ class Vocabulary:
 
         Merges happen in order of rank, equal ranks from left to right.
         """
-        known = self._allowed.get((left, right))
+        known = self.pairs.get(left << 32 | right)
         if known is None:
-            if len(self._allowed) >= REMEMBERED:
-                self._allowed.clear()
+            if len(self.pairs) >= REMEMBERED:
+                self.pairs.clear()
             rank = self.ranks.get
-            known = self._allowed[left, right] = not any(
+            known = self.pairs[left << 32 | right] = not any(
                 (across := rank(a + b)) is not None and across < a_ended and across <= b_ended
                 for a, a_ended in self._edge(left, 1) for b, b_ended in self._edge(right, 0))
         return known
@@ -83,19 +87,35 @@ class PrefixEncoding:
         self.vocabulary, self.data, self.last = vocabulary, b"", []
         self.append(data)
 
-    def _last_token(self, data: bytes, end: int) -> int:
-        ranks, allowed, last = self.vocabulary.ranks, self.vocabulary.allowed, self.last
-        for start in range(max(0, end - self.vocabulary.longest), end):
-            token = ranks.get(data[start:end])
-            if token is not None and (not start or allowed(last[start - 1], token)):
-                return token
-        raise ValueError(f"no token ends the prefix of {end} bytes")
+    def _extend(self, end: int) -> None:
+        """Store the token that ends the prefix of ``end`` bytes; the shorter prefixes have theirs."""
+        data, last, rank, known = self.data, self.last, self.vocabulary.ranks.get, self.vocabulary.pairs.get
+        for start in range(end - self.vocabulary.longest if end > self.vocabulary.longest else 0, end):
+            token = rank(data[start:end])
+            if token is not None:
+                if not start:
+                    break
+                allowed = known(last[start - 1] << 32 | token)
+                if allowed or allowed is None and self.vocabulary.allowed(last[start - 1], token):
+                    break
+        else:
+            raise ValueError(f"no token ends the prefix of {end} bytes")
+        last.append(token)
 
     def append(self, data: bytes) -> None:
         """Add bytes at the end; what is stored stays valid."""
         old, self.data = len(self.data), self.data + data
         for end in range(old + 1, len(self.data) + 1):
-            self.last.append(self._last_token(self.data, end))
+            self._extend(end)
+
+    def turn_into(self, data: bytes) -> None:
+        """Become another string, keeping the prefixes that both have in common."""
+        common = len(data)
+        while data[:common] != self.data[:common]:
+            common -= 1
+        del self.last[common:]
+        self.data = self.data[:common]
+        self.append(data[common:])
 
     def replace(self, start: int, stop: int, data: bytes) -> int:
         """Replace ``[start:stop]``; returns how many prefixes were encoded again.
@@ -107,7 +127,7 @@ class PrefixEncoding:
         del self.last[start:]
         behind, agreed = start + len(data), 0
         for end in range(start + 1, len(self.data) + 1):
-            self.last.append(self._last_token(self.data, end))
+            self._extend(end)
             if end > behind:
                 agreed = agreed + 1 if self.last[-1] == tail[end - behind - 1] else 0
                 if agreed == self.vocabulary.longest:
@@ -123,31 +143,59 @@ class PrefixEncoding:
         return found[::-1]
 
 
-class Pieces(dict):
-    """Token ids of text pieces as 32-bit integers, encoded on first use."""
+class Encoder:
+    """Encodes whole texts, and remembers the ids of the pieces met before."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        super().__init__()
         self.vocabulary, self.split = vocabulary, regex.compile(PATTERN).findall
-
-    def __missing__(self, piece: str) -> bytes:
-        data = piece.encode()
-        whole = self.vocabulary.ranks.get(data)
-        ids = PrefixEncoding(self.vocabulary, data).tokens() if whole is None else [whole]
-        packed = np.array(ids, np.int32).tobytes()
-        if len(data) < 100:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[piece] = packed
-        return packed
-
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, self.split(text)))
+        self.known: dict[str, bytes] = {}
+
+    def _learn(self, pieces: set[str]) -> None:
+        """Encode new pieces in alphabetical order, so that each begins with prefixes of the one before."""
+        prefixes = PrefixEncoding(self.vocabulary)
+        for data, piece in sorted((piece.encode(), piece) for piece in pieces):
+            token = self.vocabulary.ranks.get(data)
+            if token is None:
+                prefixes.turn_into(data)
+            self.known[piece] = array("i", prefixes.tokens() if token is None else [token]).tobytes()
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Per text its token ids as 32-bit integers."""
+        found: list[list[bytes]] = [[] for _ in texts]
+        held, size = [], 0
+        for i, part in ((i, part) for i, text in enumerate(texts) for part in parts(text)):
+            held.append((i, self.split(part)))
+            size += len(part)
+            if size >= PART_CHARS:
+                self._encode(held, found)
+                held, size = [], 0
+        self._encode(held, found)
+        return [b"".join(f) for f in found]
+
+    def _encode(self, held: list[tuple[int, list[str]]], found: list[list[bytes]]) -> None:
+        met = set().union(*(pieces for _, pieces in held))
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        self._learn(met.difference(self.known))
+        for i, pieces in held:
+            found[i].append(b"".join(map(self.known.__getitem__, pieces)))
+
+
+def parts(text: str) -> Iterator[str]:
+    """A long text in parts of about ``PART_CHARS``, cut where the split pattern always begins a new piece.
+
+    That is at a single space between two characters that are no white space.
+    """
+    at = 0
+    while len(text) - at > PART_CHARS and (cut := _BETWEEN_WORDS(text, at + PART_CHARS)):
+        yield text[at:cut.end()]
+        at = cut.end()
+    yield text[at:]
 
 
 @functools.lru_cache(2)
-def _pieces(rank_file: bytes) -> Pieces:
-    return Pieces(Vocabulary(rank_file))
+def _encoder(rank_file: bytes) -> Encoder:
+    return Encoder(Vocabulary(rank_file))
 
 
 @functools.lru_cache(2)
@@ -173,11 +221,11 @@ def encode(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     ranks = _rank_file(docs.sparkSession, tokenizer_dir)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = _pieces(ranks.value)
+        encoder = _encoder(ranks.value)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                packed = [pieces.encode(t.as_py() or "") for t in part.column(1)]
+                packed = encoder.encode([t or "" for t in part.column(1).to_pylist()])
                 ends = np.concatenate([[0], np.cumsum([len(p) // 4 for p in packed])])
                 flat = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(packed))])
                 ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)

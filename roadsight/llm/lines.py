@@ -17,13 +17,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadsight.llm.tables import documents, free_name, let, small_or_shuffled, stored, words
+from roadsight.llm.tables import count_words, documents, free_name, let, small_or_shuffled, spaced_words, stored
 
 #: Shorter lines count as duplicates only if all words agree.
 MIN_WORDS = 8
 
 
-def _anchors(w: Column) -> Column:
+def _anchors(line: Column, n_words: Column) -> Column:
     """Hashes of the first and the last part of a line, a quarter to half of its words each.
 
     The length of the parts follows the power of two below the number of words;
@@ -32,25 +32,29 @@ def _anchors(w: Column) -> Column:
     """
     def pair(power: Column) -> Column:
         size = F.pow(F.lit(2), power - 1).cast("int")
-        return F.array(F.xxhash64(power, F.lit("first"), F.slice(w, F.lit(1), size)),
-                       F.xxhash64(power, F.lit("last"), F.slice(w, -size, size)))
+        return F.array(F.xxhash64(power, F.lit("first"), _cut(line, size)), F.xxhash64(power, F.lit("last"), _cut(line, -size)))
 
-    power = F.length(F.bin(F.size(w))) - 1
-    exact = F.pow(F.lit(2), power) == F.size(w)
-    return (F.when(F.size(w) < MIN_WORDS, F.array().cast("array<bigint>"))
+    power = F.length(F.bin(n_words)) - 1
+    exact = F.pow(F.lit(2), power) == n_words
+    return (F.when(n_words < MIN_WORDS, F.array().cast("array<bigint>"))
             .when(exact, F.concat(pair(power), pair(power - 1))).otherwise(pair(power)))
 
 
+def _cut(line: Column, size: Column) -> Column:
+    """The first ``size`` words of a spaced line, or the last ones if negative."""
+    return F.call_function("substring_index", line, F.lit(" "), size)
+
+
 def first_places(docs: DataFrame) -> DataFrame:
     """Each distinct line once, with the place where it first occurs.
 
     Lines without words (blank ones, rulers) are never duplicates: each is its own.
     """
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    keyed = lines.select("doc_id", "line_no", let(words(F.col("line")), lambda w: F.struct(
-        F.when(F.size(w) == 0, F.col("doc_id")).otherwise(F.xxhash64(w)).alias("key"),
-        F.when(F.size(w) == 0, F.col("line_no")).otherwise(F.xxhash64(F.lit("second"), w)).alias("check"),
-        F.size(w).alias("n_words"), _anchors(w).alias("anchors"))).alias("line"))
+    keyed = lines.select("doc_id", "line_no", let(spaced_words(F.col("line")), lambda line: let(count_words(line), lambda n: F.struct(
+        F.when(n == 0, F.col("doc_id")).otherwise(F.xxhash64(line)).alias("key"),
+        F.when(n == 0, F.col("line_no")).otherwise(F.xxhash64(F.lit("second"), line)).alias("check"),
+        n.alias("n_words"), _anchors(line, n).alias("anchors")))).alias("line"))
     return keyed.groupBy("line.key", "line.check", "line.n_words").agg(
         F.min(F.struct("doc_id", "line_no")).alias("place"), F.first("line.anchors").alias("anchors"))
 
@@ -63,18 +67,19 @@ def _near_candidates(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     chosen = stored(places.groupBy("place.doc_id").agg(F.collect_list("place.line_no").alias("line_nos")), "lines_to_compare")
     found = docs.join(small_or_shuffled(chosen), "doc_id").select(
         "doc_id", let(F.split("text", "\n"), lambda lines: F.transform("line_nos", lambda i: F.struct(
-            i.alias("line_no"), words(F.get(lines, i)).alias("words")))).alias("lines"))
+            i.alias("line_no"), spaced_words(F.get(lines, i)).alias("line")))).alias("lines"))
     return found.select("doc_id", F.explode("lines").alias("line")).select(
-        F.struct("doc_id", "line.line_no").alias("place"), "line.words").where(F.size("words") >= MIN_WORDS - 1)
+        F.struct("doc_id", "line.line_no").alias("place"), "line.line").where(F.col("line") != "")
 
 
 def _variants(lines: DataFrame) -> DataFrame:
     """Hashed keys of every line less one word, and of the whole line (``gap`` -1)."""
-    def without(w: Column, gap: Column) -> Column:
-        return F.xxhash64(F.concat(F.slice(w, F.lit(1), gap), F.slice(w, gap + 2, F.size(w))))
+    def key(line: Column, n: Column, gap: Column) -> Column:
+        rest = F.trim(F.concat(_cut(line, gap), F.lit(" "), _cut(line, gap + 1 - n)))
+        return F.struct(gap.alias("gap"), F.xxhash64(F.when(gap < 0, line).otherwise(rest)).alias("key"))
 
-    keys = let(F.col("words"), lambda w: F.transform(F.sequence(F.lit(-1), F.size(w) - 1), lambda gap: F.struct(
-        gap.alias("gap"), F.when(gap < 0, F.xxhash64(w)).otherwise(without(w, gap)).alias("key"))))
+    keys = let(count_words(F.col("line")), lambda n: F.transform(
+        F.sequence(F.lit(-1), n - 1), lambda gap: key(F.col("line"), n, gap)))
     return lines.select("place", F.explode(keys).alias("variant")).select("place", "variant.gap", "variant.key")
 
 
@@ -103,7 +108,7 @@ def near_copies(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     pairs = rows.join(replaced.drop("n"), ["key", "gap"]).select("place", "earlier").union(
         rows.join(met, "key").select("place", F.when(F.col("gap") < 0, F.col("cut")).otherwise(F.col("whole")))
     ).where("earlier < place").distinct()
-    text = lines.select("place", "words")
+    text = lines.select("place", F.split("line", " ").alias("words"))
     checked = pairs.join(text, "place").join(text.toDF("earlier", "earlier_words"), "earlier")
     return checked.where(_within_one_edit(F.col("words"), F.col("earlier_words"))).select("place").distinct()
 

@@ -49,9 +49,23 @@ def free_name(df: DataFrame, base: str) -> str:
     return base
 
 
+#: What separates words: ASCII characters other than letters and digits.
+SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+
+
 def words(text: Column) -> Column:
     """Lower-cased words of a text: runs of ASCII letters, digits and non-ASCII characters.
 
     Null and empty texts have no words.
     """
-    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
+    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), SEPARATORS), "")
+
+
+def spaced_words(text: Column) -> Column:
+    """The words of :func:`words` as one string with single spaces between them."""
+    return F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), SEPARATORS, " "))
+
+
+def count_words(spaced: Column) -> Column:
+    """How many words a result of :func:`spaced_words` has."""
+    return F.when(spaced == "", 0).otherwise(F.length(spaced) - F.length(F.replace(spaced, F.lit(" "), F.lit(""))) + 1)
