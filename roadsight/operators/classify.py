@@ -7,7 +7,7 @@ feature importances and per-iteration losses.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
@@ -109,51 +109,18 @@ def forest_pipeline(features: list[str], label_col: str, labels: list[str], spec
     return Pipeline(stages=[indexer, assembler, forest])
 
 
-# Candidate minimum leaf sizes, as shares of the training rows, from simplest to richest.
-LEAF_SHARES = (0.5, 0.1, 0.01, 0.001)
-# A richer candidate must beat the current choice by this many standard errors.
-SELECTION_MARGIN_SE = 2.0
-# Trees per candidate forest during the leaf-size search (the final fit uses the full count).
-SELECTION_TREES = 20
-
-
-def fit_selected_forest(train: DataFrame, features: list[str], label_col: str, labels: list[str],
-                        spec: ForestSpec, prefix: str, id_col: str = "incident_id",
-                        leaf_shares: tuple[float, ...] = LEAF_SHARES) -> tuple[PipelineModel, int]:
-    """Fit a forest whose minimum leaf size is chosen on a validation slice.
-
-    Depth and seed stay as given; candidates are compared as forests of
-    ``SELECTION_TREES`` trees and the winner is fitted with the full tree
-    count.  A hash of (seed + 1, id) sets aside
-    about a fifth of the training rows; each candidate leaf size is fitted on
-    the rest and scored there, from the simplest candidate to the richest.  A
-    richer model replaces the current choice only when its validation accuracy
-    is higher by more than two standard errors, so noise never wins, and the
-    search stops at the first candidate that does not (richer ones are the
-    costliest to fit).  Where the features carry no signal the half-size
-    leaves win, whose vote follows the class prior.  The winner is then
-    refitted on all training rows.
-    """
-    n_train = train.count()
-    held_out = is_test_row(F.col(id_col), spec.seed + 1)
-    fit_part, val_part = train.where(~held_out), train.where(held_out)
-    n_val = max(1, val_part.count())
-    best_leaf, best_acc = None, -1.0
-    for share in leaf_shares:
-        leaf = max(1, int(n_train * share))
-        cand = ForestSpec(min(spec.num_trees, SELECTION_TREES), spec.max_depth, spec.subset, leaf,
-                          spec.seed, spec.max_memory_mb)
-        model = forest_pipeline(features, label_col, labels, cand, prefix).fit(fit_part)
-        acc = (model.transform(val_part)
-               .agg(F.avg((F.col(f"{prefix}_prediction") == F.col(f"{prefix}_index")).cast("double")))
-               .collect()[0][0]) or 0.0
-        margin = SELECTION_MARGIN_SE * (max(best_acc, 0.0) * (1 - max(best_acc, 0.0)) / n_val) ** 0.5
-        if best_leaf is None or acc > best_acc + margin:
-            best_leaf, best_acc = leaf, acc
-        else:
-            break
-    final = ForestSpec(spec.num_trees, spec.max_depth, spec.subset, best_leaf, spec.seed, spec.max_memory_mb)
-    return forest_pipeline(features, label_col, labels, final, prefix).fit(train), best_leaf
+# Fewest training rows in a leaf: class shares in it are then known to about 2.5 points.
+LEAF_ROWS = 400
+# A small training table still allows this many leaves.
+LEAST_LEAVES = 20
+
+
+def fit_forest(train: DataFrame, features: list[str], label_col: str, labels: list[str],
+               spec: ForestSpec, prefix: str) -> tuple[PipelineModel, int]:
+    """Fit the forest with leaves of at least ``LEAF_ROWS`` rows; returns it and the leaf size used."""
+    leaf = max(1, min(LEAF_ROWS, train.count() // LEAST_LEAVES))
+    sized = replace(spec, min_instances=leaf)
+    return forest_pipeline(features, label_col, labels, sized, prefix).fit(train), leaf
 
 
 def model_labels(model: PipelineModel) -> list[str]:

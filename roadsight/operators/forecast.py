@@ -77,28 +77,31 @@ def apply_scaler(features: DataFrame, stats: DataFrame) -> DataFrame:
     """Standardise the nine features with the series' statistics.
 
     A series without its own statistics (no training rows, or a site never
-    seen in training) uses the network's.  The statistics table has one row
-    per series, so the join is small on one side.
+    seen in training) uses the network's for its features.  Its target is not
+    measured on the network's scale: its level is the mean of its own lagged
+    counts, around which nothing is known to vary.  The statistics table has
+    one row per series, so the join is small on one side.
     """
     wide = _wide_stats(stats)
     found = wide.where(F.col(KEY).isNull()).select(*[f"_s_{f}" for f in FEATURES]).limit(1).collect()
     network = found[0] if found else {f"_s_{f}": None for f in FEATURES}
+    level = sum((F.coalesce(F.col(f"count_lag_{k}").cast("double"), F.lit(0.0)) for k in LAGS), F.lit(0.0)) / len(LAGS)
     joined = join_on_key(features, wide, [], "left")
-    out = joined
+    out = joined.withColumns({"_target_mean": F.coalesce(F.col("_s_count_lag_1.mean"), level),
+                              "_target_scale": F.coalesce(F.col("_s_count_lag_1.scale"), F.lit(0.0))})
     for f in FEATURES:
         own = F.col(f"_s_{f}")
         fallback = network[f"_s_{f}"]
         mean = F.coalesce(own.getField("mean"), F.lit(fallback.mean if fallback else None).cast("double"))
         scale = F.coalesce(own.getField("scale"), F.lit(fallback.scale if fallback else None).cast("double"))
         out = out.withColumn(f, (F.col(f).cast("double") - mean) / scale)
-        if f == "count_lag_1":
-            out = out.withColumn("_target_mean", mean).withColumn("_target_scale", scale)
     return out.drop(*[f"_s_{f}" for f in FEATURES])
 
 
 def standardized_target(df: DataFrame) -> DataFrame:
-    """The count on the scale of the series' lag-1 feature (for the pooled model)."""
-    return df.withColumn("label", (F.col("incident_count") - F.col("_target_mean")) / F.col("_target_scale"))
+    """The count on the scale of the series' lag-1 feature, for series that have one (for the pooled model)."""
+    return df.where(F.col("_target_scale") > 0).withColumn(
+        "label", (F.col("incident_count") - F.col("_target_mean")) / F.col("_target_scale"))
 
 
 def unscale_prediction(pred: Column) -> Column:

@@ -1,19 +1,11 @@
-"""Merging upload batches into the stored report table, restartably.
-
-The stored table holds the latest revision of every report seen so far (raw
-fields plus the revision), split into hash buckets of report_id.  Batches are
-ordered by their first arrival time; each commit merges the batches whose
-first arrival falls in one time range, rewrites only the buckets those
-batches touch, and writes a manifest (bucket -> folder) for the new version;
-a small JSON commit record written *after* the data names the version, its
-manifest and its range.  A restart reads the commit records and continues
-with batches first seen at or after the last committed range, so a stop at
-any point loses and duplicates nothing.  Batch membership is a semi-join
-inside Spark; the driver only sees the few range boundaries.
-
-Merging keeps the higher revision per report, which is associative and
-commutative: merging a run of batches at once equals merging them one at a
-time, and merging a committed batch again changes nothing.
+"""Merging upload batches into a lasting report log, restartably.
+
+The log is an appended Parquet table of report rows and a list of committed
+batches.  A run appends the rows of all batches that are not listed yet, and
+then lists them; rows of a run that stopped in between are never read, and
+their batches are merged by the next run.  A late batch is just a new name, so
+the order of batches does not matter.  The stored table is the highest revision
+per report over the committed rows.
 """
 
 from __future__ import annotations
@@ -25,135 +17,47 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadsight.operators.ingest import REPORT_FIELDS, latest_revisions
+from roadsight.sources.registry import read_json_log
 from roadsight.sources.tables import OFFENCE_REPORTS
 
-COMMIT_SCHEMA = T.StructType([
-    T.StructField("version", T.IntegerType()),
-    T.StructField("manifest", T.StringType()),
-    T.StructField("range_start", T.LongType()),
-    T.StructField("range_end", T.LongType()),
-    T.StructField("n_batches", T.LongType()),
-])
-MANIFEST_SCHEMA = "bucket int, path string"
-
-STORED_COLUMNS = ["report_id", "revision", *REPORT_FIELDS]
-STORED_SCHEMA = T.StructType([OFFENCE_REPORTS[c] for c in STORED_COLUMNS])
-
-
-def batch_order(reports: DataFrame) -> DataFrame:
-    """(batch_name, first_received_at) of every upload batch."""
-    return reports.groupBy("batch_name").agg(F.min("received_at").alias("first_received_at"))
-
-
-def bucket_count(rows: int, rows_per_bucket: int = 2_000_000, lo: int = 8, hi: int = 4096) -> int:
-    """Buckets for a stored table of about ``rows`` reports (a few million rows each)."""
-    return max(lo, min(hi, -(-rows // rows_per_bucket)))
-
-
-def bucket_of(report_id, buckets: int):
-    return F.pmod(F.xxhash64(report_id), F.lit(buckets)).cast("int")
-
+COMMIT_SCHEMA = T.StructType([T.StructField("batch_name", T.StringType()), T.StructField("run", T.StringType())])
+LOGGED_COLUMNS = ["report_id", "revision", *REPORT_FIELDS]
+LOGGED_SCHEMA = T.StructType([*(OFFENCE_REPORTS[c] for c in LOGGED_COLUMNS), T.StructField("run", T.StringType())])
 
-def merge(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
-    """Latest revision per report over the stored table and the incoming rows."""
-    rows = incoming.select(*STORED_COLUMNS)
-    if stored is not None:
-        rows = stored.select(*STORED_COLUMNS).unionByName(rows)
-    return latest_revisions(rows, REPORT_FIELDS).select(*STORED_COLUMNS)
 
+class ReportLog:
+    """The report log in ``folder``, which may lie on any file system that Spark reads."""
 
-class BatchMerger:
-    """Merges report batches into a hash-bucketed, versioned table under ``table_dir``.
-
-    Each version's manifest maps every bucket to the folder holding its rows;
-    a commit rewrites only the buckets its batches touch and points the other
-    buckets at their previous folders.
-    """
-
-    def __init__(self, spark: SparkSession, table_dir: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.table_dir = table_dir.rstrip("/")
-        self.buckets = buckets
-
-    def commits(self) -> list:
-        try:
-            rows = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.table_dir}/_commits").collect()
-        except Exception:
-            return []
-        return sorted(rows, key=lambda r: r.version)
-
-    def _manifest(self) -> dict[int, str]:
-        commits = self.commits()
-        if not commits:
-            return {}
-        rows = self.spark.read.schema(MANIFEST_SCHEMA).json(commits[-1].manifest).collect()
-        return {r.bucket: r.path for r in rows}
-
-    def current(self) -> DataFrame | None:
-        paths = list(self._manifest().values())
-        return self.spark.read.schema(STORED_SCHEMA).parquet(*paths) if paths else None
-
-    def merge_range(self, reports: DataFrame, order: DataFrame, lo: int, hi: int) -> int:
-        """Merge the batches first seen in [lo, hi) (microseconds) as one commit."""
-        first = F.unix_micros(F.col("first_received_at").cast("timestamp"))
-        chosen = order.where((first >= lo) & (first < hi)).select("batch_name")
-        return self._commit(reports.join(chosen, "batch_name", "left_semi"), lo, hi, chosen.count())
-
-    def _commit(self, rows: DataFrame, lo: int, hi: int, n_batches: int) -> int:
-        """Merge ``rows`` (the reports of one commit's batches) into a new version."""
-        commits = self.commits()
-        version = commits[-1].version + 1 if commits else 1
-        incoming = (latest_revisions(rows, REPORT_FIELDS).select(*STORED_COLUMNS)
-                    .withColumn("bucket", bucket_of(F.col("report_id"), self.buckets)))
-        touched = sorted(r.bucket for r in incoming.select("bucket").distinct().collect())
-        manifest = self._manifest()
-        old = [manifest[b] for b in touched if b in manifest]
-        stored = self.spark.read.schema(STORED_SCHEMA).parquet(*old) if old else None
-        merged = merge(stored, incoming).withColumn("bucket", bucket_of(F.col("report_id"), self.buckets))
-        root = f"{self.table_dir}/v{version:06d}-{uuid.uuid4().hex}"
-        merged.write.partitionBy("bucket").parquet(root)
-        manifest.update({b: f"{root}/bucket={b}" for b in touched})
-        manifest_path = f"{self.table_dir}/_manifests/v{version:06d}-{uuid.uuid4().hex}"
-        (self.spark.createDataFrame(sorted(manifest.items()), MANIFEST_SCHEMA).coalesce(1)
-         .write.json(manifest_path))
-        (self.spark.createDataFrame([(version, manifest_path, lo, hi, n_batches)], COMMIT_SCHEMA)
-         .coalesce(1).write.mode("append").json(f"{self.table_dir}/_commits"))
-        return version
-
-    def run(self, reports: DataFrame, n_commits: int = 8, max_commits: int | None = None) -> int:
-        """Merge every batch not yet committed, in arrival order; returns commits made.
-
-        The pending batches are cut into about ``n_commits`` ranges of first
-        arrival.  ``max_commits`` stops early (a planned stop); calling ``run``
-        again resumes after the last committed range.
-        """
-        commits = self.commits()
-        order = batch_order(reports)
-        first = F.unix_micros(F.col("first_received_at").cast("timestamp"))
-        pending = order.where(first >= commits[-1].range_end) if commits else order
-        stats = pending.agg(F.min(first).alias("lo"), F.max(first).alias("hi"),
-                            F.percentile_approx(first, [i / n_commits for i in range(1, n_commits)],
-                                                10_000).alias("cuts")).collect()[0]
-        if stats.lo is None:
-            return 0
-        edges = sorted({stats.lo, *[c for c in stats.cuts if c > stats.lo], stats.hi + 1})
-        # One pass tags every pending row with its commit and stages it by commit,
-        # so each commit reads only its own partition instead of rescanning reports.
-        index = F.lit(-1)
-        for k, lo in enumerate(edges[:-1]):
-            index = F.when(first >= F.lit(lo), F.lit(k)).otherwise(index)
-        tagged = pending.select("batch_name", index.alias("commit_index"))
-        staged_path = f"{self.table_dir}/_staged/{uuid.uuid4().hex}"
-        reports.join(tagged, "batch_name").write.partitionBy("commit_index").parquet(staged_path)
-        sizes = {r.commit_index: r.n for r in tagged.groupBy("commit_index")
-                 .agg(F.count(F.lit(1)).alias("n")).collect()}
-        staged = self.spark.read.parquet(staged_path)
-        made = 0
-        for k, (lo, hi) in enumerate(zip(edges[:-1], edges[1:])):
-            if max_commits is not None and made >= max_commits:
-                break
-            if sizes.get(k):
-                rows = staged.where(F.col("commit_index") == k).drop("commit_index")
-                self._commit(rows, lo, hi, sizes[k])
-                made += 1
-        return made
+        self.folder = folder.rstrip("/")
+
+    def committed(self) -> DataFrame:
+        """``batch_name, run`` of all committed batches; a batch without a name has a null one."""
+        return read_json_log(self.spark, f"{self.folder}/commits", COMMIT_SCHEMA)
+
+    def append(self, reports: DataFrame) -> str:
+        """Write the rows of all batches not committed yet; returns the run to commit."""
+        done = self.committed()
+        pending = reports.join(done, reports["batch_name"].eqNullSafe(done["batch_name"]), "left_anti")
+        run = uuid.uuid4().hex
+        pending.select(*LOGGED_COLUMNS).write.parquet(f"{self.folder}/reports/run={run}")
+        return run
+
+    def commit(self, run: str) -> int:
+        """List the run's batches as committed; returns their number."""
+        batches = self.spark.read.schema(LOGGED_SCHEMA).parquet(f"{self.folder}/reports/run={run}").select(
+            "batch_name", F.lit(run).alias("run")).distinct()
+        before = self.committed().count()
+        batches.write.mode("append").option("ignoreNullFields", "false").json(f"{self.folder}/commits")
+        return self.committed().count() - before
+
+    def merge(self, reports: DataFrame) -> int:
+        """Merge every batch that is not committed yet; returns their number."""
+        return self.commit(self.append(reports))
+
+    def current(self) -> DataFrame:
+        """The latest revision of every report over the committed batches."""
+        rows = self.spark.read.schema(LOGGED_SCHEMA).parquet(f"{self.folder}/reports")
+        runs = self.committed().select("run").distinct()
+        return latest_revisions(rows.join(runs, "run", "left_semi"), REPORT_FIELDS)

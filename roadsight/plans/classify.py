@@ -9,7 +9,7 @@ their lineage so several fits (and lost executors) never recompute ingest.
 from __future__ import annotations
 
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
@@ -27,7 +27,7 @@ from roadsight.sources.files import read_json, write_json
 from roadsight.sources.registry import ModelRegistry, registry_for
 from roadsight.sources.tables import read_table
 
-HOTSPOT_SPEC = ops.ForestSpec(num_trees=100, max_depth=12, subset="2")
+HOTSPOT_SPEC = ops.ForestSpec(num_trees=100, max_depth=30, subset="2")  # 30: the deepest MLlib allows
 TARGET_SPEC = ops.ForestSpec(num_trees=100, max_depth=10, subset="2")
 HOURLY_TREES, HOURLY_DEPTH = 50, 5
 FALLBACK_HOURS = [8, 12, 17]
@@ -158,11 +158,11 @@ UNION ALL SELECT '__weighted__', sum(p * support) / sum(support), sum(r * suppor
 def _materialize(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` to a fresh shared folder and read it back (cuts lineage).
 
-    The table is spread over as many files as the cluster has task slots, so
-    model fitting on it runs on every core even when the table is small.
+    It has as many files as the session has shuffle partitions, the setting
+    that is sized to the data, so that model fitting spreads alike.
     """
     path = shared_dir(spark, job)
-    df.repartition(spark.sparkContext.defaultParallelism).write.parquet(path)
+    df.repartition(int(spark.conf.get("spark.sql.shuffle.partitions"))).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -194,7 +194,7 @@ def fit_hotspot_model(spark: SparkSession, tables_dir: str, registry: ModelRegis
     """Fit the hotspot forest on training rows and save it with its feature order."""
     registry = registry or registry_for(spark, tables_dir)
     rows = _hotspot_training_rows(spark, tables_dir)
-    model, leaf = ops.fit_selected_forest(rows.where(F.col("split") == "train"), ops.HOTSPOT_FEATURES,
+    model, leaf = ops.fit_forest(rows.where(F.col("split") == "train"), ops.HOTSPOT_FEATURES,
                                           "hotspot_label", ["0", "1"], spec, "hotspot")
     imp = ops.importances(model, ops.HOTSPOT_FEATURES)
     registry.save_model("hotspot", model, {"features": ops.HOTSPOT_FEATURES, "importances": imp,
@@ -263,7 +263,7 @@ def fit_target_models(spark: SparkSession, tables_dir: str, spec: ops.ForestSpec
     for target in ops.TARGETS:
         labels = [r.label for r in dictionary.where(F.col("target") == target)
                   .orderBy("label_index").select("label").collect()]
-        model, leaf = ops.fit_selected_forest(rows.where(F.col("split") == "train"), ops.TARGET_FEATURES,
+        model, leaf = ops.fit_forest(rows.where(F.col("split") == "train"), ops.TARGET_FEATURES,
                                               f"{target}_label", labels, spec, target)
         registry.save_model(target, model, {"features": ops.TARGET_FEATURES, "min_leaf_rows": leaf,
                                             "importances": ops.importances(model, ops.TARGET_FEATURES)})
@@ -330,29 +330,50 @@ def resolve_time_scenarios(spark: SparkSession, tables_dir: str,
     return ops.resolve_scenarios(read_table(spark, tables_dir, "time_scenarios"), as_of)
 
 
+def _hourly_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dense hourly counts of every series with the series' mean."""
+    hourly = series.dense_hourly(load_clean(spark, tables_dir))
+    return hourly.withColumn("series_mean", F.avg("n").over(Window.partitionBy("location_id")))
+
+
 def fit_hourly_load(spark: SparkSession, tables_dir: str,
                     registry: ModelRegistry | None = None) -> tuple[PipelineModel, DataFrame]:
-    """Forest regressor of the hourly load on hour and the series' mean hourly count."""
-    from pyspark.ml import Pipeline
+    """Forest regressor of each hour's load relative to the series' mean hourly count.
+
+    Relative loads keep series of any size apart; weighting by the squared
+    mean makes the errors count in offences.
+    """
     registry = registry or registry_for(spark, tables_dir)
-    hourly = series.dense_hourly(load_clean(spark, tables_dir))
-    hourly = hourly.withColumn("series_mean", F.avg("n").over(Window.partitionBy("location_id")))
-    hourly = _materialize(spark, hourly.withColumn("label", F.col("n").cast("double")), "hourly")
+    hourly = _materialize(spark, _hourly_rows(spark, tables_dir), "hourly")
+    train = hourly.where("series_mean > 0").withColumns({
+        "label": F.col("n") / F.col("series_mean"), "weight": F.col("series_mean") * F.col("series_mean")})
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=["hour", "series_mean"], outputCol="hourly_features"),
-        RandomForestRegressor(featuresCol="hourly_features", labelCol="label",
-                              predictionCol="hourly_prediction", numTrees=HOURLY_TREES,
+        RandomForestRegressor(featuresCol="hourly_features", labelCol="label", weightCol="weight",
+                              predictionCol="hourly_ratio", numTrees=HOURLY_TREES,
                               maxDepth=HOURLY_DEPTH, seed=ops.SEED, featureSubsetStrategy="all")])
-    model = pipeline.fit(hourly)
+    model = pipeline.fit(train)
     registry.save_model("hourly_load", model, {"features": ["hour", "series_mean"]})
     return model, hourly
 
 
-def hourly_load_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
-    model, hourly = fit_hourly_load(spark, tables_dir)
+def _hourly_predictions(model: PipelineModel, hourly: DataFrame) -> DataFrame:
     return model.transform(hourly).select(
         "location_id", "hour", F.col("n").alias("actual"),
-        F.greatest(F.lit(0.0), F.col("hourly_prediction")).alias("predicted"))
+        F.greatest(F.lit(0.0), F.col("hourly_ratio") * F.col("series_mean")).alias("predicted"))
+
+
+def hourly_load_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit and save the hourly load model; expected beside actual load of every series and hour."""
+    return _hourly_predictions(*fit_hourly_load(spark, tables_dir))
+
+
+def _saved_hourly_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The curve of the saved model, fitted only if none is saved."""
+    registry = registry_for(spark, tables_dir)
+    if not registry.has("hourly_load"):
+        return hourly_load_curve(spark, tables_dir)
+    return _hourly_predictions(registry.load("hourly_load"), _hourly_rows(spark, tables_dir))
 
 
 def predict_time_scenarios(spark: SparkSession, tables_dir: str,
@@ -360,7 +381,7 @@ def predict_time_scenarios(spark: SparkSession, tables_dir: str,
     """Likeliest site, vehicle and offence per scenario, with the network's hourly curve."""
     resolved = ops.resolve_scenarios(read_table(spark, tables_dir, "time_scenarios"), as_of)
     models = target_models(spark, tables_dir)
-    curve = hourly_load_curve(spark, tables_dir).where(F.col("location_id").isNull())
+    curve = _saved_hourly_curve(spark, tables_dir).where(F.col("location_id").isNull())
     curve_row = one_row(curve.agg(
         F.map_from_entries(F.collect_list(F.struct("hour", "predicted"))).alias("m"),
         F.transform(F.slice(F.sort_array(F.collect_list(F.struct((-F.col("predicted")).alias("neg"),

@@ -7,10 +7,13 @@ checkpointed, restartable run), and returns one live view of the changelog.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from roadsight.operators import upsert
-from roadsight.operators.ingest import clean_from_flagged, flag_reports
+from roadsight.operators.common import cut_lineage
+from roadsight.operators.ingest import clean_from_flagged, flag_reports, quarantine_from_flagged
+from roadsight.operators.upsert import ReportLog
 from roadsight.session import shared_dir
 from roadsight.sources.tables import CLEAN_INCIDENTS, read_offence_reports
 from roadsight.streaming import ingest as st
@@ -49,10 +52,18 @@ def stream_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return st.hourly_counts(run_replay(spark, tables_dir))
 
 
-def upsert_report_revisions(spark: SparkSession, tables_dir: str, n_commits: int = 8) -> DataFrame:
-    """Merge upload batches in arrival order into a versioned table; return its clean rows."""
-    reports = read_offence_reports(spark, tables_dir)
-    merger = upsert.BatchMerger(spark, shared_dir(spark, "report_table"),
-                                buckets=upsert.bucket_count(reports.count()))
-    merger.run(reports, n_commits=n_commits)
-    return clean_from_flagged(flag_reports(merger.current()))
+def upsert_report_revisions(spark: SparkSession, tables_dir: str, log_dir: str | None = None) -> DataFrame:
+    """Merge all new upload batches into the report log; return the clean incident table.
+
+    ``log_dir`` (or the setting ``spark.roadsight.reportLog``) names a lasting
+    folder, from which the next run goes on; without it every run starts anew.
+    The clean table and the quarantine are written beside the log.
+    """
+    folder = log_dir or spark.conf.get("spark.roadsight.reportLog", None) or shared_dir(spark, "report_log")
+    log = ReportLog(spark, folder)
+    log.merge(read_offence_reports(spark, tables_dir))
+    flagged = cut_lineage(flag_reports(log.current()))
+    out = f"{folder.rstrip('/')}/tables/{uuid.uuid4().hex}"
+    quarantine_from_flagged(flagged).write.parquet(f"{out}/quarantine")
+    clean_from_flagged(flagged).write.parquet(f"{out}/clean_incidents")
+    return spark.read.schema(CLEAN_INCIDENTS).parquet(f"{out}/clean_incidents")

@@ -14,12 +14,15 @@ import importlib
 import json
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadsight.session import checkpoint_dir
 
+MODEL_DIR_SETTING = "spark.roadsight.modelDir"
+
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("name", T.StringType()),
     T.StructField("kind", T.StringType()),
@@ -53,10 +56,7 @@ class ModelRegistry:
         return path
 
     def manifest(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(MANIFEST_SCHEMA).json(f"{self.root}/_manifest")
-        except Exception:
-            return self.spark.createDataFrame([], MANIFEST_SCHEMA)
+        return read_json_log(self.spark, f"{self.root}/_manifest", MANIFEST_SCHEMA)
 
     def latest(self, name: str):
         rows = (self.manifest().where(F.col("name") == name)
@@ -80,12 +80,27 @@ class ModelRegistry:
         return getattr(importlib.import_module(module), cls).load(entry.path)
 
 
+def read_json_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """An appended JSON table; empty only if its folder is missing, any other error is raised."""
+    try:
+        return spark.read.schema(schema).json(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def registry_for(spark: SparkSession, tables_dir: str, tag: str = "") -> ModelRegistry:
     """The registry for models trained on one input table folder.
 
-    The folder is keyed by the input's file listing, so rewritten inputs get a
-    fresh registry instead of stale models.
+    It lies in the folder that ``spark.roadsight.modelDir`` names, where later
+    applications find it; without that setting it lasts as long as the
+    application's checkpoint folder.  Its key holds the input files' names,
+    sizes and times, so a rewritten input gets a fresh registry.
     """
-    files = sorted(spark.read.parquet(f"{tables_dir.rstrip('/')}/offence_reports.parquet").inputFiles())
-    key = hashlib.sha1(("\n".join(files) + "|" + tag).encode()).hexdigest()[:16]
-    return ModelRegistry(spark, f"{checkpoint_dir(spark)}/roadsight/models/{key}")
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true")
+             .load(f"{tables_dir.rstrip('/')}/offence_reports.parquet").select("path", "length", "modificationTime"))
+    listing = "\n".join(sorted(f"{f.path}|{f.length}|{f.modificationTime}" for f in files.collect()))
+    key = hashlib.sha1(f"{listing}|{tag}".encode()).hexdigest()[:16]
+    root = spark.conf.get(MODEL_DIR_SETTING, None) or f"{checkpoint_dir(spark)}/roadsight/models"
+    return ModelRegistry(spark, f"{root.rstrip('/')}/{key}")

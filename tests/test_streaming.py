@@ -5,7 +5,11 @@ import tempfile
 
 from tests.compare import spark_rows
 from tests.conftest import data_dir
-from roadsight.operators import ingest, upsert
+from pyspark.sql import functions as F
+
+from roadsight.operators import ingest
+from roadsight.operators.upsert import ReportLog
+from roadsight.plans import stream
 from roadsight.plans.ingest import load_clean
 from roadsight.sources.tables import read_offence_reports
 from roadsight.streaming import ingest as st
@@ -30,17 +34,26 @@ def test_stream_survives_a_restart_midway(spark):
     assert log.groupBy("report_id").sum("sign").where("`sum(sign)` != 1").count() == 0
 
 
-def test_upsert_resumes_and_ignores_repeats(spark):
+def _clean(log):
+    return spark_rows(ingest.clean_from_flagged(ingest.flag_reports(log.current())))
+
+
+def test_upsert_takes_late_batches_in_any_order_and_resumes(spark):
     tables = data_dir("sf0.001")
     reports = read_offence_reports(spark, tables)
-    merger = upsert.BatchMerger(spark, tempfile.mkdtemp(prefix="roadsight-upsert-"))
-    assert merger.run(reports, n_commits=5, max_commits=2) == 2
-    merger.run(reports, n_commits=5)
-    expected = spark_rows(load_clean(spark, tables))
-    got = ingest.clean_from_flagged(ingest.flag_reports(merger.current()))
-    assert spark_rows(got) == expected
-    assert merger.run(reports, n_commits=5) == 0
-    first = merger.commits()[0]
-    merger.merge_range(reports, upsert.batch_order(reports), first.range_start, first.range_end)
-    again = ingest.clean_from_flagged(ingest.flag_reports(merger.current()))
-    assert spark_rows(again) == expected
+    log = ReportLog(spark, tempfile.mkdtemp(prefix="roadsight-upsert-"))
+    part = F.pmod(F.xxhash64("batch_name"), F.lit(3))
+    assert log.merge(reports.where(part == 2)) > 0
+    log.append(reports.where(part == 0))  # stopped before the commit: nothing of it counts
+    assert log.merge(reports.where(part != 1)) == reports.where(part == 0).select("batch_name").distinct().count()
+    assert log.merge(reports) > 0  # also holds batches that arrived before those merged first
+    assert _clean(log) == spark_rows(load_clean(spark, tables))
+    assert log.merge(reports) == 0
+    assert _clean(log) == spark_rows(load_clean(spark, tables))
+
+
+def test_upsert_job_goes_on_from_its_lasting_folder(spark):
+    folder = tempfile.mkdtemp(prefix="roadsight-upsert-")
+    first = stream.upsert_report_revisions(spark, data_dir("sf0.001"), folder)
+    again = stream.upsert_report_revisions(spark, data_dir("sf0.001"), folder)
+    assert spark_rows(first) == spark_rows(again) == spark_rows(load_clean(spark, data_dir("sf0.001")))
