@@ -40,6 +40,11 @@ class Vocabulary:
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in rows}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.longest = max(map(len, self.ranks))
+        #: The length of the longest token that ends with these three bytes.
+        self.longest_ending: dict[bytes, int] = {}
+        for token in sorted(self.ranks, key=len):
+            if len(token) > 2:
+                self.longest_ending[token[-3:]] = len(token)
         #: Checked pairs of tokens, both in one number.
         self.pairs: dict[int, bool] = {}
         self._edges: dict[tuple[int, int], list[tuple[bytes, float]]] = {}
@@ -90,7 +95,8 @@ class PrefixEncoding:
     def _extend(self, end: int) -> None:
         """Store the token that ends the prefix of ``end`` bytes; the shorter prefixes have theirs."""
         data, last, rank, known = self.data, self.last, self.vocabulary.ranks.get, self.vocabulary.pairs.get
-        for start in range(end - self.vocabulary.longest if end > self.vocabulary.longest else 0, end):
+        longest = self.vocabulary.longest_ending.get(data[end - 3:end], 2) if end > 2 else 2
+        for start in range(end - longest if end > longest else 0, end):
             token = rank(data[start:end])
             if token is not None:
                 if not start:
