@@ -18,18 +18,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadsight.operators.common import cut_lineage
 
-def exact_quantiles(long: DataFrame, quantiles: list[float], partitions: int = 64) -> DataFrame:
+
+def exact_quantiles(long: DataFrame, quantiles: list[float], partitions: int | None = None) -> DataFrame:
     """Quantiles of ``value`` per ``column_name`` in a long (column_name, value) table.
 
     Returns ``(column_name, q, quantile)`` rows; nulls are ignored.  ``value``
     must be numeric.  The interpolation matches ``quantile_cont``: position
-    ``q * (n - 1)`` between the order statistics around it.
+    ``q * (n - 1)`` between the order statistics around it.  ``partitions``
+    defaults to the session's shuffle partitions.
     """
     counts = (long.where(F.col("value").isNotNull())
               .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("c")))
-    sliced = (counts.repartitionByRange(partitions, "column_name", "value")
-              .withColumn("slice", F.spark_partition_id()))
+    slices = ([partitions] if partitions else []) + ["column_name", "value"]
+    # Slice borders are sampled, so the slices are written once and then read by every step.
+    sliced = cut_lineage(counts.repartitionByRange(*slices).withColumn("slice", F.spark_partition_id()))
     within = sliced.withColumn("cum", F.sum("c").over(
         Window.partitionBy("column_name", "slice").orderBy("value")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
