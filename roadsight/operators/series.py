@@ -137,6 +137,19 @@ def decompose(daily: DataFrame, period: int = PERIOD) -> DataFrame:
                            (y - F.col("trend") - F.col("seasonal")).alias("residual"))
 
 
+def unusual_days(parts: DataFrame, deviations: float = 3.0) -> DataFrame:
+    """Days whose residual lies more than ``deviations`` standard deviations from 0, per series.
+
+    Series without a measurable spread have no such days.
+    """
+    spread = F.stddev_samp("residual").over(Window.partitionBy(KEY))
+    scored = parts.withColumn("_std", spread).where("residual IS NOT NULL AND _std >= 0.000000001").withColumn(
+        "score", F.round(F.col("residual") / F.col("_std"), 9))
+    return scored.where(F.abs("score") > deviations).select(
+        KEY, "date", "incident_count", (F.col("trend") + F.col("seasonal")).alias("expected"), "score",
+        F.when(F.col("score") > 0, "high").otherwise("low").alias("direction"))
+
+
 def decomposition_summary(parts: DataFrame, period: int = PERIOD) -> DataFrame:
     """Per series: mean trend step, peak/trough weekday of the first period, residual spread."""
     ordered = Window.partitionBy(KEY).orderBy("date")

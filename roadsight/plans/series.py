@@ -106,6 +106,20 @@ PEAK_HOURS_BY_LOCATION_SQL = HOURLY_SQL + """
 SELECT location_id, list(hour ORDER BY n DESC, hour)[1:3] AS peak_hours FROM hourly GROUP BY location_id
 """
 
+UNUSUAL_DAYS_SQL = f"""
+WITH parts AS (
+    SELECT CAST(NULL AS INTEGER) AS location_id, date, incident_count, trend, seasonal, residual
+    FROM ({NETWORK_DECOMPOSITION_SQL})
+    UNION ALL SELECT location_id, date, incident_count, trend, seasonal, residual
+    FROM ({LOCATION_DECOMPOSITION_SQL})
+),
+spread AS (SELECT *, stddev_samp(residual) OVER (PARTITION BY location_id) AS std FROM parts),
+scored AS (SELECT *, round(residual / std, 9) AS score FROM spread WHERE residual IS NOT NULL AND std >= 0.000000001)
+SELECT location_id, date, incident_count, trend + seasonal AS expected, score,
+       CASE WHEN score > 0 THEN 'high' ELSE 'low' END AS direction
+FROM scored WHERE abs(score) > 3
+"""
+
 
 def network_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.daily_counts(load_clean(spark, tables_dir))
@@ -142,6 +156,11 @@ def location_decomposition(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.decompose(ops.daily_counts_by_location(load_clean(spark, tables_dir)))
 
 
+def unusual_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which the network or a site had far more or fewer offences than trend and season explain."""
+    return ops.unusual_days(ops.decompose(daily_series(spark, tables_dir)))
+
+
 def decomposition_summary(spark: SparkSession, tables_dir: str,
                           out_dir: str | None = None) -> DataFrame:
     """Summary per decomposed series; writes the decomposition and the summary."""

@@ -47,6 +47,7 @@ PAIRS = [
     (series.network_decomposition, series.NETWORK_DECOMPOSITION_SQL),
     (series.location_decomposition, series.LOCATION_DECOMPOSITION_SQL),
     (series.decomposition_summary, series.DECOMPOSITION_SUMMARY_SQL),
+    (series.unusual_days, series.UNUSUAL_DAYS_SQL),
     (series.hourly_offence_counts, series.HOURLY_OFFENCE_COUNTS_SQL),
     (series.peak_hours_by_location, series.PEAK_HOURS_BY_LOCATION_SQL),
     (classify.random_test_split, classify.RANDOM_TEST_SPLIT_SQL),
