@@ -62,10 +62,10 @@ def flag_reports(latest: DataFrame) -> DataFrame:
     })
 
 
-def clean_from_flagged(flagged: DataFrame) -> DataFrame:
-    return (flagged.where(F.col("accepted"))
-            .select(F.col("report_id").alias("incident_id"), "occurred_at", "offence_code",
-                    "location_id", "vehicle_type", "officer_id"))
+def clean_from_flagged(flagged: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Accepted reports with those clean columns that ``flagged`` carries, and the ``extra`` ones."""
+    return flagged.where("accepted").withColumnRenamed("report_id", "incident_id").select(
+        *[c for c in CLEAN_COLUMNS if c == "incident_id" or c in flagged.columns], *(extra or []))
 
 
 def quarantine_from_flagged(flagged: DataFrame) -> DataFrame:
@@ -77,9 +77,14 @@ def flagged_latest(reports: DataFrame, fields: list[str] | None = None) -> DataF
     return flag_reports(latest_revisions(reports, fields))
 
 
-def clean_incidents(reports: DataFrame) -> DataFrame:
-    """The clean incident table: latest accepted revision of every report."""
-    return clean_from_flagged(flagged_latest(reports))
+def clean_incidents(reports: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The clean incident table: latest accepted revision of every report.
+
+    With ``columns``, only what these need goes through the revision shuffle.
+    """
+    columns = columns or CLEAN_COLUMNS
+    fields = ["date_raw", "time_raw", *[c for c in columns if c in CLEAN_FIELDS]]
+    return clean_from_flagged(flagged_latest(reports, fields)).select(*columns)
 
 
 def quarantined_reports(reports: DataFrame) -> DataFrame:

@@ -107,7 +107,11 @@ def location_risk(clean: DataFrame, q: float = HOTSPOT_QUANTILE) -> DataFrame:
     checkpointed; the active-day count and the threshold/bounds row are one-row
     aggregates over that small table, applied as literals.
     """
-    days = cut_lineage(site_days(clean))
+    return risk_from_days(cut_lineage(site_days(clean)), q)
+
+
+def risk_from_days(days: DataFrame, q: float = HOTSPOT_QUANTILE) -> DataFrame:
+    """The risk table from stored per-(site, day) counts, which are read several times."""
     active_days = one_row(days.agg(F.count_distinct("date").alias("d"))).d
     return score_profile(location_profile(days), active_days, q)
 

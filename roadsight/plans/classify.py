@@ -20,7 +20,7 @@ from roadsight.operators import classify as ops
 from roadsight.operators import metrics, risk, series
 from roadsight.operators.common import one_row
 from roadsight.operators.profile import modal_values, summary_statistics
-from roadsight.plans.ingest import load_clean
+from roadsight.plans.ingest import COUNT_COLUMNS, load_clean
 from roadsight.plans.sites import CLEAN_CTE_SQL
 from roadsight.session import shared_dir
 from roadsight.sources.files import read_json, write_json
@@ -231,7 +231,7 @@ def score_hotspot_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability of a hotspot for every valid query, with its band; errors passed through."""
     from roadsight.functions.bands import risk_band
     checked = ops.validate_hotspot_queries(read_table(spark, tables_dir, "hotspot_queries"))
-    modes = one_row(modal_values(load_clean(spark, tables_dir)))
+    modes = one_row(modal_values(load_clean(spark, tables_dir, COUNT_COLUMNS)))
     valid = (checked.where(F.col("error").isNull())
              .withColumn("year", F.lit(modes.year).cast("int")).withColumn("month", F.lit(modes.month).cast("int")))
     model = hotspot_model(spark, tables_dir)
@@ -332,7 +332,7 @@ def resolve_time_scenarios(spark: SparkSession, tables_dir: str,
 
 def _hourly_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dense hourly counts of every series with the series' mean."""
-    hourly = series.dense_hourly(load_clean(spark, tables_dir))
+    hourly = series.dense_hourly(load_clean(spark, tables_dir, COUNT_COLUMNS))
     return hourly.withColumn("series_mean", F.avg("n").over(Window.partitionBy("location_id")))
 
 

@@ -13,7 +13,7 @@ from roadsight.operators import metrics, series
 from roadsight.operators.common import cut_lineage
 from roadsight.operators.series import KEY, join_on_key
 from roadsight.plans.classify import _materialize
-from roadsight.plans.ingest import load_clean
+from roadsight.plans.ingest import COUNT_COLUMNS, load_clean
 from roadsight.plans.series import DAILY_SERIES_SQL, daily_series
 from roadsight.session import shared_dir
 from roadsight.sources.files import write_json, write_parquet
@@ -308,7 +308,7 @@ def issued_forecast_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Served forecasts against actual counts per model version and scope."""
     issued = latest_issued(read_table(spark, tables_dir, "issued_forecasts")).where(
         F.col("predicted_count").isNotNull())
-    rows = series.series_rows(load_clean(spark, tables_dir))
+    rows = series.series_rows(load_clean(spark, tables_dir, COUNT_COLUMNS))
     actual = rows.groupBy(KEY, F.to_date("occurred_at").alias("target_date")).agg(
         F.count("offence_code").alias("_n"))
     joined = join_on_key(issued, actual, ["target_date"], "left")

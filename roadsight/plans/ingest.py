@@ -12,13 +12,9 @@ from roadsight.session import shared_dir
 from roadsight.sources.files import read_csv, write_csv, write_parquet
 from roadsight.sources.tables import CLEAN_INCIDENTS, read_offence_reports
 
-# Clean incidents in SQL: latest revision per report, accepted when the date is a real
-# year.month.day date and the clock value is 0 <= t < 24 with a minute of at most 59.
-CLEAN_INCIDENTS_SQL = r"""
-WITH latest AS (
-    SELECT * FROM offence_reports
-    QUALIFY row_number() OVER (PARTITION BY report_id ORDER BY revision DESC) = 1
-), parsed AS (
+# Dates, clock values and rejection reasons of the reports in ``latest``, in SQL.
+PARSED_REPORTS_SQL = r"""
+, parsed AS (
     SELECT *,
            regexp_replace(date_raw, '^\s+|\s+$', '', 'g') AS ds,
            CASE WHEN abs(time_raw) < 2e9 THEN CAST(floor(time_raw) AS INTEGER) END AS hh,
@@ -38,6 +34,14 @@ WITH latest AS (
 )
 """
 
+# Clean incidents in SQL: latest revision per report, accepted when the date is a real
+# year.month.day date and the clock value is 0 <= t < 24 with a minute of at most 59.
+CLEAN_INCIDENTS_SQL = """
+WITH latest AS (
+    SELECT * FROM offence_reports
+    QUALIFY row_number() OVER (PARTITION BY report_id ORDER BY revision DESC) = 1
+)""" + PARSED_REPORTS_SQL
+
 CLEAN_SELECT_SQL = """
 SELECT report_id AS incident_id,
        (d + to_minutes(CAST(hh * 60 + mi AS BIGINT)))::TIMESTAMP AS occurred_at,
@@ -98,16 +102,20 @@ FROM offence_reports WHERE time_raw IS NOT NULL
 CLEAN_TABLE_CONF = "spark.roadsight.cleanTable"
 
 
-def load_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean incidents of ``<tables_dir>/offence_reports.parquet``.
+# What counts per site and time need of an incident.
+COUNT_COLUMNS = ["occurred_at", "offence_code", "location_id"]
+
+
+def load_clean(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Clean incidents of ``<tables_dir>/offence_reports.parquet``, all columns or only ``columns``.
 
     A production run ingests once and sets ``spark.roadsight.cleanTable`` to
     the written table, so later jobs skip the revision shuffle entirely.
     """
     stored = spark.conf.get(CLEAN_TABLE_CONF, None)
     if stored:
-        return spark.read.schema(CLEAN_INCIDENTS).parquet(stored)
-    return ops.clean_incidents(read_offence_reports(spark, tables_dir))
+        return spark.read.schema(CLEAN_INCIDENTS).parquet(stored).select(*(columns or ops.CLEAN_COLUMNS))
+    return ops.clean_incidents(read_offence_reports(spark, tables_dir), columns)
 
 
 def ingest_offence_reports(spark: SparkSession, tables_dir: str,

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadsight.operators import profile as ops
 from roadsight.operators import series
 from roadsight.operators.ingest import flagged_latest, clean_from_flagged
-from roadsight.plans.ingest import load_clean
+from roadsight.plans.ingest import COUNT_COLUMNS, load_clean
 from roadsight.plans.sites import CLEAN_CTE_SQL
 from roadsight.session import shared_dir
 from roadsight.sources.files import read_json, write_json, write_parquet
@@ -194,7 +194,7 @@ def earliest_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def officer_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.officer_workload(load_clean(spark, tables_dir))
+    return ops.officer_workload(load_clean(spark, tables_dir, ["occurred_at", "location_id", "officer_id"]))
 
 
 def calendar_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -202,23 +202,23 @@ def calendar_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def day_part_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.day_part_counts(load_clean(spark, tables_dir))
+    return ops.day_part_counts(load_clean(spark, tables_dir, COUNT_COLUMNS))
 
 
 def hour_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.hour_distribution(load_clean(spark, tables_dir))
+    return ops.hour_distribution(load_clean(spark, tables_dir, COUNT_COLUMNS))
 
 
 def weekday_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.weekday_distribution(load_clean(spark, tables_dir))
+    return ops.weekday_distribution(load_clean(spark, tables_dir, COUNT_COLUMNS))
 
 
 def modal_values(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.modal_values(load_clean(spark, tables_dir))
+    return ops.modal_values(load_clean(spark, tables_dir, COUNT_COLUMNS))
 
 
 def non_numeric_offence_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.non_numeric_codes(load_clean(spark, tables_dir))
+    return ops.non_numeric_codes(load_clean(spark, tables_dir, COUNT_COLUMNS))
 
 
 def incident_summary_statistics(spark: SparkSession, tables_dir: str,

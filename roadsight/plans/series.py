@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadsight.operators import series as ops
-from roadsight.plans.ingest import load_clean
+from roadsight.plans.ingest import COUNT_COLUMNS, load_clean
 from roadsight.plans.sites import CLEAN_CTE_SQL
 from roadsight.session import shared_dir
 from roadsight.sources.files import write_parquet
@@ -29,6 +29,10 @@ NETWORK_DAILY_COUNTS_SQL = DAILY_SERIES_SQL + "SELECT date, incident_count FROM
 
 DAILY_COUNTS_BY_LOCATION_SQL = DAILY_SERIES_SQL + "SELECT * FROM daily WHERE location_id IS NOT NULL"
 
+DAILY_COUNTS_WITH_INCIDENTS_SQL = DAILY_COUNTS_BY_LOCATION_SQL + """
+ AND (location_id, date) IN (SELECT location_id, occurred_at::DATE FROM clean WHERE location_id IS NOT NULL)
+"""
+
 WEEKLY_COUNTS_TOP_LOCATIONS_SQL = CLEAN_CTE_SQL + """
 , top5 AS (SELECT location_id FROM clean WHERE location_id IS NOT NULL GROUP BY 1
            ORDER BY count(offence_code) DESC, location_id LIMIT 5)
@@ -122,20 +126,20 @@ FROM scored WHERE abs(score) > 3
 
 
 def network_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.daily_counts(load_clean(spark, tables_dir))
+    return ops.daily_counts(load_clean(spark, tables_dir, COUNT_COLUMNS))
 
 
 def daily_counts_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.daily_counts_by_location(load_clean(spark, tables_dir))
+    return ops.daily_counts_by_location(load_clean(spark, tables_dir, COUNT_COLUMNS))
 
 
 def daily_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Network (null location) and every site as dense daily series."""
-    return ops.daily_series(load_clean(spark, tables_dir))
+    return ops.daily_series(load_clean(spark, tables_dir, COUNT_COLUMNS))
 
 
 def weekly_counts_top_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.weekly_counts_top(load_clean(spark, tables_dir))
+    return ops.weekly_counts_top(load_clean(spark, tables_dir, COUNT_COLUMNS))
 
 
 def history_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -147,13 +151,13 @@ def trailing_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def network_decomposition(spark: SparkSession, tables_dir: str) -> DataFrame:
-    daily = ops.daily_counts(load_clean(spark, tables_dir)).selectExpr(
+    daily = ops.daily_counts(load_clean(spark, tables_dir, COUNT_COLUMNS)).selectExpr(
         "CAST(NULL AS INT) AS location_id", "*")
     return ops.decompose(daily).drop("location_id")
 
 
 def location_decomposition(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.decompose(ops.daily_counts_by_location(load_clean(spark, tables_dir)))
+    return ops.decompose(ops.daily_counts_by_location(load_clean(spark, tables_dir, COUNT_COLUMNS)))
 
 
 def unusual_days(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -173,8 +177,8 @@ def decomposition_summary(spark: SparkSession, tables_dir: str,
 
 
 def hourly_offence_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.dense_hourly(load_clean(spark, tables_dir))
+    return ops.dense_hourly(load_clean(spark, tables_dir, COUNT_COLUMNS))
 
 
 def peak_hours_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.top_hours(ops.dense_hourly(load_clean(spark, tables_dir)))
+    return ops.top_hours(ops.dense_hourly(load_clean(spark, tables_dir, COUNT_COLUMNS)))

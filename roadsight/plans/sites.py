@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadsight.operators import risk as ops
-from roadsight.plans.ingest import CLEAN_INCIDENTS_SQL, CLEAN_SELECT_SQL, load_clean
+from roadsight.plans.ingest import CLEAN_INCIDENTS_SQL, CLEAN_SELECT_SQL, COUNT_COLUMNS, load_clean
 from roadsight.session import shared_dir
 from roadsight.sources.files import read_csv, write_csv
 
@@ -109,7 +109,7 @@ FROM tally
 
 def risk_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The location risk table computed from the raw reports (no file round trip)."""
-    return ops.location_risk(load_clean(spark, tables_dir))
+    return ops.location_risk(load_clean(spark, tables_dir, COUNT_COLUMNS))
 
 
 def location_risk_ranking(spark: SparkSession, tables_dir: str,
@@ -128,7 +128,7 @@ def location_risk_ranking(spark: SparkSession, tables_dir: str,
 
 
 def hotspot_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.hotspot_threshold(load_clean(spark, tables_dir))
+    return ops.hotspot_threshold(load_clean(spark, tables_dir, COUNT_COLUMNS))
 
 
 def top_risk_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -140,11 +140,11 @@ def location_risk_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hotspot_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    clean = load_clean(spark, tables_dir)
+    clean = load_clean(spark, tables_dir, ["incident_id", *COUNT_COLUMNS, "vehicle_type"])
     return ops.hotspot_labels(clean, ops.location_risk(clean)).select(
         "incident_id", "location_id", "is_hotspot")
 
 
 def location_pattern_vote(spark: SparkSession, tables_dir: str) -> DataFrame:
-    clean = load_clean(spark, tables_dir)
+    clean = load_clean(spark, tables_dir, [*COUNT_COLUMNS, "vehicle_type"])
     return ops.location_pattern_vote(clean, ops.top_risk_locations(ops.location_risk(clean)))

@@ -1,8 +1,7 @@
-"""Streaming jobs: replay the report table through the streaming ingest, then read a view.
+"""Jobs that take reports as they arrive: the streaming ingest with its live views, and the batch upsert.
 
-Each job re-lands ``offence_reports`` in arrival order under a fresh shared
-folder, runs the changelog stream until everything landed is processed (a
-checkpointed, restartable run), and returns one live view of the changelog.
+Every job goes on from a lasting folder when one is given, so a stopped run is
+resumed by simply starting the job again.
 """
 
 from __future__ import annotations
@@ -18,38 +17,50 @@ from roadsight.session import shared_dir
 from roadsight.sources.tables import CLEAN_INCIDENTS, read_offence_reports
 from roadsight.streaming import ingest as st
 
-REPLAY_FILES = 8
+STREAM_DIR_SETTING = "spark.roadsight.streamDir"
 
 
-def run_replay(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
-    """Replay the table through the stream; returns the committed changelog with flags."""
-    work = work or shared_dir(spark, "stream_ingest")
-    st.replay_to_landing(read_offence_reports(spark, tables_dir), f"{work}/landing", REPLAY_FILES)
-    st.run_changelog(spark, f"{work}/landing", f"{work}/changelog", f"{work}/checkpoint")
-    return st.read_changelog(spark, f"{work}/changelog")
+def report_stream(spark: SparkSession, tables_dir: str, folder: str | None = None) -> st.ReportStream:
+    """The stream's state after all reports in ``tables_dir`` are taken.
+
+    ``folder`` (or the setting ``spark.roadsight.streamDir``) names its lasting
+    folder, which all stream jobs over the same reports may share, one at a
+    time; without it every job starts anew.
+    """
+    stream = st.ReportStream(spark, folder or spark.conf.get(STREAM_DIR_SETTING, None) or shared_dir(spark, "report_stream"))
+    stream.run(f"{tables_dir.rstrip('/')}/offence_reports.parquet")
+    return stream
+
+
+def _publish(spark: SparkSession, latest: DataFrame, folder: str) -> DataFrame:
+    """Write the clean table and the quarantine of flagged reports; return the former as written."""
+    flagged = cut_lineage(latest)
+    out = f"{folder.rstrip('/')}/tables/{uuid.uuid4().hex}"
+    quarantine_from_flagged(flagged).write.parquet(f"{out}/quarantine")
+    clean_from_flagged(flagged).write.parquet(f"{out}/clean_incidents")
+    return spark.read.schema(CLEAN_INCIDENTS).parquet(f"{out}/clean_incidents")
 
 
-def stream_ingest_offence_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    work = shared_dir(spark, "stream_ingest")
-    clean = st.current_clean(run_replay(spark, tables_dir, work))
-    clean.write.parquet(f"{work}/clean_incidents")
-    return spark.read.schema(CLEAN_INCIDENTS).parquet(f"{work}/clean_incidents")
+def stream_ingest_offence_reports(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """The clean incident table of all streamed reports; it and the quarantine are written beside the log."""
+    stream = report_stream(spark, tables_dir, folder)
+    return _publish(spark, stream.current(), stream.folder)
 
 
-def stream_daily_location_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return st.daily_location_counts(run_replay(spark, tables_dir))
+def stream_daily_location_counts(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    return st.daily_location_counts(report_stream(spark, tables_dir, folder).changes())
 
 
-def stream_location_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return st.location_risk_from_changelog(run_replay(spark, tables_dir))
+def stream_location_risk(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    return st.location_risk(report_stream(spark, tables_dir, folder).changes())
 
 
-def stream_rejection_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return st.rejection_counts(run_replay(spark, tables_dir))
+def stream_rejection_counts(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    return st.rejection_counts(report_stream(spark, tables_dir, folder).changes())
 
 
-def stream_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return st.hourly_counts(run_replay(spark, tables_dir))
+def stream_hourly_counts(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    return st.hourly_counts(report_stream(spark, tables_dir, folder).changes())
 
 
 def upsert_report_revisions(spark: SparkSession, tables_dir: str, log_dir: str | None = None) -> DataFrame:
@@ -62,8 +73,4 @@ def upsert_report_revisions(spark: SparkSession, tables_dir: str, log_dir: str |
     folder = log_dir or spark.conf.get("spark.roadsight.reportLog", None) or shared_dir(spark, "report_log")
     log = ReportLog(spark, folder)
     log.merge(read_offence_reports(spark, tables_dir))
-    flagged = cut_lineage(flag_reports(log.current()))
-    out = f"{folder.rstrip('/')}/tables/{uuid.uuid4().hex}"
-    quarantine_from_flagged(flagged).write.parquet(f"{out}/quarantine")
-    clean_from_flagged(flagged).write.parquet(f"{out}/clean_incidents")
-    return spark.read.schema(CLEAN_INCIDENTS).parquet(f"{out}/clean_incidents")
+    return _publish(spark, flag_reports(log.current()), folder)

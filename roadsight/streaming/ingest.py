@@ -1,164 +1,125 @@
-"""Streaming ingest of offence reports into a revision log, and live views.
-
-The stream deduplicates on (report_id, revision) with Spark's stateful
-``dropDuplicates`` (state kept in the RocksDB state store), so every distinct
-revision of every report is appended exactly once to a Parquet sink; the
-checkpoint makes a stop and restart at any point lose and repeat nothing.
-Re-deliveries never reach the log.
-
-Reading the log gives a *signed changelog*: each revision counts +1, and each
-revision that a higher one supersedes also counts -1.  Every live view is a
-signed aggregate over it: a corrected report subtracts its old contribution
-and adds its new one, a rejected correction removes the report, and late
-reports simply add rows.  Nothing is dropped for lateness, so no watermark is
-involved.
+"""Streaming ingest of offence reports, with counts that stay current.
+
+A lasting folder holds the state: the log of revisions, the changes in counts
+and the stream's checkpoint.  Each micro-batch looks up which stored revisions
+its reports replace, logs the new ones beside what they replace, and writes the
+change in counts this makes: +1 for the new revision, -1 for the replaced one.
+Live views sum these changes, so a correction moves a report's count, a
+rejected correction removes it, and late reports simply add to it.
+
+Nothing is kept in memory between micro-batches, and nothing is dropped for
+lateness.  A micro-batch counts once it is listed as committed; what a stopped
+run left behind is never read, and its reports are taken again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadsight.operators.ingest import REASONS, rejection_flags
-from roadsight.functions.clock import occurrence_time
+from roadsight.operators.common import cut_lineage
+from roadsight.operators.ingest import CLEAN_FIELDS, REASONS, flag_reports, latest_revisions
+from roadsight.operators.risk import risk_from_days
+from roadsight.sources.registry import read_json_log
 from roadsight.sources.tables import OFFENCE_REPORTS
 
-# Report fields kept in the revision log.
-STATE_FIELDS = ["revision", "received_at", "date_raw", "time_raw", "offence_code", "location_id",
-                "vehicle_type", "officer_id"]
-LOG_SCHEMA = T.StructType([OFFENCE_REPORTS[f] for f in ["report_id", *STATE_FIELDS]])
-CHANGELOG_COLUMNS = ["report_id", "sign", *STATE_FIELDS]
-
-
-def replay_to_landing(reports: DataFrame, landing_dir: str, n_files: int = 8) -> list[str]:
-    """Re-land a stored report table as ``n_files`` folders in arrival order.
-
-    For backfills and rehearsals: each folder holds the rows received in one
-    slice of time and is written after the previous one, so a file stream
-    source reads them in arrival order.  Returns the folders written.
-    """
-    micros = F.unix_micros(F.col("received_at").cast("timestamp"))
-    cuts = reports.agg(F.percentile_approx(micros, [i / n_files for i in range(1, n_files)],
-                                           10_000)).collect()[0][0]
-    edges = [None, *sorted(set(cuts)), None]
-    written = []
-    for i, (lo, hi) in enumerate(zip(edges[:-1], edges[1:])):
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (micros >= lo)
-        if hi is not None:
-            cond = cond & (micros < hi)
-        path = f"{landing_dir.rstrip('/')}/arrival-{i:05d}"
-        reports.where(cond).write.parquet(path)
-        written.append(path)
-    return written
-
-
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def revision_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """Streaming DataFrame of every distinct report revision landing in ``landing_dir``."""
-    source = (spark.readStream.schema(OFFENCE_REPORTS)
-              .option("maxFilesPerTrigger", files_per_trigger)
-              .option("recursiveFileLookup", "true")
-              .parquet(landing_dir))
-    return source.select("report_id", *STATE_FIELDS).dropDuplicates(["report_id", "revision"])
-
-
-def run_changelog(spark: SparkSession, landing_dir: str, log_dir: str, checkpoint_dir: str,
-                  files_per_trigger: int = 1) -> None:
-    """Process everything landed so far, then stop (restartable from the checkpoint)."""
-    if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    query = (revision_stream(spark, landing_dir, files_per_trigger).writeStream
-             .format("parquet").outputMode("append")
-             .option("checkpointLocation", checkpoint_dir)
-             .trigger(availableNow=True)
-             .start(log_dir))
-    query.awaitTermination()
-
-
-def read_changelog(spark: SparkSession, log_dir: str) -> DataFrame:
-    """The signed changelog of the committed revision log, with parse and rejection flags.
-
-    +1 for every revision, and -1 for every revision a higher one supersedes.
-    """
-    versions = spark.read.schema(LOG_SCHEMA).parquet(log_dir)
-    latest = F.max("revision").over(Window.partitionBy("report_id"))
-    marked = versions.withColumn("_superseded", F.col("revision") < latest)
-    log = (marked.withColumn("sign", F.lit(1))
-           .unionByName(marked.where(F.col("_superseded")).withColumn("sign", F.lit(-1)))
-           .select(*CHANGELOG_COLUMNS))
-    flags = rejection_flags(F.col("date_raw"), F.col("time_raw"))
-    flagged = log.withColumns(flags)
-    return flagged.withColumns({
-        "accepted": ~(F.col("bad_date") | F.col("bad_time") | F.col("time_over_24")),
-        "occurred_at": occurrence_time(F.col("date_raw"), F.col("time_raw")),
-    })
-
-
-def current_clean(changelog: DataFrame) -> DataFrame:
-    """The clean incident table as of the changelog: revisions added and never replaced."""
-    live = (changelog.groupBy("report_id", "revision")
-            .agg(F.sum("sign").alias("_live"), F.max(F.struct(*[c for c in changelog.columns
-                                                                  if c not in ("report_id", "revision", "sign")]))
-                 .alias("r"))
-            .where(F.col("_live") > 0).select("report_id", "revision", "r.*"))
-    return (live.where(F.col("accepted"))
-            .select(F.col("report_id").alias("incident_id"), "occurred_at", "offence_code",
-                    "location_id", "vehicle_type", "officer_id"))
-
-
-def daily_location_counts(changelog: DataFrame) -> DataFrame:
+FIELDS = ["received_at", *CLEAN_FIELDS]
+REPORT = T.StructType([OFFENCE_REPORTS[f] for f in ["report_id", "revision", *FIELDS]])
+LOG = T.StructType([*REPORT.fields, T.StructField("replaced", T.StructType([OFFENCE_REPORTS[f] for f in FIELDS])),
+                    T.StructField("run", T.StringType())])
+COMMITS = T.StructType([T.StructField("batch", T.LongType()), T.StructField("run", T.StringType())])
+CHANGE_KEYS = ["accepted", "location_id", "date", "hour", "received_date", *REASONS]
+
+
+def count_changes(logged: DataFrame) -> DataFrame:
+    """``rows, coded`` per site, day and hour (accepted) or arrival day and reasons (rejected)."""
+    added = logged.select(*FIELDS, F.lit(1).alias("sign"))
+    removed = logged.where("replaced IS NOT NULL").select("replaced.*", F.lit(-1).alias("sign"))
+    flagged = flag_reports(added.unionByName(removed))
+    ok, sign = F.col("accepted"), F.col("sign")
+    return flagged.select(
+        ok, F.when(ok, F.col("location_id")).alias("location_id"), F.when(ok, F.to_date("occurred_at")).alias("date"),
+        F.when(ok, F.hour("occurred_at")).alias("hour"), F.when(~ok, F.to_date("received_at")).alias("received_date"),
+        *REASONS, sign, F.when(F.col("offence_code").isNotNull(), sign).otherwise(0).alias("coded_sign"),
+    ).groupBy(*CHANGE_KEYS).agg(F.sum("sign").alias("rows"), F.sum("coded_sign").alias("coded")).where("rows != 0 OR coded != 0")
+
+
+class ReportStream:
+    """The stream's state in ``folder``, which may lie on any file system that Spark writes."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+
+    def run(self, source: str, files_per_batch: int = 1000) -> None:
+        """Take all report files of ``source`` (a Parquet file or folder) not taken yet, then stop."""
+        # A pattern lets the file source accept a single file as well as a folder.
+        pattern = f"{source.rstrip('/')[:-1]}[{source.rstrip('/')[-1]}]"
+        reports = self.spark.readStream.schema(OFFENCE_REPORTS).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+        query = (reports.select(*REPORT.fieldNames()).writeStream.foreachBatch(self.take)
+                 .option("checkpointLocation", f"{self.folder}/checkpoint").trigger(availableNow=True).start())
+        query.awaitTermination()
+
+    def take(self, batch: DataFrame, number: int) -> None:
+        """Log one micro-batch and its changes in counts; a batch that is committed already is left alone."""
+        spark = batch.sparkSession
+        if not self._commits(spark).where(F.col("batch") == number).isEmpty():
+            return
+        run = uuid.uuid4().hex
+        new = latest_revisions(batch, FIELDS)
+        again = self._logged(spark).join(batch.select("report_id").distinct(), "report_id", "left_semi")
+        stored = latest_revisions(again, FIELDS).select(
+            "report_id", F.col("revision").alias("stored_revision"), F.struct(*FIELDS).alias("replaced"))
+        higher = new.join(stored, "report_id", "left").where("stored_revision IS NULL OR revision > stored_revision")
+        higher.drop("stored_revision").write.parquet(f"{self.folder}/revisions/run={run}")
+        written = spark.read.schema(LOG).parquet(f"{self.folder}/revisions/run={run}")
+        count_changes(written).write.parquet(f"{self.folder}/changes/run={run}")
+        spark.createDataFrame([(number, run)], COMMITS).coalesce(1).write.mode("append").json(f"{self.folder}/commits")
+
+    def _commits(self, spark: SparkSession) -> DataFrame:
+        return read_json_log(spark, f"{self.folder}/commits", COMMITS)
+
+    def _logged(self, spark: SparkSession) -> DataFrame:
+        commits = self._commits(spark)
+        if commits.isEmpty():
+            return spark.createDataFrame([], LOG)
+        return spark.read.schema(LOG).parquet(f"{self.folder}/revisions").join(commits.select("run"), "run", "left_semi")
+
+    def current(self) -> DataFrame:
+        """The latest revision of every report, with its rejection flags."""
+        return flag_reports(latest_revisions(self._logged(self.spark), FIELDS))
+
+    def changes(self) -> DataFrame:
+        """The committed changes in counts."""
+        return self.spark.read.parquet(f"{self.folder}/changes").join(self._commits(self.spark).select("run"), "run", "left_semi")
+
+
+def daily_location_counts(changes: DataFrame) -> DataFrame:
     """Per site and day with at least one clean incident: incidents with a code."""
-    acc = changelog.where(F.col("accepted") & F.col("location_id").isNotNull())
-    s = F.col("sign")
-    return (acc.groupBy("location_id", F.to_date("occurred_at").alias("date"))
-            .agg(F.sum(s).alias("_rows"),
-                 F.sum(F.when(F.col("offence_code").isNotNull(), s).otherwise(0)).alias("incident_count"))
-            .where(F.col("_rows") > 0).select("location_id", "date",
-                                               F.col("incident_count").cast("bigint")))
+    days = changes.where("accepted AND location_id IS NOT NULL").groupBy("location_id", "date").agg(
+        F.sum("rows").alias("rows"), F.sum("coded").alias("incident_count"))
+    return days.where("rows > 0").select("location_id", "date", "incident_count")
 
 
-def hourly_counts(changelog: DataFrame) -> DataFrame:
+def hourly_counts(changes: DataFrame) -> DataFrame:
     """Per site (and the network, null site) and hour: incidents with a code, where above 0."""
-    acc = changelog.where(F.col("accepted"))
-    network = acc.select(F.lit(None).cast("int").alias("location_id"), "occurred_at", "offence_code", "sign")
-    sites = acc.where(F.col("location_id").isNotNull()).select("location_id", "occurred_at",
-                                                              "offence_code", "sign")
-    both = network.unionByName(sites)
-    return (both.groupBy("location_id", F.hour("occurred_at").alias("hour"))
-            .agg(F.sum(F.when(F.col("offence_code").isNotNull(), F.col("sign")).otherwise(0)).alias("n"))
-            .where(F.col("n") > 0).select("location_id", "hour", F.col("n").cast("bigint")))
-
-
-def rejection_counts(changelog: DataFrame) -> DataFrame:
-    """Rejected reports per arrival day of their rejected latest revision, and per reason."""
-    rej = changelog.where(~F.col("accepted"))
-    s = F.col("sign")
-    agg = rej.groupBy(F.to_date("received_at").alias("received_date")).agg(
-        F.sum(s).alias("rejected"),
-        *[F.sum(F.when(F.col(r), s).otherwise(0)).alias(r) for r in REASONS])
-    return agg.where(F.col("rejected") > 0).select(
-        "received_date", *[F.col(c).cast("bigint") for c in ["rejected", *REASONS]])
-
-
-def location_risk_from_changelog(changelog: DataFrame, q: float = 0.8) -> DataFrame:
-    """The site risk table from signed per-(site, day) sums of the changelog.
-
-    The same scoring as the batch job: retracted revisions cancel out in the
-    sums, so the table equals the batch ranking of the current clean rows.
-    """
-    from roadsight.operators.common import cut_lineage, one_row
-    from roadsight.operators.risk import location_profile, score_profile
-    acc = changelog.where(F.col("accepted"))
-    s = F.col("sign")
-    days = (acc.groupBy("location_id", F.to_date("occurred_at").alias("date"))
-            .agg(F.sum(s).alias("rows"),
-                 F.sum(F.when(F.col("offence_code").isNotNull(), s).otherwise(0)).alias("coded"))
-            .where(F.col("rows") > 0))
-    days = cut_lineage(days)
-    active_days = one_row(days.agg(F.count_distinct("date").alias("d"))).d
-    return score_profile(location_profile(days), active_days, q)
+    accepted = changes.where("accepted")
+    sites = accepted.where("location_id IS NOT NULL").select("location_id", "hour", "coded")
+    network = accepted.select(F.lit(None).cast("int").alias("location_id"), "hour", "coded")
+    return sites.union(network).groupBy("location_id", "hour").agg(F.sum("coded").alias("n")).where("n > 0")
+
+
+def rejection_counts(changes: DataFrame) -> DataFrame:
+    """Rejected reports per arrival day of their latest revision, and per reason."""
+    per_day = changes.where("NOT accepted").groupBy("received_date").agg(
+        F.sum("rows").alias("rejected"), *[F.sum(F.when(F.col(r), F.col("rows")).otherwise(0)).alias(r) for r in REASONS])
+    return per_day.where("rejected > 0")
+
+
+def location_risk(changes: DataFrame) -> DataFrame:
+    """The site risk table of the reports taken so far."""
+    days = changes.where("accepted").groupBy("location_id", "date").agg(F.sum("rows").alias("rows"), F.sum("coded").alias("coded"))
+    return risk_from_days(cut_lineage(days.where("rows > 0")))

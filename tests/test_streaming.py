@@ -1,37 +1,52 @@
 """Restart safety of the streaming ingest and of the batch upsert."""
 
-import os
 import tempfile
 
-from tests.compare import spark_rows
+from tests.compare import assert_same, spark_rows
 from tests.conftest import data_dir
 from pyspark.sql import functions as F
 
 from roadsight.operators import ingest
 from roadsight.operators.upsert import ReportLog
-from roadsight.plans import stream
-from roadsight.plans.ingest import load_clean
+from roadsight.plans import series, sites, stream
+from roadsight.plans.ingest import REJECTIONS_BY_ARRIVAL_DAY_SQL, load_clean
 from roadsight.sources.tables import read_offence_reports
 from roadsight.streaming import ingest as st
 
 
-def test_stream_survives_a_restart_midway(spark):
+def test_stream_jobs_equal_their_batch_twins_after_a_stop(spark):
+    """The folder first holds a part of the reports; the rest, late and corrected ones included, arrives between runs."""
     tables = data_dir("odd")
-    work = tempfile.mkdtemp(prefix="roadsight-stream-")
     reports = read_offence_reports(spark, tables)
-    folders = st.replay_to_landing(reports, os.path.join(work, "all"), n_files=6)
-    landing = os.path.join(work, "landing")
-    os.makedirs(landing)
-    # First run sees half of the landed files; the second run, after a stop, the rest.
-    for f in folders[:3]:
-        os.symlink(f, os.path.join(landing, os.path.basename(f)))
-    st.run_changelog(spark, landing, os.path.join(work, "log"), os.path.join(work, "ckpt"))
-    for f in folders[3:]:
-        os.symlink(f, os.path.join(landing, os.path.basename(f)))
-    st.run_changelog(spark, landing, os.path.join(work, "log"), os.path.join(work, "ckpt"))
-    log = st.read_changelog(spark, os.path.join(work, "log"))
-    assert spark_rows(st.current_clean(log)) == spark_rows(load_clean(spark, tables))
-    assert log.groupBy("report_id").sum("sign").where("`sum(sign)` != 1").count() == 0
+    work = tempfile.mkdtemp(prefix="roadsight-stream-")
+    landing, state = f"{work}/in", f"{work}/state"
+    part = F.pmod(F.xxhash64("report_id", "revision"), F.lit(3))
+    for i in range(3):
+        reports.where(part == i).repartition(2).write.mode("append").parquet(f"{landing}/offence_reports.parquet")
+        if i < 2:
+            st.ReportStream(spark, state).run(f"{landing}/offence_reports.parquet", files_per_batch=1)
+    assert spark_rows(stream.stream_ingest_offence_reports(spark, landing, state)) == spark_rows(load_clean(spark, tables))
+    quarantine = spark.read.parquet(f"{state}/tables/*/quarantine")
+    assert spark_rows(quarantine) == spark_rows(ingest.quarantined_reports(reports))
+    for job, sql in [
+        (stream.stream_daily_location_counts, series.DAILY_COUNTS_WITH_INCIDENTS_SQL),
+        (stream.stream_location_risk, sites.LOCATION_RISK_RANKING_SQL),
+        (stream.stream_rejection_counts, REJECTIONS_BY_ARRIVAL_DAY_SQL),
+        (stream.stream_hourly_counts, series.HOURLY_OFFENCE_COUNTS_SQL + " WHERE n > 0"),
+    ]:
+        assert_same(job(spark, landing, state), sql, tables)
+
+
+def test_stream_takes_an_uncommitted_batch_again_and_a_committed_one_once(spark):
+    reports = read_offence_reports(spark, data_dir("sf0.001")).select(*st.REPORT.fieldNames())
+    state = st.ReportStream(spark, tempfile.mkdtemp(prefix="roadsight-stream-"))
+    # What a run leaves behind that stopped before its commit.
+    reports.where("report_id % 2 = 0").withColumn("replaced", F.lit(None).cast(st.LOG["replaced"].dataType)).write.parquet(
+        f"{state.folder}/revisions/run=stopped")
+    for _ in range(2):
+        state.take(reports, 0)
+    assert spark_rows(ingest.clean_from_flagged(state.current())) == spark_rows(load_clean(spark, data_dir("sf0.001")))
+    assert state.changes().agg(F.sum("rows")).first()[0] == reports.select("report_id").distinct().count()
 
 
 def _clean(log):
