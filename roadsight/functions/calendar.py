@@ -16,15 +16,6 @@ DAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday",
 DAY_PART_SCHEMES = ("right_closed", "left_closed", "day_night")
 
 
-def day_of_week(d: Column) -> Column:
-    return F.weekday(d)
-
-
-def day_name(d: Column) -> Column:
-    """Full weekday name ('Sunday'); ``date_format`` with EEEE, not ``dayname``."""
-    return F.date_format(d, "EEEE")
-
-
 def weekend_flag(dow: Column, override: Column | None = None) -> Column:
     """1 on Saturday and Sunday, else 0; a supplied flag wins."""
     derived = F.when(dow >= 5, 1).otherwise(0)
@@ -48,11 +39,6 @@ def calendar_columns(ts: Column, with_hour: bool = True) -> dict[str, Column]:
     return cols
 
 
-def week_end(d: Column) -> Column:
-    """The Sunday closing the Monday-to-Sunday week of ``d`` (a Sunday maps to itself)."""
-    return F.date_add(d, F.lit(6) - F.weekday(d))
-
-
 def day_part(hour: Column, scheme: str) -> Column:
     """Label an hour under one of the three schemes."""
     if scheme == "right_closed":

@@ -20,6 +20,13 @@ def hours_text(hours: Column) -> Column:
     return F.array_join(F.transform(hours, lambda h: F.concat(h.cast("string"), F.lit(":00"))), ", ")
 
 
-def percent_text(share: Column) -> Column:
-    """A 0-1 share as a one-decimal percentage, e.g. '35.9%'."""
-    return F.format_string("%.1f%%", share * 100)
+def tenths_text(numerator: Column, denominator: Column) -> Column:
+    """The quotient of two whole numbers with one decimal, rounded half up, e.g. '3.5'."""
+    n, d = numerator.cast("decimal(38,0)"), denominator.cast("decimal(38,0)")
+    tenths = F.floor((n * 20 + d) / (d * 2)).cast("bigint")
+    return F.concat(F.floor(tenths / 10).cast("string"), F.lit("."), (tenths % 10).cast("string"))
+
+
+def percent_text(part: Column, whole: Column) -> Column:
+    """A share of whole numbers as a one-decimal percentage, e.g. '35.9%'."""
+    return F.concat(tenths_text(part * 100, whole), F.lit("%"))

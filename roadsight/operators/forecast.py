@@ -142,6 +142,70 @@ def asof_lags(dates: DataFrame, history: DataFrame, lags=LAGS, history_days: int
     return out.drop("_first", "_last")
 
 
+def dated_features(dates: DataFrame, history: DataFrame) -> DataFrame:
+    """The nine unscaled features of (series, date) rows, as known from the stored ``history``."""
+    return asof_lags(dates, history).withColumns(calendar_of(F.col("date")))
+
+
+# ---- per-series linear models ----
+
+LINEAR_SCHEMA = T.StructType([
+    T.StructField(KEY, T.IntegerType()),
+    T.StructField("n_train", T.LongType()),
+    T.StructField("intercept", T.DoubleType()),
+    *[T.StructField(f, T.DoubleType()) for f in FEATURES],
+    T.StructField("validation_rmse", T.DoubleType()),
+    T.StructField("test_rmse", T.DoubleType()),
+])
+
+
+def fit_linear_group(days: pd.DataFrame) -> pd.DataFrame:
+    """One series' days in, its coefficients and errors out; no row without training days.
+
+    Minimises squared errors plus squared coefficients (the intercept is free).
+    """
+    train = days[days["split"] == "train"]
+    if train.empty:
+        return pd.DataFrame(columns=LINEAR_SCHEMA.fieldNames())
+    x, y = train[FEATURES].to_numpy(float), train["incident_count"].to_numpy(float)
+    centre = x.mean(axis=0)
+    apart = np.where(np.ptp(x, axis=0) > 0, x - centre, 0.0)
+    weights = np.linalg.solve(apart.T @ apart + np.eye(len(FEATURES)), apart.T @ (y - y.mean()))
+    intercept = y.mean() - centre @ weights
+    key = train[KEY].iloc[0]
+    row = {KEY: None if pd.isna(key) else int(key), "n_train": len(train), "intercept": intercept, **dict(zip(FEATURES, weights))}
+    for split in ("validation", "test"):
+        part = days[days["split"] == split]
+        errors = part[FEATURES].to_numpy(float) @ weights + intercept - part["incident_count"].to_numpy(float)
+        row[f"{split}_rmse"] = float(np.sqrt(np.mean(errors ** 2))) if len(part) else None
+    return pd.DataFrame([row])
+
+
+def fit_linear_forecasters(scaled: DataFrame) -> DataFrame:
+    """Fit all series in parallel; a task holds the days of one series."""
+    return scaled.select(KEY, "date", "split", "incident_count", *FEATURES).groupBy(KEY).applyInPandas(fit_linear_group, LINEAR_SCHEMA)
+
+
+def linear_predictions(scaled: DataFrame, models: DataFrame) -> DataFrame:
+    """``predicted`` of every row by its series' linear model."""
+    weights = models.select(KEY, "intercept", *[F.col(f).alias(f"_w_{f}") for f in FEATURES])
+    joined = join_on_key(scaled, weights, [], "inner")
+    return joined.withColumn("predicted", sum((F.col(f) * F.col(f"_w_{f}") for f in FEATURES), F.col("intercept")))
+
+
+def choose_family(predictions: DataFrame) -> DataFrame:
+    """Errors per series and family; ``chosen`` marks the lowest validation error, ties alphabetically.
+
+    Series without validation rows are left out.
+    """
+    squared = F.pow(F.col("predicted") - F.col("incident_count"), 2)
+    errors = predictions.groupBy(KEY, "family").agg(
+        *[F.count_if(F.col("split") == s).alias(f"n_{s}") for s in ("validation", "test")],
+        *[F.sqrt(F.avg(F.when(F.col("split") == s, squared))).alias(f"{s}_rmse") for s in ("validation", "test")])
+    best = Window.partitionBy(KEY).orderBy(F.round("validation_rmse", 9).asc_nulls_last(), "family")
+    return errors.where("n_validation > 0").withColumn("chosen", F.row_number().over(best) == 1)
+
+
 # ---- per-series neural networks (many-models job) ----
 
 NETWORK_SCHEMA = T.StructType([

@@ -7,9 +7,13 @@ one-row scalars attached to every date, so no join fans out.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadsight.functions.bands import risk_band
+from roadsight.functions.display import hours_text, iso_date_text, long_date_text, percent_text, tenths_text
+from roadsight.operators.series import KEY, dense_hourly, top_hours
+
 # Fixed rules: hours to watch, vehicle type, and risk weights per level.
 FALLBACK_HOURS = [8, 12, 17]
 FALLBACK_VEHICLE = 2
@@ -64,3 +68,45 @@ def pattern_outlook(forecasts: DataFrame, vote: DataFrame, peak_hours: Column) -
         F.lit(v.vehicle_type).cast("int").alias("recommended_vehicle_type"),
         (F.col("predicted_count") / 10 * _weight(F.col("day_risk"))).alias("risk_score"),
         F.lit("api").alias("data_source"))
+
+
+def site_watch_list(clean: DataFrame, site_risk: DataFrame) -> DataFrame:
+    """Per site: its peak hours, most frequent vehicle type (ties to the smaller) and risk band."""
+    vehicles = clean.where("vehicle_type IS NOT NULL").groupBy(KEY).agg(F.mode("vehicle_type", True).alias("vehicle"))
+    return site_risk.select(KEY, risk_band(F.col("normalized_risk")).alias("band")).join(
+        top_hours(dense_hourly(clean)), KEY, "left").join(vehicles, KEY, "left").select(
+        KEY, "peak_hours", F.coalesce("vehicle", F.lit(FALLBACK_VEHICLE)).alias("vehicle_type"), "band")
+
+
+def patrol_plan(forecasts: DataFrame, sites: DataFrame) -> DataFrame:
+    """Rank the sites of each day by forecast offences; a window holds one day's sites."""
+    order = Window.partitionBy("date").orderBy(F.desc("predicted_count"), KEY)
+    return forecasts.join(sites, KEY).select(
+        "date", KEY, F.row_number().over(order).alias("priority"), "predicted_count",
+        F.date_format("date", "EEEE").alias("day_name"), "peak_hours", "vehicle_type", "band")
+
+
+def _texts(rows: DataFrame, section: str, item: Column, fields: dict[str, Column]) -> DataFrame:
+    """One row per field of each row, as finished text."""
+    shown = F.array(*[F.struct(F.lit(name).alias("field"), text.alias("text")) for name, text in fields.items()])
+    return rows.select(F.lit(section).alias("section"), item.alias("item"), F.inline(shown))
+
+
+def outlook_texts(outlook: DataFrame) -> DataFrame:
+    return _texts(outlook, "outlook", iso_date_text(F.col("date")), {
+        "title": long_date_text(F.col("date")),
+        "predicted_count": F.format_string("%.2f", "predicted_count"),
+        "day_risk": F.col("day_risk"),
+        "recommended_vehicle_type": F.col("recommended_vehicle_type").cast("string"),
+        "top_hours": hours_text(F.col("top_hours"))})
+
+
+def site_texts(sites: DataFrame) -> DataFrame:
+    site = F.col(KEY).cast("string")
+    return _texts(sites, "location", site, {
+        "title": F.concat(F.lit("Location "), site),
+        "incident_count": F.col("incident_count").cast("string"),
+        "weekend_ratio": percent_text(F.col("weekend_count"), F.col("n_rows")),
+        "avg_day": tenths_text(F.col("weekday_sum"), F.col("n_rows")),
+        "risk": F.concat(risk_band(F.col("normalized_risk")), F.lit(" Risk")),
+        "top_hours": hours_text(F.col("peak_hours"))})

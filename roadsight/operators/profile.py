@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from roadsight.functions.calendar import DAY_NAMES, DAY_PART_SCHEMES, calendar_columns, day_part
 from roadsight.functions.text import is_numeric_text
+from roadsight.operators.common import cut_lineage
 from roadsight.operators.quantiles import exact_quantiles
 
 NUMERIC_TYPES = (T.IntegerType, T.LongType, T.DoubleType, T.FloatType, T.ShortType, T.ByteType)
@@ -239,11 +240,13 @@ def summary_statistics(clean: DataFrame, k: int = 10) -> DataFrame:
         F.struct(F.lit("hour").alias("section"), F.hour(ts).cast("string").alias("key"),
                  F.hour(ts).cast("double").alias("num")),
     ]).alias("r")).select("r.*").where(F.col("key").isNotNull())
-    counts = long.groupBy("section", "key", "num").agg(F.count(F.lit(1)).alias("n"))
+    counts = cut_lineage(long.groupBy("section", "key", "num").agg(F.count(F.lit(1)).alias("n")))
+    shortened = F.col("section").isin("location", "offence")
     w = Window.partitionBy("section").orderBy(F.col("n").desc(), F.col("num").asc_nulls_last(),
                                               F.col("key").asc())
-    ranked = counts.withColumn("_r", F.row_number().over(w)).where(
-        ~F.col("section").isin("location", "offence") | (F.col("_r") <= k))
+    # A plain rank limit lets every task keep only its own k best before the shuffle.
+    top = counts.where(shortened).withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).drop("_r")
+    ranked = counts.where(~shortened).union(top)
     weekdays = weekday_distribution(clean).select(
         F.lit("weekday").alias("section"), F.col("day_name").alias("key"), "n")
     return ranked.select("section", "key", "n").unionByName(weekdays)

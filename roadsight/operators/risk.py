@@ -78,6 +78,12 @@ def profile_from_sums(prof: DataFrame) -> DataFrame:
         F.when(n > 1, F.sqrt(F.greatest(var, F.lit(0.0)))).alias("day_std"))
 
 
+def weekday_sums(days: DataFrame) -> DataFrame:
+    """Whole numbers behind a site's weekday mean: its rows and the sum of their weekdays."""
+    return days.where(F.col("location_id").isNotNull()).groupBy("location_id").agg(
+        F.sum("rows").alias("n_rows"), F.sum(F.col("rows") * F.weekday("date")).alias("weekday_sum"))
+
+
 def score_profile(profile: DataFrame, active_days: int, q: float = HOTSPOT_QUANTILE) -> DataFrame:
     """Risk table from a per-location profile and the table-wide active-day count."""
     n = F.col("incident_count")

@@ -84,6 +84,11 @@ JOBS = {
     "rule_based_daily_outlook": outlook.rule_based_daily_outlook,
     "pattern_daily_outlook": outlook.pattern_daily_outlook,
     "daily_risk_outlook": outlook.daily_risk_outlook,
+    "train_linear_forecasters": forecast.train_linear_forecasters,
+    "choose_series_forecaster": forecast.choose_series_forecaster,
+    "forecast_history_completeness": forecast.forecast_history_completeness,
+    "site_patrol_plan": outlook.site_patrol_plan,
+    "dashboard_display_feed": outlook.dashboard_display_feed,
     # streaming
     "stream_ingest_offence_reports": stream.stream_ingest_offence_reports,
     "stream_daily_location_counts": stream.stream_daily_location_counts,

@@ -420,28 +420,32 @@ def feature_importance_report(spark: SparkSession, tables_dir: str,
     return ranked
 
 
-def top_hours_from_importances(importances: DataFrame, k: int = 3) -> DataFrame:
-    """Hours to watch from 'hour_<h>' importances ('hour' alone counts as hour 0)."""
-    f = F.col("feature")
-    hour_of = F.when(f == "hour", F.lit(0)).otherwise(
-        F.when(f.rlike(r"^hour_[0-9]+$"), F.substring_index(f, "_", -1).cast("int")))
-    weights = (importances.where(hour_of.between(0, 23))
-               .groupBy(hour_of.alias("hour")).agg(F.sum("importance").alias("w")))
-    has_hour = importances.agg(F.count_if(f.contains("hour"))).scalar()
-    spine = importances.sparkSession.range(24).select(F.col("id").cast("int").alias("hour"))
-    ranked = (spine.join(F.broadcast(weights), "hour", "left").fillna(0.0, ["w"])
-              .agg(F.transform(F.slice(F.sort_array(F.collect_list(
-                  F.struct((-F.col("w")).alias("neg"), F.col("hour")))), 1, k),
-                  lambda x: x["hour"]).alias("top_hours")))
-    return ranked.select(F.when(has_hour > 0, F.col("top_hours"))
-                         .otherwise(F.array(*[F.lit(h) for h in FALLBACK_HOURS])).alias("top_hours"))
+def hours_to_watch(importances: dict[int, float], k: int = 3) -> list[int]:
+    """The k hours with the largest importance, ties to the earlier; fixed hours if none has any."""
+    if not any(v > 0 for v in importances.values()):
+        return FALLBACK_HOURS
+    return sorted(importances, key=lambda h: (-importances[h], h))[:k]
 
 
 def hours_from_importances(spark: SparkSession, tables_dir: str) -> DataFrame:
-    model = hotspot_model(spark, tables_dir)
-    rows = ops.importances(model, ops.HOTSPOT_FEATURES)
-    imp = spark.createDataFrame(rows, "feature string, importance double")
-    return top_hours_from_importances(imp)
+    """The hours that tell hotspots apart best.
+
+    The hotspot forest is fitted with one 0/1 feature per hour of the day
+    instead of the hour's number, so that every hour has an importance of its
+    own.  The forest is saved and used again.
+    """
+    registry = registry_for(spark, tables_dir)
+    if not registry.has("hotspot_hours"):
+        hours = [f"hour_{h}" for h in range(24)]
+        features = [f for f in ops.HOTSPOT_FEATURES if f != "hour"] + hours
+        rows = ops.one_hot(_hotspot_training_rows(spark, tables_dir), "hour", list(range(24)), drop_first=False)
+        model, leaf = ops.fit_forest(rows.where("split = 'train'"), features, "hotspot_label", ["0", "1"],
+                                     HOTSPOT_SPEC, "hotspot_hours")
+        registry.save_model("hotspot_hours", model, {"features": features, "min_leaf_rows": leaf,
+                                                     "importances": ops.importances(model, features)})
+    saved = dict(registry.meta("hotspot_hours")["importances"])
+    by_hour = {h: float(saved[f"hour_{h}"]) for h in range(24)}
+    return spark.createDataFrame([(hours_to_watch(by_hour), by_hour)], "top_hours array<int>, hour_importances map<int,double>")
 
 
 def _hourly_mode_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,16 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadsight.operators import forecast as ops
-from roadsight.operators import metrics, series
+from roadsight.operators import arrivals, metrics, series
 from roadsight.operators.common import cut_lineage
 from roadsight.operators.series import KEY, join_on_key
 from roadsight.plans.classify import _materialize
-from roadsight.plans.ingest import COUNT_COLUMNS, load_clean
+from roadsight.plans.ingest import COUNT_COLUMNS, PARSED_REPORTS_SQL, load_clean
 from roadsight.plans.series import DAILY_SERIES_SQL, daily_series
 from roadsight.session import shared_dir
 from roadsight.sources.files import write_json, write_parquet
 from roadsight.sources.registry import ModelRegistry, registry_for
-from roadsight.sources.tables import read_table
+from roadsight.sources.tables import read_offence_reports, read_table
 
 GBT_ITERATIONS, GBT_DEPTH, GBT_STEP, SEED = 100, 4, 0.1, 42
 # Early stopping: go on while a round improves validation error by more than this share.
@@ -94,6 +94,34 @@ SELECT scope, location_id, count(*) AS n, avg(e * e) AS mse, sqrt(avg(e * e)) AS
 FROM s GROUP BY scope, location_id
 """
 
+# Every forecast counts the reports that had arrived by then, one by one.
+FORECAST_HISTORY_COMPLETENESS_SQL = """
+WITH latest AS (
+    SELECT * FROM offence_reports QUALIFY row_number() OVER (PARTITION BY report_id, revision) = 1
+)""" + PARSED_REPORTS_SQL + """
+, versions AS (
+    SELECT report_id, revision, received_at, location_id, d,
+           offence_code IS NOT NULL AND NOT (bad_date OR bad_time OR time_over_24) AS counts
+    FROM flagged
+), asked AS (SELECT row_number() OVER () AS n, * FROM issued_forecasts),
+known AS (
+    SELECT a.n, a.location_id AS place, a.issued_at::DATE AS day, v.*, v.received_at <= a.issued_at AS arrived
+    FROM asked a JOIN versions v ON true
+), decided AS (
+    SELECT n, count(*) FILTER (WHERE arrived) AS known_then, count(*) FILTER (WHERE NOT arrived) AS known_now FROM (
+        SELECT n, place, day, location_id, d, counts, true AS arrived FROM known WHERE arrived
+        QUALIFY row_number() OVER (PARTITION BY n, report_id ORDER BY revision DESC) = 1
+        UNION ALL
+        SELECT n, place, day, location_id, d, counts, false FROM known
+        QUALIFY row_number() OVER (PARTITION BY n, report_id ORDER BY revision DESC) = 1)
+    WHERE counts AND d BETWEEN day - 14 AND day - 1 AND (place IS NULL OR place = location_id)
+    GROUP BY n
+)
+SELECT forecast_id, location_id, issued_at, coalesce(known_then, 0) AS known_then, coalesce(known_now, 0) AS known_now,
+       CASE WHEN known_now > 0 THEN known_then / known_now END AS completeness
+FROM asked LEFT JOIN decided USING (n)
+"""
+
 FORECAST_REQUEST_DATES_SQL = r"""
 WITH r AS (
     SELECT request_id, location_id,
@@ -260,9 +288,7 @@ def forecast_request_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _request_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     dates = ops.request_dates(read_table(spark, tables_dir, "forecast_requests")).where(
         F.col("date").isNotNull()).drop("error")
-    history = cut_lineage(daily_series(spark, tables_dir))
-    lagged = ops.asof_lags(dates, history)
-    return lagged.withColumns({n: c for n, c in ops.calendar_of(F.col("date")).items()})
+    return ops.dated_features(dates, cut_lineage(daily_series(spark, tables_dir)))
 
 
 def asof_lag_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -280,8 +306,11 @@ def score_dates(model: PipelineModel, stats: DataFrame, features: DataFrame) ->
 def serve_forecast_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A non-negative forecast for every date of every valid request."""
     model, stats = forecaster(spark, tables_dir)
-    scored = score_dates(model, stats, _request_features(spark, tables_dir))
-    return scored.select("request_id", "date", KEY, "predicted_count")
+    asked = ops.request_dates(read_table(spark, tables_dir, "forecast_requests")).where("date IS NOT NULL")
+    # Many requests ask for the same day: each series and day is scored once.
+    features = ops.dated_features(asked.select(KEY, "date").distinct(), cut_lineage(daily_series(spark, tables_dir)))
+    scored = score_dates(model, stats, features).select(KEY, "date", "predicted_count")
+    return join_on_key(asked, scored, ["date"]).select("request_id", "date", KEY, "predicted_count")
 
 
 def holdout_error_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -342,3 +371,51 @@ def forecaster_loss_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     if not registry.has("forecaster_losses"):
         fit_forecaster(spark, tables_dir, registry)
     return registry.load("forecaster_losses")
+
+
+def train_linear_forecasters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One ridge regression per series on its scaled features, with its errors; saved with the scaler statistics."""
+    registry = registry_for(spark, tables_dir)
+    _, stats, scaled = forecast_tables(spark, tables_dir)
+    registry.save_table("linear_forecasters", ops.fit_linear_forecasters(scaled))
+    registry.save_table("linear_forecasters_scaler", stats)
+    return registry.load("linear_forecasters")
+
+
+def choose_series_forecaster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validation and test errors of four forecaster families per series; the best on validation days is chosen.
+
+    The choice is saved as ``series_forecaster_choice`` for serving.
+    """
+    registry = registry_for(spark, tables_dir)
+    unscaled, _, scaled = forecast_tables(spark, tables_dir)
+    linear = registry.load("linear_forecasters") if registry.has("linear_forecasters") else \
+        train_linear_forecasters(spark, tables_dir)
+    networks = registry.load("series_networks") if registry.has("series_networks") else \
+        fit_series_networks(spark, tables_dir)
+    model, _ = forecaster(spark, tables_dir)
+    held_out = scaled.where("split != 'train'")
+    splits = unscaled.select(KEY, "date", "split")
+    by_network = join_on_key(ops.network_predictions(held_out, networks), splits, ["date"], "inner")
+    columns = [KEY, "split", "incident_count", "predicted"]
+    predicted = {
+        "seasonal_naive": unscaled.where("split != 'train'").withColumn("predicted", F.col("count_lag_7")),
+        "linear": ops.linear_predictions(held_out, linear),
+        "pooled": _predict_counts(model, held_out),
+        "network": by_network,
+    }
+    rows = None
+    for family, table in predicted.items():
+        part = table.select(F.lit(family).alias("family"), *columns)
+        rows = part if rows is None else rows.union(part)
+    trained = unscaled.where("split = 'train'").select(KEY).distinct()
+    choice = ops.choose_family(join_on_key(rows, trained, [], "inner"))
+    registry.save_table("series_forecaster_choice", choice)
+    return registry.load("series_forecaster_choice")
+
+
+def forecast_history_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every served forecast, how much of the two weeks of reports behind it had arrived by then."""
+    issued = read_table(spark, tables_dir, "issued_forecasts").select("forecast_id", KEY, "issued_at")
+    events = cut_lineage(arrivals.count_events(read_offence_reports(spark, tables_dir)))
+    return arrivals.history_known(issued, events)

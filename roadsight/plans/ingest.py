@@ -9,8 +9,8 @@ from roadsight.functions.clock import clock_hour, clock_minute, clock_text, cloc
 from roadsight.operators import ingest as ops
 from roadsight.operators.common import cut_lineage
 from roadsight.session import shared_dir
-from roadsight.sources.files import read_csv, write_csv, write_parquet
-from roadsight.sources.tables import CLEAN_INCIDENTS, read_offence_reports
+from roadsight.sources.files import read_csv, read_raw_csv, write_csv, write_parquet
+from roadsight.sources.tables import CLEAN_INCIDENTS, OFFENCE_REPORTS, read_offence_reports
 
 # Dates, clock values and rejection reasons of the reports in ``latest``, in SQL.
 PARSED_REPORTS_SQL = r"""
@@ -134,6 +134,20 @@ def ingest_offence_reports(spark: SparkSession, tables_dir: str,
     return spark.read.schema(CLEAN_INCIDENTS).parquet(f"{out_dir}/clean_incidents")
 
 
+def ingest_csv_uploads(spark: SparkSession, uploads: str, out_dir: str | None = None) -> DataFrame:
+    """Ingest raw CSV uploads (untidy headers, spaces after delimiters) with their free-text notes.
+
+    ``uploads`` is a file or folder. Writes the clean table and the quarantine;
+    returns the former as written.
+    """
+    out_dir = out_dir or shared_dir(spark, "csv_ingest")
+    reports = read_raw_csv(spark, uploads, OFFENCE_REPORTS)
+    flagged = cut_lineage(ops.flagged_latest(reports, [*ops.CLEAN_FIELDS, "notes"]))
+    write_parquet(ops.clean_from_flagged(flagged, ["notes"]), f"{out_dir}/clean_incidents")
+    write_parquet(ops.quarantine_from_flagged(flagged), f"{out_dir}/quarantine")
+    return spark.read.parquet(f"{out_dir}/clean_incidents")
+
+
 def quarantine_rejected_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.quarantined_reports(read_offence_reports(spark, tables_dir))
 

@@ -19,9 +19,6 @@ RAW_NUMERIC = ["report_id", "revision", "time_raw", "location_id", "vehicle_type
 RAW_TEXT = ["batch_name", "date_raw", "offence_code", "officer_id", "notes"]
 CATEGORICAL = ops.CATEGORICAL_COLUMNS
 
-_DUCK_TYPES = {"bigint": "bigint", "int": "int", "double": "double", "string": "string",
-               "timestamp_ntz": "timestamp_ntz"}
-
 COLUMN_INFO_SQL = "\nUNION ALL\n".join(
     f"SELECT '{f.name}' AS column_name, {i + 1} AS position, '{f.dataType.simpleString()}' AS data_type, "
     f"count(*) FILTER (WHERE {f.name} IS NOT NULL"

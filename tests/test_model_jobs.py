@@ -1,8 +1,12 @@
 """The model jobs on the regular tables: every model uses its features, and answers differ."""
 
+import numpy as np
+import pytest
+
 from pyspark.sql import functions as F
 
-from roadsight.plans import classify, forecast
+from roadsight.operators.forecast import FEATURES
+from roadsight.plans import classify, forecast, outlook
 from roadsight.sources.registry import registry_for
 from tests.conftest import data_dir
 
@@ -48,3 +52,48 @@ def test_registry_key_follows_the_input_files(spark, tmp_path):
     assert registry_for(spark, str(tmp_path)).root == first
     spark.range(50).write.mode("overwrite").parquet(str(table))
     assert registry_for(spark, str(tmp_path)).root != first
+
+
+def test_hours_to_watch_follow_the_importances(spark):
+    row = classify.hours_from_importances(spark, data_dir("sf0.01")).first()
+    weights = row.hour_importances
+    assert sorted(weights) == list(range(24)) and min(weights.values()) >= 0 and 0 < sum(weights.values()) <= 1
+    assert row.top_hours == classify.hours_to_watch(weights)
+    assert classify.hours_to_watch({h: 0.0 for h in range(24)}) == [8, 12, 17]
+    assert classify.hours_to_watch({0: 0.1, 1: 0.3, 2: 0.1, 3: 0.0}) == [1, 0, 2]
+
+
+def test_linear_forecasters_solve_their_equations(spark):
+    tables = data_dir("sf0.001")
+    fitted = {r.location_id: r for r in forecast.train_linear_forecasters(spark, tables).collect()}
+    days = forecast.build_forecast_features(spark, tables).toPandas()
+    train = days[(days["split"] == "train") & days["location_id"].isna()]
+    row = fitted[None]
+    weights = np.array([row[f] for f in FEATURES])
+    x, y = train[FEATURES].to_numpy(float), train["incident_count"].to_numpy(float)
+    # At the minimum, the gradient of the penalised squared error is zero.
+    assert np.allclose(x.T @ (x @ weights + row.intercept - y) + weights, 0, atol=1e-6)
+    assert row.intercept == pytest.approx(y.mean()) and row.n_train == len(train)
+
+
+def test_every_series_chooses_one_forecaster(spark):
+    tables = data_dir("sf0.001")
+    rows = forecast.choose_series_forecaster(spark, tables).toPandas()
+    linear = forecast.train_linear_forecasters(spark, tables).toPandas().set_index("location_id")
+    for site, group in rows.groupby("location_id", dropna=False):
+        assert len(group) == 4 and group["chosen"].sum() == 1
+        best = group.sort_values(["validation_rmse", "family"]).iloc[0]
+        assert group[group["chosen"]]["validation_rmse"].iloc[0] == pytest.approx(best["validation_rmse"], abs=1e-8)
+        own = group[group["family"] == "linear"]["validation_rmse"].iloc[0]
+        assert own == pytest.approx(linear.loc[[site], "validation_rmse"].iloc[0])
+
+
+def test_patrol_plan_lists_every_site_daily_as_requests_are_served(spark):
+    tables = data_dir("sf0.01")
+    plan = outlook.site_patrol_plan(spark, tables).toPandas()
+    assert plan["date"].nunique() == 7 and len(plan) == 7 * plan["location_id"].nunique()
+    for _, day in plan.sort_values("priority").groupby("date"):
+        assert list(day["priority"]) == list(range(1, len(day) + 1)) and day["predicted_count"].is_monotonic_decreasing
+    served = forecast.serve_forecast_requests(spark, tables).toPandas()
+    both = plan.merge(served, on=["date", "location_id"])
+    assert len(both) and np.allclose(both["predicted_count_x"], both["predicted_count_y"])

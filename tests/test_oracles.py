@@ -65,6 +65,8 @@ PAIRS = [
     (forecast.issued_forecast_accuracy, forecast.ISSUED_FORECAST_ACCURACY_SQL),
     (outlook.rule_based_daily_outlook, outlook.RULE_BASED_DAILY_OUTLOOK_SQL),
     (outlook.pattern_daily_outlook, outlook.PATTERN_DAILY_OUTLOOK_SQL),
+    (outlook.dashboard_display_feed, outlook.DASHBOARD_DISPLAY_FEED_SQL),
+    (forecast.forecast_history_completeness, forecast.FORECAST_HISTORY_COMPLETENESS_SQL),
 ]
 
 

@@ -1,7 +1,7 @@
 """Physical-plan checks: pruning, no row-wise Python, equi-joins for as-of lags."""
 
-from roadsight.operators import forecast
-from roadsight.plans import ingest, series, sites
+from roadsight.operators import forecast, risk
+from roadsight.plans import ingest, series
 from tests.conftest import data_dir
 
 
@@ -9,10 +9,11 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_risk_ranking_reads_only_needed_columns_and_stays_in_the_jvm(spark):
-    plan = _plan(sites.risk_table(spark, data_dir("sf0.001")))
-    assert "notes" not in plan and "batch_name" not in plan
-    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+def test_site_counts_read_and_shuffle_only_needed_columns(spark):
+    plan = _plan(risk.site_days(ingest.load_clean(spark, data_dir("sf0.001"), ingest.COUNT_COLUMNS)))
+    assert "FileScan" in plan and "Exchange" in plan
+    assert not any(c in plan for c in ("notes", "batch_name", "officer_id", "vehicle_type"))
+    assert "EvalPython" not in plan
 
 
 def test_asof_lags_use_equi_joins(spark):
