@@ -9,7 +9,9 @@ recall needs.  Candidates are verified on the full shingle sets.
 
 The number of candidates is linear in the number of texts, also where thousands
 of texts resemble each other: each text meets its trie neighbours, never a
-whole bucket.
+whole branch.  Many copies of one original may resemble it more than each
+other, and then not stand beside it.  So each text also meets the hub of every
+large branch it is in: the text that shares most prefixes with the others.
 """
 
 from __future__ import annotations
@@ -111,8 +113,23 @@ def _neighbours(batches: Iterator[pa.RecordBatch], prefix: int) -> Iterator[pa.R
                                      names=["a", "b", "path"])
 
 
+def _hub_pairs(paths: DataFrame, prefix: int) -> DataFrame:
+    """Each text of a branch too large for neighbours alone, with the branch's hub.
+
+    A branch is all texts that share ``prefix`` values in a tree. Sizes, hubs
+    and memberships are sums and maxima, so no branch is gathered anywhere.
+    """
+    branches = paths.select("node", F.xxhash64(F.substring("path", 1, 1 + 4 * prefix)).alias("branch"))
+    large = stored(branches.groupBy("branch").agg(F.count("*").alias("n")).where(F.col("n") > NEIGHBOURS + 1), "branches")
+    members = stored(branches.join(small_or_shuffled(large), "branch"), "branch_members")
+    central = members.groupBy("node").agg(F.sum("n").alias("shared"))
+    hubs = stored(members.join(central, "node").groupBy("branch").agg(
+        F.max_by("node", F.struct("shared", -F.col("node"))).alias("hub")), "hubs")
+    return members.join(small_or_shuffled(hubs), "branch").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
+
+
 def candidates(texts: DataFrame, similarity: float = SIMILARITY, recall: float = TARGET_RECALL) -> DataFrame:
-    """``a, b`` with a < b: texts that are neighbours in some tree of the forest.
+    """``a, b`` with a < b: texts that are neighbours in some tree of the forest, or a text and its hub.
 
     ``texts`` has ``node`` and ``signature``.
     """
@@ -124,7 +141,7 @@ def candidates(texts: DataFrame, similarity: float = SIMILARITY, recall: float =
     seams = found.where("b is null").select(F.col("a").alias("node"), "path").distinct()
     across = seams.coalesce(1).sortWithinPartitions("path", "node").mapInArrow(
         lambda batches: _neighbours(batches, prefix), "a long, b long, path binary")
-    return found.union(across).where("a < b").select("a", "b").distinct()
+    return found.union(across).select("a", "b").union(_hub_pairs(paths, prefix)).where("a < b").distinct()
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,7 +171,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
     Returns one row per input row: ``doc_id``, ``class_id`` (the smallest
     doc_id of its group), ``n_copies`` (rows with the same shingles, itself
     included) and ``n_links`` (verified links of its text to different texts
-    among its neighbours in the forest). Groups are connected components:
+    among its neighbours and hubs in the forest). Groups are connected components:
     copies and links both connect.
 
     Words are compared without punctuation and ASCII case. A text with fewer

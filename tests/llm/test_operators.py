@@ -59,6 +59,20 @@ def test_near_duplicates_equal_all_pairs(spark, near_texts):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(root)) and kept.columns == docs.columns
 
 
+def test_many_copies_of_one_original_form_one_group(spark):
+    """Each copy is near the original, but hardly any two copies are near each other (made-up texts)."""
+    draw, original = random.Random(1), prose(3, 400).split()
+    texts = []
+    for i in range(600):
+        copy = list(original)
+        for at in draw.sample(range(5, 395), 7):
+            copy[at] = f"edited{i}x{at}"
+        texts.append(" ".join(copy))
+    texts.insert(300, " ".join(original))
+    classes = near_duplicates.near_duplicates(documents(spark, texts)).groupBy("class_id").count().collect()
+    assert [tuple(r) for r in classes] == [(0, 601)]
+
+
 def within_one(a, b):
     if abs(len(a) - len(b)) > 1:
         return False
