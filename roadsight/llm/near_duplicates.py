@@ -1,17 +1,14 @@
-"""Near-duplicate documents: a MinHash LSH forest followed by exact verification.
-
-Every distinct text gets a MinHash signature, cut into the paths of several
-prefix tries.  A trie is kept as what it is on disk: its paths in sorted order,
-one range-partitioned sort for all trees.  In that order a text's neighbours
-are those with which it shares the longest prefix, so matching prefixes shorten
-by themselves from the full depth down to the shortest one that the target
-recall needs.  Candidates are verified on the full shingle sets.
-
-The number of candidates is linear in the number of texts, also where thousands
-of texts resemble each other: each text meets its trie neighbours, never a
-whole branch.  Many copies of one original may resemble it more than each
-other, and then not stand beside it.  So each text also meets the hub of every
-large branch it is in: the text that shares most prefixes with the others.
+"""Near-duplicate documents: MinHash prefixes find candidates, full shingle sets decide.
+
+Every distinct text gets MinHash values, a few for each of several trees.  Texts
+with equal values in a tree share a branch of it.  All texts of a branch are
+compared with each other on their full shingle sets; a pair that shares several
+branches is compared in the first of them only, so every link counts once.
+
+Small branches are spelled out as pairs.  Large ones, where thousands of texts
+resemble each other, are dealt into blocks.  Each two blocks are compared as
+matrices in one task, which returns a row per text, not per pair: its number of
+links and the group it belongs to.
 """
 
 from __future__ import annotations
@@ -30,14 +27,18 @@ from roadsight.llm.tables import documents, small_or_shuffled, stored
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-TREES, DEPTH = 16, 8
-TARGET_RECALL = 0.999
-#: Trie neighbours that a text meets on either side, in each tree.
-NEIGHBOURS = 2
+TREES, DEPTH = 32, 8
+TARGET_RECALL = 0.9999999
+#: Branches of more texts are compared in blocks.
+LARGE_BRANCH = 32
+#: Texts, and shingles of all its texts, that a block has on average at most.
+BLOCK_TEXTS, BLOCK_SHINGLES = 1024, 2_000_000
+#: Shingles that are compared in one matrix.
+MATRIX_SHINGLES = 4096
 
 _rng = np.random.default_rng(7)
-_FACTORS = _rng.integers(0, 2**63, TREES * DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_SHIFTS = _rng.integers(0, 2**63, TREES * DEPTH, dtype=np.uint64)
+_FACTORS = _rng.integers(0, 2**63, (TREES, DEPTH), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_SHIFTS = _rng.integers(0, 2**63, (TREES, DEPTH), dtype=np.uint64)
 
 
 def shortest_prefix(similarity: float, trees: int, depth: int, recall: float) -> int:
@@ -49,99 +50,112 @@ def shortest_prefix(similarity: float, trees: int, depth: int, recall: float) ->
     return next((k for k in range(depth, 1, -1) if 1 - (1 - similarity**k) ** trees >= recall), 1)
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
-    """32-bit MinHash values, ``TREES * DEPTH`` of them, of a non-empty shingle set."""
-    least = np.full(len(_FACTORS), 2**64 - 1, np.uint64)
+def branches(shingles: np.ndarray, prefix: int) -> np.ndarray:
+    """The branch of each tree, as a number, that a non-empty shingle set is in: a hash of ``prefix`` MinHash values."""
+    factors, shifts = _FACTORS[:, :prefix].ravel(), _SHIFTS[:, :prefix].ravel()
+    least = np.full(len(factors), 2**64 - 1, np.uint64)
     for at in range(0, len(shingles), 2048):
-        block = shingles[at:at + 2048, None] * _FACTORS + _SHIFTS
+        block = shingles[at:at + 2048, None] * factors + shifts
         np.minimum(least, block.min(axis=0), out=least)
-    return (mix(least) >> np.uint64(32)).astype(">u4")
+    joined = np.arange(TREES, dtype=np.uint64)
+    for values in least.reshape(TREES, prefix).T:
+        joined = mix(mix(joined) + values)
+    return joined.view(np.int64)
 
 
-def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sign(batches: Iterator[pa.RecordBatch], prefix: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        digests, signatures = [], []
+        digests, found, sizes = [], [], []
         for text, own in zip(batch.column(1), shingle_sets(batch.column(1), SHINGLE_WORDS), strict=True):
+            sizes.append(len(own))
             if len(own):
                 digests.append(xxhash.xxh3_128_digest(own.tobytes()))
-                signatures.append(signature(own).tobytes())
+                found.append(branches(own, prefix))
             else:  # no words: only equal texts are copies
                 digests.append(b"t" + xxhash.xxh3_128_digest(text.as_py()) if text.is_valid else None)
-                signatures.append(None)
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(digests, pa.binary()), pa.array(signatures, pa.binary())],
-                                         names=["doc_id", "digest", "signature"])
-
-
-def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per tree and text: the tree's number followed by its MinHash values, big-endian."""
-    for batch in batches:
-        n, size = batch.num_rows, 4 * DEPTH
-        values = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint8).reshape(n, TREES, size)
-        trees = np.broadcast_to(np.arange(TREES, dtype=np.uint8)[None, :, None], (n, TREES, 1))
-        flat = np.concatenate([trees, values], axis=2).tobytes()
-        paths = pa.Array.from_buffers(pa.binary(size + 1), n * TREES, [None, pa.py_buffer(flat)]).cast(pa.binary())
-        yield pa.RecordBatch.from_arrays([pa.array(np.repeat(batch.column(0).to_numpy(), TREES)), paths], names=["node", "path"])
-
-
-def _neighbours(batches: Iterator[pa.RecordBatch], prefix: int) -> Iterator[pa.RecordBatch]:
-    """Pairs of neighbours in a sorted run of paths that share at least ``prefix`` values.
-
-    Also returns the run's first and last rows (``b`` null), to be paired with
-    the adjacent runs.
-    """
-    size = 1 + 4 * DEPTH
-    nodes, paths, ends, seen = np.zeros(0, np.int64), np.zeros((0, size), np.uint8), [], 0
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        new = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint8).reshape(-1, size)
-        old = len(nodes)
-        nodes, paths = np.concatenate([nodes, batch.column(0).to_numpy()]), np.concatenate([paths, new])
-        if seen < NEIGHBOURS:
-            ends += [(int(nodes[old + i]), None, paths[old + i].tobytes()) for i in range(min(NEIGHBOURS - seen, len(new)))]
-        seen += len(new)
-        for step in range(1, NEIGHBOURS + 1):
-            low = max(0, old - step)
-            a, b = slice(low, len(nodes) - step), slice(low + step, len(nodes))
-            same = (paths[a, :1 + 4 * prefix] == paths[b, :1 + 4 * prefix]).all(axis=1)
-            one, two = nodes[a][same], nodes[b][same]
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(one, two)), pa.array(np.maximum(one, two)),
-                                              pa.nulls(len(one), pa.binary())], names=["a", "b", "path"])
-        nodes, paths = nodes[-NEIGHBOURS:].copy(), paths[-NEIGHBOURS:].copy()
-    ends += [(int(n), None, p.tobytes()) for n, p in zip(nodes, paths, strict=True)]
-    yield pa.RecordBatch.from_arrays([pa.array([e[i] for e in ends], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.binary()))],
-                                     names=["a", "b", "path"])
-
-
-def _hub_pairs(paths: DataFrame, prefix: int) -> DataFrame:
-    """Each text of a branch too large for neighbours alone, with the branch's hub.
-
-    A branch is all texts that share ``prefix`` values in a tree. Sizes, hubs
-    and memberships are sums and maxima, so no branch is gathered anywhere.
-    """
-    branches = paths.select("node", F.xxhash64(F.substring("path", 1, 1 + 4 * prefix)).alias("branch"))
-    large = stored(branches.groupBy("branch").agg(F.count("*").alias("n")).where(F.col("n") > NEIGHBOURS + 1), "branches")
-    members = stored(branches.join(small_or_shuffled(large), "branch"), "branch_members")
-    central = members.groupBy("node").agg(F.sum("n").alias("shared"))
-    hubs = stored(members.join(central, "node").groupBy("branch").agg(
-        F.max_by("node", F.struct("shared", -F.col("node"))).alias("hub")), "hubs")
-    return members.join(small_or_shuffled(hubs), "branch").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
-
-
-def candidates(texts: DataFrame, similarity: float = SIMILARITY, recall: float = TARGET_RECALL) -> DataFrame:
-    """``a, b`` with a < b: texts that are neighbours in some tree of the forest, or a text and its hub.
-
-    ``texts`` has ``node`` and ``signature``.
-    """
-    prefix = shortest_prefix(similarity, TREES, DEPTH, recall)
-    paths = texts.select("node", "signature").mapInArrow(_paths, "node long, path binary")
-    runs = paths.repartitionByRange("path", "node").sortWithinPartitions("path", "node")
-    found = stored(runs.mapInArrow(lambda batches: _neighbours(batches, prefix), "a long, b long, path binary"), "forest")
-    # The few rows at the ends of the runs are sorted once more, as one run.
-    seams = found.where("b is null").select(F.col("a").alias("node"), "path").distinct()
-    across = seams.coalesce(1).sortWithinPartitions("path", "node").mapInArrow(
-        lambda batches: _neighbours(batches, prefix), "a long, b long, path binary")
-    return found.union(across).select("a", "b").union(_hub_pairs(paths, prefix)).where("a < b").distinct()
+                found.append(None)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array(digests, pa.binary()), pa.array(found, pa.list_(pa.int64())), pa.array(sizes, pa.int64())],
+            names=["doc_id", "digest", "branches", "n_shingles"])
+
+
+def _members(texts: DataFrame) -> DataFrame:
+    """``branch, node, branches, n, size``: the texts of every branch that has several, with its texts and shingles."""
+    single = texts.select("node", "branches", "n_shingles", F.explode("branches").alias("branch"))
+    several = stored(single.groupBy("branch").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size")).where("n > 1"), "branches")
+    return stored(single.drop("n_shingles").join(small_or_shuffled(several), "branch"), "branch_members")
+
+
+def _pairs(members: DataFrame) -> DataFrame:
+    """``a, b`` with a < b: the pairs of all small branches whose first common branch is small, each once."""
+    small = members.where(F.col("n") <= LARGE_BRANCH)
+    one = small.select("branch", F.col("node").alias("a"), F.col("branches").alias("x"))
+    two = small.select("branch", F.col("node").alias("b"), F.col("branches").alias("y"))
+    first = F.get(F.array_intersect("x", "y"), F.lit(0))
+    return one.join(two, (one["branch"] == two["branch"]) & (F.col("a") < F.col("b")) & (first == one["branch"])).select("a", "b")
+
+
+def _common(sets: list[np.ndarray], one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """How many shingles each set of ``one`` has in common with each of ``two`` (masks); 0 for other pairs."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, begin, column, times = np.unique(np.concatenate(sets), return_index=True, return_inverse=True, return_counts=True)
+    # Columns in the order of the first text that has them: a matrix then holds few other texts.
+    repeated = np.flatnonzero(times > 1)
+    place = np.full(len(times), -1)
+    place[repeated[np.argsort(begin[repeated])]] = np.arange(len(repeated))
+    at = place[column]
+    order = np.argsort(at, kind="stable")
+    at, owner = at[order], owner[order]
+    common = np.zeros((len(sets), len(sets)))
+    for low in range(0, len(repeated), MATRIX_SHINGLES):
+        part = slice(*np.searchsorted(at, (low, low + MATRIX_SHINGLES)))
+        rows, row = np.unique(owner[part], return_inverse=True)
+        has = np.zeros((len(rows), MATRIX_SHINGLES), np.float32)
+        has[row, at[part] - low] = 1
+        common[np.ix_(rows[one[rows]], rows[two[rows]])] += has[one[rows]] @ has[two[rows]].T
+    return common
+
+
+def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The smallest number that each of ``n`` numbers is connected with by the links ``a, b``."""
+    root = np.arange(n)
+    while (root[a] != root[b]).any():
+        low = np.minimum(root[a], root[b])
+        np.minimum.at(root, root[a], low)
+        np.minimum.at(root, root[b], low)
+        np.minimum.at(root, a, low)
+        np.minimum.at(root, b, low)
+        root = root[root]
+    return root
+
+
+def _compare_blocks(cell: pa.Table, similarity: float) -> pa.Table:
+    """``node, root, n_links`` for the linked texts of two blocks of one branch, or of a block with itself."""
+    branch, first, second = (cell[name][0].as_py() for name in ("branch", "first", "second"))
+    nodes, block = cell["node"].to_numpy(), cell["block"].to_numpy()
+    trees = np.array(cell["branches"].to_pylist(), np.int64)
+    sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in cell["shingles"]]
+    sizes = np.array([len(s) for s in sets])
+    common = _common(sets, block == first, block == second)
+    similar = (common > 0) & (common >= similarity * (sizes[:, None] + sizes - common))
+    a, b = np.nonzero(np.triu(similar, 1) if first == second else similar)
+    for tree in range(int(np.flatnonzero(trees[0] == branch)[0])):
+        new = trees[a, tree] != trees[b, tree]
+        a, b = a[new], b[new]
+    links = np.bincount(np.concatenate([a, b]), minlength=len(nodes))
+    linked = links > 0
+    return pa.table({"node": nodes[linked], "root": nodes[_roots(len(nodes), a, b)][linked], "n_links": links[linked]})
+
+
+def _large_branches(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """``node, root, n_links``: links that texts have in parts of large branches; texts with one root belong together."""
+    n_blocks = F.ceil(F.greatest(F.col("n") / BLOCK_TEXTS, F.col("size") / BLOCK_SHINGLES))
+    placed = members.where(F.col("n") > LARGE_BRANCH).withColumn("n_blocks", n_blocks).withColumn(
+        "block", F.pmod(F.xxhash64("node"), F.col("n_blocks")))
+    cells = placed.join(sets, "node").withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1))).select(
+        "branch", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"), "block", "node", "branches", "shingles")
+    return cells.groupBy("branch", "first", "second").applyInArrow(
+        lambda cell: _compare_blocks(cell, similarity), "node long, root long, n_links long")
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,29 +184,37 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
 
     Returns one row per input row: ``doc_id``, ``class_id`` (the smallest
     doc_id of its group), ``n_copies`` (rows with the same shingles, itself
-    included) and ``n_links`` (verified links of its text to different texts
-    among its neighbours and hubs in the forest). Groups are connected components:
-    copies and links both connect.
+    included) and ``n_links`` (how many different texts are similar to its own).
+    Groups are connected components: copies and links both connect. A pair just
+    at the threshold is found with a probability of at least ``recall``, a more
+    similar one with a higher one.
 
     Words are compared without punctuation and ASCII case. A text with fewer
     than five words is one shingle; texts without words are grouped only if
     equal; a null text is a group of its own. Repeated rows are copies of each
     other. An empty table gives an empty result.
     """
+    prefix = shortest_prefix(similarity, TREES, DEPTH, recall)
     plain = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    signed = stored(plain.mapInArrow(_sign, "doc_id long, digest binary, signature binary"), "signatures")
+    signed = stored(plain.mapInArrow(lambda batches: _sign(batches, prefix),
+                                     "doc_id long, digest binary, branches array<long>, n_shingles long"), "signatures")
     copies = stored(signed.where("digest is not null").groupBy("digest").agg(
-        F.min("doc_id").alias("node"), F.count("*").alias("n_copies"), F.first("signature").alias("signature")), "texts")
-    pairs = stored(candidates(copies.where("signature is not null"), similarity, recall), "candidates")
+        F.min("doc_id").alias("node"), F.count("*").alias("n_copies"), F.first("branches").alias("branches"),
+        F.first("n_shingles").alias("n_shingles")), "texts")
+    members = _members(copies.where("branches is not null"))
+    pairs = stored(_pairs(members), "candidates")
 
-    wanted = stored(pairs.select("a").union(pairs.select("b")).distinct().toDF("doc_id"), "wanted")
+    wanted = stored(members.select(F.col("node").alias("doc_id")).distinct(), "wanted")
     sets = stored(plain.join(small_or_shuffled(wanted), "doc_id", "left_semi").dropDuplicates(["doc_id"])
                   .mapInArrow(_sets, "node long, shingles binary"), "sets")
     met = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").select("a", "b", "x", "y")
     links = stored(met.mapInArrow(lambda batches: _similar(batches, similarity), "a long, b long"), "links")
+    blocks = stored(_large_branches(members, sets, similarity), "block_links")
 
-    degree = links.select("a").union(links.select("b")).groupBy(F.col("a").alias("node")).agg(F.count("*").alias("n_links"))
-    texts = copies.drop("signature").join(components(links), "node", "left").join(degree, "node", "left").select(
+    ends = links.select(F.explode(F.array("a", "b")).alias("node"), F.lit(1).cast("long").alias("n_links"))
+    degree = ends.union(blocks.select("node", "n_links")).groupBy("node").agg(F.sum("n_links").alias("n_links"))
+    joined = links.union(blocks.select("root", "node"))
+    texts = copies.drop("branches", "n_shingles").join(components(joined), "node", "left").join(degree, "node", "left").select(
         "digest", F.coalesce("root", "node").alias("class_id"), "n_copies", F.coalesce("n_links", F.lit(0)).alias("n_links"))
     return signed.select("doc_id", "digest").join(texts, "digest", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"),

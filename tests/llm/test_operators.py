@@ -73,6 +73,25 @@ def test_many_copies_of_one_original_form_one_group(spark):
     assert [tuple(r) for r in classes] == [(0, 601)]
 
 
+def test_links_in_a_large_group_equal_all_pairs(spark, monkeypatch):
+    """Some hundred different edits of one text, similar to most but not all of each other (made-up texts)."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 100)
+    draw, original, texts = random.Random(8), prose(5, 300).split(), []
+    for i in range(500):
+        copy = list(original)
+        for at in draw.sample(range(300), draw.randint(1, 5)):
+            copy[at] = f"edited{i}x{at}"
+        texts.append(" ".join(copy))
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    expected = [0] * len(sets)
+    for i, j in itertools.combinations(range(len(sets)), 2):
+        if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]):
+            expected[i] += 1
+            expected[j] += 1
+    got = near_duplicates.near_duplicates(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.n_links for r in got] == expected and {r.class_id for r in got} == {0}
+
+
 def within_one(a, b):
     if abs(len(a) - len(b)) > 1:
         return False
