@@ -142,7 +142,11 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_unidentified(docs: DataFrame) -> DataFrame:
-    """The documents that are in some language, unchanged; null texts and those without letters go."""
-    found = identify(docs, learn(docs.where(~_held_out())))
+    """The documents that are in some language, unchanged; null texts and those without letters go.
+
+    This needs no labels: without any, every text with a letter is in some language.
+    """
+    prototypes = learn(docs.where(~_held_out())) or {"any": np.ones(DIMENSIONS)}
+    found = identify(docs, prototypes)
     odd = stored(found.where(F.col("lang_pred") == UNKNOWN).select("doc_id").distinct(), "unidentified")
     return docs.join(small_or_shuffled(odd), "doc_id", "left_anti").select(docs.columns)

@@ -36,6 +36,10 @@ def test_odd_and_empty_tables(spark, odd, name):
     assert OPERATORS[name](odd.limit(0)).count() == 0
 
 
+def test_unlabelled_texts_with_letters_are_kept(spark, odd):
+    assert sorted(r.doc_id for r in language.drop_unidentified(odd).collect()) == [1, 1, 4]
+
+
 def test_stages_keep_columns_and_the_pipeline_runs(spark, odd):
     docs = odd.select("doc_id", "text", "lang", "source", "n_chars")
     for _, stage in corpus_pipeline.STAGES[:-1]:
