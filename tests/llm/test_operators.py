@@ -128,17 +128,33 @@ def test_line_dedup_equals_comparing_all_lines(spark):
     assert all(r.n_chars == len(r.text) for r in got[:-1])
 
 
-def test_decontamination_finds_other_figures_but_not_inconsistent_ones(spark):
+def test_decontamination_finds_other_figures(spark):
     question = "A train leaves at 9 with 40 passengers and after 40 minutes the driver says to Anna that all 40 are tired"
     docs = documents(spark, [
         f"Some text before. {question}. And after.",
         question.replace("40", "75").replace("Anna", "Bert").replace("9", "7"),
-        question.replace("40 passengers", "75 passengers"),  # the same value must stay the same
+        question.replace("40 passengers", "75 passengers"),  # still half of it word for word
         prose(1, 200), "", None, "A train leaves"])
     items = spark.createDataFrame([(1, question), (1, question), (2, None), (3, "")], "item_id long, text string")
     found = decontaminate.contaminated(docs, items).collect()
-    assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 1), (1, 1)]
-    assert decontaminate.drop_contaminated(docs, items).count() == 5
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 1), (1, 1), (2, 1)]
+    assert decontaminate.drop_contaminated(docs, items).count() == 4
+
+
+def test_decontamination_finds_changed_copies(spark):
+    """Added words, other names at sentence starts, values that repeat by chance, short items (all made up)."""
+    long = prose(11, 40).split()
+    anna = "Anna has 5 apples and buys 7 more at the shop. Anna then gives 3 of them to her brother."
+    pens = "they sell 3 pens at 3 dollars to every pupil who asks for them"
+    sums = "add 5 and 5 and 5 and 5 and 5 and 5 and 5"
+    capital = "What is the capital city of France"
+    items = spark.createDataFrame(list(enumerate([" ".join(long), anna, pens, sums, capital, "42"])), "item_id long, text string")
+    docs = documents(spark, [
+        " ".join([*long[:20], "added", *long[20:]]), anna.replace("Anna", "Ben"), anna.replace("Anna", "Everybody"),
+        pens.replace("3 pens", "4 pens").replace("3 dollars", "7 dollars"), "add 1 and 2 and 3 and 4 and 6 and 7 and 8",
+        f"Some words before. {capital}? And some after.", "there were 17 of them", "everybody knows that everybody sleeps"])
+    found = decontaminate.contaminated(docs, items).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 0), (1, 1), (3, 2), (5, 4)]
 
 
 def encoding():
