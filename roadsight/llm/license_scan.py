@@ -2,6 +2,8 @@
 
 Each line of a text is a block, a set of words; each licence template too.  A
 block meets a template if it holds at least ``CONTAINMENT`` of its words.
+Statements are often wrapped, so overlapping runs of words that cross line
+breaks are blocks too; there the words must stand as close as in the template.
 
 Template words are ordered by how many blocks of the corpus have them, rarest
 first.  A block that meets a template must have one of the template's first
@@ -48,6 +50,19 @@ def _literals(values: list[str]) -> Column:
     return F.array(*map(F.lit, values)) if values else F.array().cast("array<string>")
 
 
+def _runs(text_words: Column, templates: dict[str, str], containment: float) -> Column:
+    """Overlapping runs of words, each template's length within one of them, that may meet a template.
+
+    Whatever meets a template lacks too few of its words to lack all of a
+    certain number of them. The longest words are taken, as they are rare.
+    """
+    longest = max((len(t.split()) for t in templates), default=1)
+    telling = {w for t in templates for w in sorted(set(t.split()), key=lambda w: (-len(w), w))[:len(set(t.split())) - _needed(t, containment) + 1]}
+    starts = F.sequence(F.lit(1), F.greatest(F.size(text_words), F.lit(1)), F.lit(longest))
+    return F.filter(F.transform(starts, lambda at: F.slice(text_words, at, 2 * longest)),
+                    lambda run: F.arrays_overlap(run, _literals(sorted(telling))))
+
+
 def _phrase_places(found: Column, phrase: str) -> Column:
     """Positions where the phrase's words stand in a row; ``found`` lists words with their positions."""
     def begins(k: int, word: str) -> Column:
@@ -57,7 +72,7 @@ def _phrase_places(found: Column, phrase: str) -> Column:
 
 
 def _reduced(docs: DataFrame, phrases: dict[str, str], templates: dict[str, str], containment: float) -> DataFrame:
-    """Per row its number of words, and what matters here: template words by line, phrase words by position."""
+    """Per row its number of words, and what matters here: template words by line, runs of words, phrase words by position."""
     vocabulary = _literals(sorted({w for t in templates for w in t.split()}))
     phrase_words = sorted({w for p in phrases for w in p.split()})
     least = min((_needed(t, containment) for t in templates), default=0)
@@ -65,26 +80,34 @@ def _reduced(docs: DataFrame, phrases: dict[str, str], templates: dict[str, str]
                      lambda block: F.size(block) >= max(least, 1))
     placed = let(words(F.col("text")), lambda w: F.struct(F.size(w).cast("long").alias("n_words"), F.filter(
         F.transform(w, lambda word, at: F.when(word.isin(phrase_words), F.struct(at.cast("long").alias("at"), word.alias("word")))),
-        lambda x: x.isNotNull()).alias("phrase_words")))
+        lambda x: x.isNotNull()).alias("phrase_words"), _runs(w, templates, containment).alias("runs")))
     return docs.select("doc_id", F.monotonically_increasing_id().alias("row"), placed.alias("placed"), lines.alias("blocks")).select(
         "doc_id", "row", "placed.*", "blocks")
 
 
 def _template_matches(rows: DataFrame, templates: dict[str, str], containment: float) -> DataFrame:
-    """``row, label, score``: the share of a template's words in a line, where it reaches ``containment``."""
+    """``row, label, score``: the share of a template's words in a line or run, where it reaches ``containment``."""
     spark = rows.sparkSession
-    blocks = rows.select("row", F.posexplode("blocks").alias("block", "words"))
-    counted = blocks.select(F.explode("words").alias("word")).groupBy("word").count().collect()  # template words only
+    blocks = rows.select("row", F.explode("blocks").alias("words"), F.lit(False).alias("is_run")).union(
+        rows.select("row", F.explode("runs"), F.lit(True)))
+    vocabulary = sorted({w for t in templates for w in t.split()})
+    counted = blocks.select(F.explode("words").alias("word")).where(F.col("word").isin(vocabulary)).groupBy("word").count().collect()
     order = {r["word"]: r["count"] for r in counted}
     by_rarity = {t: sorted(set(t.split()), key=lambda w: (order.get(w, 0), w)) for t in templates}
-    prefixes = [(w, at, t, _needed(t, containment), ws, templates[t]) for t, ws in by_rarity.items()
+    prefixes = [(w, at, t, _needed(t, containment), ws, len(t.split()), templates[t]) for t, ws in by_rarity.items()
                 for at, w in enumerate(ws[:len(ws) - _needed(t, containment) + 1])]
-    table = spark.createDataFrame(prefixes, "word string, at int, template string, needed int, template_words array<string>, label string")
+    table = spark.createDataFrame(
+        prefixes,
+        "word string, at int, template string, needed int, template_words array<string>, length int, label string")
     first = sorted({p[0] for p in prefixes})
-    probes = blocks.select("row", "block", "words", F.explode(F.array_intersect("words", _literals(first))).alias("word"))
+    probes = blocks.select("row", "is_run", "words", F.explode(F.array_intersect("words", _literals(first))).alias("word"))
     met = probes.join(F.broadcast(table), "word").where(  # as many rows as the template list has words
         (F.size("words") >= F.col("needed")) & (F.size("template_words") - F.col("at") >= F.col("needed")))
+    closest = F.array_max(F.transform(F.sequence(F.lit(1), F.size("words")), lambda at: F.size(
+        F.array_intersect(F.slice("words", at, F.col("length")), "template_words"))))
     shared = F.size(F.array_intersect("words", "template_words"))
+    met = met.where(shared >= F.col("needed"))
+    shared = F.when(F.col("is_run"), closest).otherwise(shared)
     return met.where(shared >= F.col("needed")).select("row", "label", (shared / F.size("template_words")).alias("score"))
 
 

@@ -295,3 +295,14 @@ def test_licence_phrases_and_templates(spark):
     assert [(r.base_labels, r.labels) for r in got] == [
         ("cc-by,reserved", "cc-by,reserved"), ("", "apache-2.0"), ("", ""), ("", "mit"), ("gpl", "gpl"), ("", ""), ("", "")]
     assert got[3].score == 0.8 and got[0].score == 1 and got[5].score == 0
+
+
+def test_wrapped_licence_headers(spark):
+    bsd = ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following "
+           "conditions are met:")
+    mpl = (" * This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not "
+           "distributed with this\n * file, You can obtain one at https://mozilla.org/MPL/2.0/.")
+    narrow = prose(2, 50) + "\nRedistribution and use in\nsource and binary forms\nwith or without modification\nare permitted"
+    apart = "It was released\nlong after all of the others\nand nobody had a license"
+    got = license_scan.scan_licenses(documents(spark, [bsd, mpl, narrow, apart])).orderBy("doc_id").collect()
+    assert [r.labels for r in got] == ["bsd", "mpl-2.0", "bsd", ""]
