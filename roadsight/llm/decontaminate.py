@@ -58,8 +58,9 @@ def template_words(text: Column, first: str = NAME) -> Column:
 
     ``first`` stands for capitalised words at the start of a sentence.
     """
+    # The letter comes first in the patterns: looking back from every character is slow.
     steps = [(rf"(?<=\d )(?i:{UNITS})\b", UNIT), (r"(?<![^\s\p{Punct}])\d[^\s\p{Punct}]*", NUMBER),
-             (r"(?<=[\p{Ll},;] )\p{Lu}[^\s\p{Punct}]*", NAME), (r"(?<=^|[.!?:\"\n]|[.!?:\"] )\p{Lu}[^\s\p{Punct}]*", first)]
+             (r"\p{Lu}(?<=[\p{Ll},;] .)[^\s\p{Punct}]*", NAME), (r"\p{Lu}(?<=(?:^|[.!?:\"\n]|[.!?:\"] ).)[^\s\p{Punct}]*", first)]
     return _split(reduce(lambda t, step: F.regexp_replace(t, *step), steps, _joined_figures(text)))
 
 
