@@ -53,13 +53,8 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     return hashes, np.searchsorted(starts, bounds)
 
 
-def shingle_sets(texts: pa.Array, width: int, piece_bytes: int = 1 << 21) -> Iterator[np.ndarray]:
-    """Per text the sorted distinct hashes of its word shingles.
-
-    A text with fewer words than ``width`` has one shingle of all its words; a
-    null text or one without words has none. Texts are worked on in pieces of
-    about ``piece_bytes``, so memory does not grow with the batch.
-    """
+def _pieces(texts: pa.Array, piece_bytes: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The bytes of some texts in a row, and where each of them begins and the last one ends; nulls are empty."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
@@ -68,14 +63,32 @@ def shingle_sets(texts: pa.Array, width: int, piece_bytes: int = 1 << 21) -> Ite
     while at < len(texts):
         to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + piece_bytes, "right")) - 1)
         to = min(to, len(texts))
-        bounds = offsets[at:to + 1] - offsets[at]
-        hashes, begins = word_hashes(data[offsets[at]:offsets[to]], bounds)
+        yield data[offsets[at]:offsets[to]], offsets[at:to + 1] - offsets[at]
+        at = to
+
+
+def word_lists(texts: pa.Array, piece_bytes: int = 1 << 21) -> Iterator[np.ndarray]:
+    """Per text the hashes of its words in order; texts are worked on in pieces of about ``piece_bytes``."""
+    for data, bounds in _pieces(texts, piece_bytes):
+        hashes, begins = word_hashes(data, bounds)
+        for a, b in zip(begins[:-1], begins[1:], strict=True):
+            yield hashes[a:b]
+
+
+def shingle_sets(texts: pa.Array, width: int, piece_bytes: int = 1 << 21) -> Iterator[np.ndarray]:
+    """Per text the sorted distinct hashes of its word shingles.
+
+    A text with fewer words than ``width`` has one shingle of all its words; a
+    null text or one without words has none. Texts are worked on in pieces of
+    about ``piece_bytes``, so memory does not grow with the batch.
+    """
+    for data, bounds in _pieces(texts, piece_bytes):
+        hashes, begins = word_hashes(data, bounds)
         joined = np.zeros(max(0, len(hashes) - width + 1), _U)
         for k in range(width):
             joined = joined * _ODD + hashes[k:k + len(joined)]
         joined = mix(joined)
-        for i in range(to - at):
-            a, b = begins[i], begins[i + 1]
+        for a, b in zip(begins[:-1], begins[1:], strict=True):
             if b - a >= width:
                 yield np.unique(joined[a:b - width + 1])
             elif b > a:
@@ -85,4 +98,3 @@ def shingle_sets(texts: pa.Array, width: int, piece_bytes: int = 1 << 21) -> Ite
                 yield np.array([one], _U)
             else:
                 yield np.zeros(0, _U)
-        at = to
