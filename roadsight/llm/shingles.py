@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -11,10 +12,28 @@ import pyarrow.compute as pc
 _U = np.uint64
 _ODD = _U(0x9E3779B97F4A7C15)
 _ODD_INVERSE = _U(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-_WORD = np.zeros(256, bool)
-_WORD[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
 _BYTE = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64)
-_BYTE[65:91] = _BYTE[97:123]
+
+
+@dataclass(frozen=True)
+class Alphabet:
+    """Which bytes words consist of, and a number for each byte; bytes with equal numbers count as equal."""
+
+    inside: np.ndarray
+    values: np.ndarray
+
+
+def _bytes(*inside: int) -> np.ndarray:
+    table = np.zeros(256, bool)
+    table[[*inside]] = True
+    return table
+
+
+#: Words are runs of ASCII letters, digits and non-ASCII bytes; A-Z counts as a-z.
+PLAIN = Alphabet(_bytes(*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)),
+                 np.concatenate([_BYTE[:65], _BYTE[97:123], _BYTE[91:]]))
+#: Words are whatever stands between ASCII white space, unchanged.
+EXACT = Alphabet(~_bytes(*range(9, 14), 32), _BYTE)
 _powers = {"up": np.ones(1, _U), "down": np.ones(1, _U)}
 
 
@@ -34,27 +53,37 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> _U(31))
 
 
-def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, bounds: np.ndarray, alphabet: Alphabet = PLAIN) -> tuple[np.ndarray, np.ndarray]:
     """Hash every word of the texts ``data[bounds[i]:bounds[i + 1]]``.
 
-    Words are runs of ASCII letters, digits and non-ASCII bytes; A-Z counts as
-    a-z. Returns the hashes and, per text, where its words begin in them.
+    Returns the hashes and, per text, where its words begin in them.
     """
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = _WORD[data]
+    inside[1:-1] = alphabet.inside[data]
     first, last = inside[1:-1] & ~inside[:-2], inside[1:-1] & ~inside[2:]
     cuts = bounds[1:-1][(bounds[1:-1] > 0) & (bounds[1:-1] < len(data))]
     cuts = cuts[inside[cuts] & inside[cuts + 1]]  # a text may end and the next begin within a run
     first[cuts], last[cuts - 1] = True, True
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
     total = np.zeros(len(data) + 1, _U)
-    np.cumsum(_BYTE[data] * _power("up", len(data)), out=total[1:])
+    np.cumsum(alphabet.values[data] * _power("up", len(data)), out=total[1:])
     hashes = mix((total[ends] - total[starts]) * _power("down", len(data) + 1)[starts])
     return hashes, np.searchsorted(starts, bounds)
 
 
-def _pieces(texts: pa.Array, piece_bytes: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The bytes of some texts in a row, and where each of them begins and the last one ends; nulls are empty."""
+def rolled(hashes: np.ndarray, width: int) -> np.ndarray:
+    """A value for each ``width`` neighbouring hashes, not mixed yet."""
+    joined = np.zeros(max(0, len(hashes) - width + 1), _U)
+    for k in range(width):
+        joined = joined * _ODD + hashes[k:k + len(joined)]
+    return joined
+
+
+def hashed_pieces(texts: pa.Array, alphabet: Alphabet = PLAIN, piece_bytes: int = 1 << 21) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The word hashes of some texts in a row, and where each text's begin and the last one's end.
+
+    A null text has none. A piece has about ``piece_bytes`` or one text, so memory does not grow with the batch.
+    """
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
@@ -63,31 +92,25 @@ def _pieces(texts: pa.Array, piece_bytes: int) -> Iterator[tuple[np.ndarray, np.
     while at < len(texts):
         to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + piece_bytes, "right")) - 1)
         to = min(to, len(texts))
-        yield data[offsets[at]:offsets[to]], offsets[at:to + 1] - offsets[at]
+        yield word_hashes(data[offsets[at]:offsets[to]], offsets[at:to + 1] - offsets[at], alphabet)
         at = to
 
 
-def word_lists(texts: pa.Array, piece_bytes: int = 1 << 21) -> Iterator[np.ndarray]:
-    """Per text the hashes of its words in order; texts are worked on in pieces of about ``piece_bytes``."""
-    for data, bounds in _pieces(texts, piece_bytes):
-        hashes, begins = word_hashes(data, bounds)
+def word_lists(texts: pa.Array, alphabet: Alphabet = PLAIN) -> Iterator[np.ndarray]:
+    """Per text the hashes of its words in order."""
+    for hashes, begins in hashed_pieces(texts, alphabet):
         for a, b in zip(begins[:-1], begins[1:], strict=True):
             yield hashes[a:b]
 
 
-def shingle_sets(texts: pa.Array, width: int, piece_bytes: int = 1 << 21) -> Iterator[np.ndarray]:
+def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """Per text the sorted distinct hashes of its word shingles.
 
     A text with fewer words than ``width`` has one shingle of all its words; a
-    null text or one without words has none. Texts are worked on in pieces of
-    about ``piece_bytes``, so memory does not grow with the batch.
+    null text or one without words has none.
     """
-    for data, bounds in _pieces(texts, piece_bytes):
-        hashes, begins = word_hashes(data, bounds)
-        joined = np.zeros(max(0, len(hashes) - width + 1), _U)
-        for k in range(width):
-            joined = joined * _ODD + hashes[k:k + len(joined)]
-        joined = mix(joined)
+    for hashes, begins in hashed_pieces(texts):
+        joined = mix(rolled(hashes, width))
         for a, b in zip(begins[:-1], begins[1:], strict=True):
             if b - a >= width:
                 yield np.unique(joined[a:b - width + 1])
