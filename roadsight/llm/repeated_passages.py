@@ -1,14 +1,16 @@
 """Remove passages that repeat an earlier document, by compacting a de Bruijn graph.
 
-Every ``WINDOW`` consecutive words of a document are an edge of the graph.  Edges
-that only one document has are of no interest, and most of them never leave
-their task: a window is looked at only if its anchor, the smallest hash of
-``GRAM`` words in it, occurs in several documents.
-
-An edge that has the same neighbours wherever it occurs can't branch.  Runs of
-such edges, found by their coordinates in the first document that has them, are
-compacted into one path.  A document that has a path's first edge then has all
-of it, so documents meet the paths by their first edges only.
+Every ``WINDOW`` consecutive words of a document are an edge of the graph.  The
+smallest hash of ``GRAM`` words in a window is its anchor.  Equal windows have
+equal anchors, so a window is looked at only if several documents have its
+anchor.
+
+Windows that follow each other with the same anchor form a path.  If a path's
+anchor occurs in no other path, it can't branch, and the path is compared as a
+whole, by one row for each document that has it.  Only the paths at branching
+anchors, where passages begin, end or were edited, are taken apart into single
+windows, once for each different path.  What each document repeats is then put
+together again into long spans by its coordinates.
 """
 
 from __future__ import annotations
@@ -18,18 +20,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadsight.llm.shingles import EXACT, hashed_pieces, mix, rolled
 from roadsight.llm.tables import documents, small_or_shuffled, stored
 
 WINDOW, GRAM = 13, 5
-#: Shared anchors, of 8 bytes each, that may be broadcast.
-BROADCAST_ANCHORS = 4_000_000
+#: Rows, or array entries, of a few numbers each that may be broadcast.
+BROADCAST_ENTRIES = 8_000_000
 
 _WORD = re.compile(r"[^ \t-\r]+")
-_SEED = np.uint64(0x7C3A9D1B5E42F681)
 
 
 def _anchors(hashes: np.ndarray) -> np.ndarray:
@@ -52,81 +53,95 @@ def _windows(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarr
 
 
 def _all_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The anchors of every document, mostly once each."""
     for batch in batches:
         doc_ids = batch.column(0).to_numpy()
         for hashes, at, owner, _ in _windows(batch.column(1)):
             if len(at):
                 anchor = _anchors(hashes)[at]
-                new = np.append(True, (anchor[1:] != anchor[:-1]) | (owner[1:] != owner[:-1]))
-                yield pa.RecordBatch.from_arrays([pa.array(anchor[new].view(np.int64)), pa.array(doc_ids[owner[new]])], names=["anchor", "doc_id"])
+                once = np.unique(mix(anchor + owner.astype(np.uint64)), return_index=True)[1]
+                yield pa.RecordBatch.from_arrays([pa.array(anchor[once].view(np.int64)), pa.array(doc_ids[owner[once]])], names=["anchor", "doc_id"])
 
 
-def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The windows with one of the document's shared anchors, each with a hash of the words next to it."""
-    names = ["key", "check", "doc_id", "at", "around"]
+def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of windows with the same anchor, for the anchors that a document shares with others."""
+    names = ["anchor", "path", "doc_id", "text_hash", "at", "windows"]
     for batch in batches:
-        doc_ids, shared = batch.column(0).to_numpy(), batch.column(2)
+        doc_ids, text_hashes, shared = batch.column(0).to_numpy(), batch.column(2).to_numpy(), batch.column(3)
         lengths = np.diff(shared.offsets.to_numpy())
         marks = mix(shared.flatten().to_numpy().view(np.uint64) + np.repeat(np.arange(len(lengths)), lengths).astype(np.uint64))
         for hashes, at, owner, begins in _windows(batch.column(1)):
             if not len(at):
                 continue
-            chosen = np.isin(mix(_anchors(hashes)[at] + owner.astype(np.uint64)), marks)
-            at, owner = at[chosen], owner[chosen]
-            padded = np.concatenate([hashes[:1], hashes, hashes[-1:]])
-            starts, ends = np.zeros(len(hashes) + 1, bool), np.zeros(len(hashes) + 1, bool)
-            starts[begins[:-1]], ends[begins[1:]] = True, True
-            before = np.where(starts[at], np.uint64(0), padded[at])
-            after = np.where(ends[at + WINDOW], np.uint64(0), padded[at + WINDOW + 1])
-            place = at - begins[np.searchsorted(begins, at, "right") - 1]
-            columns = [mix(rolled(hashes, WINDOW)[at]), mix(rolled(mix(hashes ^ _SEED), WINDOW)[at]), doc_ids[owner], place, mix(mix(before) + after)]
-            yield pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in columns], names=names)
+            anchor = _anchors(hashes)[at]
+            starts = np.flatnonzero(np.append(True, (anchor[1:] != anchor[:-1]) | (owner[1:] != owner[:-1])))
+            sizes = np.diff(np.append(starts, len(at)))
+            chosen = np.isin(mix(anchor[starts] + owner[starts].astype(np.uint64)), marks)
+            if not chosen.any():
+                continue
+            keys = mix(rolled(hashes, WINDOW)[at])
+            path, first = np.add.reduceat(keys, starts)[chosen], starts[chosen]
+            place = at[first] - begins[np.searchsorted(begins, at[first], "right") - 1]
+            windows = pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes[chosen])).astype(np.int32), keys[np.repeat(chosen, sizes)].view(np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [*(pa.array(c.view(np.int64)) for c in (anchor[first], path, doc_ids[owner[first]], text_hashes[owner[first]], place)), windows], names=names)
+
+
+def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join runs of repeated windows into spans of words, from ``starts`` up to ``ends``."""
+    for batch in batches:
+        found = []
+        for runs in batch.column(2):
+            at, n = (runs.values.field(k).to_numpy() for k in range(2))
+            order = np.argsort(at)
+            start, end = at[order], np.maximum.accumulate(at[order] + n[order] + WINDOW - 1)
+            new = np.append(True, start[1:] > end[:-1])
+            found.append((start[new], end[np.append(new[1:], True)]))
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *(pa.array([f[k] for f in found], pa.list_(pa.int64())) for k in range(2))],
+                                         names=["doc_id", "text_hash", "starts", "ends"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = ["doc_id", "text", "n_words", "n_removed"]
     for batch in batches:
-        texts, paths, done = batch.column(1), batch.column(2), 0
-        for hashes, begins in hashed_pieces(texts, EXACT):
-            found = []
-            for i, text, own in zip(range(len(begins) - 1), texts.slice(done, len(begins) - 1), paths.slice(done, len(begins) - 1), strict=True):
-                words = _WORD.findall(text.as_py() or "")
-                n_words = len(words)
-                if own.is_valid and n_words >= WINDOW:
-                    starts, lengths = (own.values.field(k).to_numpy() for k in range(2))
-                    order = np.argsort(starts)
-                    keys = mix(rolled(hashes[begins[i]:begins[i + 1]], WINDOW)).view(np.int64)
-                    place = np.minimum(np.searchsorted(starts, keys, sorter=order), len(starts) - 1)
-                    at = np.flatnonzero(starts[order[place]] == keys)
-                    change = np.zeros(n_words + 1, np.int64)
-                    np.add.at(change, at, 1)
-                    np.add.at(change, at + lengths[order[place[at]]] + WINDOW - 1, -1)
-                    words = [words[k] for k in np.flatnonzero(np.cumsum(change[:-1]) == 0)]
-                found.append((" ".join(words) if text.is_valid else None, n_words, n_words - len(words)))
-            yield pa.RecordBatch.from_arrays([batch.column(0).slice(done, len(found)), *(pa.array(c, k) for c, k in zip(
-                zip(*found, strict=True), (pa.string(), pa.int64(), pa.int64()), strict=True))], names=["doc_id", "text", "n_words", "n_removed"])
-            done += len(found)
-
-
-def repeated_paths(docs: DataFrame) -> DataFrame:
-    """``doc_id, key, n``: the paths of ``n`` windows, by the hash of their first one, that an earlier document has too."""
+        for at in range(0, batch.num_rows, 500):
+            part, found = batch.slice(at, 500), []
+            for text, starts, ends in zip(*(part.column(k).to_pylist() for k in range(1, 4)), strict=True):
+                words = _WORD.findall(text or "")
+                kept = words if starts is None else [w for a, b in zip([0, *ends], [*starts, len(words)], strict=True) for w in words[a:b]]
+                found.append((None if text is None else " ".join(kept), len(words), len(words) - len(kept)))
+            columns = zip(zip(*found, strict=True), (pa.string(), pa.int64(), pa.int64()), strict=True)
+            yield pa.RecordBatch.from_arrays([part.column(0), *(pa.array(c, kind) for c, kind in columns)], names=names)
+
+
+def _light(table: DataFrame, entries: str) -> DataFrame:
+    """Mark a stored table for broadcast if its arrays have few entries in all."""
+    return F.broadcast(table) if (table.agg(F.sum(F.size(entries))).first()[0] or 0) <= BROADCAST_ENTRIES else table
+
+
+def repeated_spans(docs: DataFrame) -> DataFrame:
+    """``doc_id, text_hash, starts, ends``: the spans of words in each document that earlier documents have too."""
     anchors = docs.mapInArrow(_all_anchors, "anchor long, doc_id long")
-    shared = stored(anchors.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select("anchor"),
-                    "shared_anchors")
-    marks = stored(anchors.join(small_or_shuffled(shared, BROADCAST_ANCHORS), "anchor", "left_semi").groupBy("doc_id").agg(
+    shared = stored(anchors.groupBy("anchor").count().where("count > 1").select("anchor"), "shared_anchors")
+    marks = stored(anchors.join(small_or_shuffled(shared, BROADCAST_ENTRIES), "anchor", "left_semi").groupBy("doc_id").agg(
         F.collect_set("anchor").alias("anchors")), "marked_documents")
-    light = (marks.agg(F.sum(F.size("anchors"))).first()[0] or 0) <= BROADCAST_ANCHORS
-    edges = stored(docs.join(F.broadcast(marks) if light else marks, "doc_id").select("doc_id", "text", "anchors").mapInArrow(
-        _edges, "key long, check long, doc_id long, at long, around long"), "edges")
+    paths = stored(docs.join(_light(marks, "anchors"), "doc_id").select("doc_id", "text", F.xxhash64("text").alias("text_hash"), "anchors").mapInArrow(
+        _paths, "anchor long, path long, doc_id long, text_hash long, at long, windows array<long>"), "paths")
+
+    kinds = stored(paths.groupBy("path", "anchor").agg(F.min("doc_id").alias("source"), F.count("*").alias("n")), "kinds_of_paths")
+    branching = stored(kinds.groupBy("anchor").count().where("count > 1").select("anchor", F.lit(True).alias("branching")), "branching_anchors")
+    wanted = stored(kinds.join(small_or_shuffled(branching, BROADCAST_ENTRIES), "anchor", "left").where("n > 1 or branching").drop("n"), "paths_to_compare")
+    met = paths.join(small_or_shuffled(wanted, BROADCAST_ENTRIES // 2), ["path", "anchor"])
+    whole = met.where("doc_id > source").select("doc_id", "text_hash", "at", F.size("windows").cast("long").alias("n"))
 
-    repeated = edges.groupBy("key", "check").agg(
-        F.min("doc_id").alias("source"), F.max("doc_id").alias("last"), F.min_by("at", "doc_id").alias("at"),
-        (F.min("around") == F.max("around")).alias("plain")).where("source < last")
-    order = Window.partitionBy("source").orderBy("at")
-    goes_on = F.col("plain") & F.lag("plain", 1, False).over(order) & (F.lag("at").over(order) == F.col("at") - 1)
-    numbered = repeated.withColumn("new", (~goes_on).cast("int")).withColumn("path", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    paths = stored(numbered.groupBy("source", "path").agg(
-        F.min_by("key", "at").alias("key"), F.min_by("check", "at").alias("check"), F.count("*").alias("n")).drop("path"), "paths")
-    return edges.join(small_or_shuffled(paths), ["key", "check"]).where("doc_id > source").select("doc_id", "key", "n")
+    windows = stored(met.where("doc_id = source and branching").select("anchor", "doc_id", "text_hash", "at", F.posexplode("windows").alias("nth", "window")),
+                     "single_windows")
+    first = stored(windows.groupBy("window", "anchor").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last")).where("source < last").drop("last"),
+                   "repeated_windows")
+    single = windows.join(small_or_shuffled(first, BROADCAST_ENTRIES // 2), ["window", "anchor"]).where("doc_id > source").select(
+        "doc_id", "text_hash", F.col("at") + F.col("nth"), F.lit(1).cast("long"))
+    return stored(whole.union(single).groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("at", "n")).alias("runs")).mapInArrow(
+        _spans, "doc_id long, text_hash long, starts array<long>, ends array<long>"), "repeated_spans")
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -134,7 +149,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     Returns per row ``doc_id``, ``text`` (the words left, with single spaces),
     ``n_words`` (before) and ``n_removed``. Words are what stands between ASCII
-    white space, compared unchanged, by two 64-bit hashes of each window.
+    white space, compared unchanged, by 64-bit hashes of the window and its anchor.
 
     All windows are judged on the input, so a passage stays where it occurs
     first and nowhere else. Repeats within a document stay, and so do those
@@ -142,10 +157,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     null text stays null, with 0 words. An empty table gives an empty result.
     """
     plain = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    cuts = stored(repeated_paths(plain.where("doc_id is not null and text is not null")).groupBy("doc_id").agg(
-        F.collect_set(F.struct("key", "n")).alias("paths")), "repeats")
-    return plain.join(cuts, "doc_id", "left").select("doc_id", "text", "paths").mapInArrow(
-        _cut, "doc_id long, text string, n_words long, n_removed long")
+    spans = repeated_spans(plain.where("doc_id is not null and text is not null"))
+    return plain.withColumn("text_hash", F.xxhash64("text")).join(_light(spans, "starts"), ["doc_id", "text_hash"], "left").select(
+        "doc_id", "text", "starts", "ends").mapInArrow(_cut, "doc_id long, text string, n_words long, n_removed long")
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
