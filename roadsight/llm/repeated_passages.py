@@ -27,8 +27,8 @@ from roadsight.llm.shingles import EXACT, hashed_pieces, mix, rolled
 from roadsight.llm.tables import documents, small_or_shuffled, stored
 
 WINDOW, GRAM = 13, 5
-#: Rows, or array entries, of a few numbers each that may be broadcast.
-BROADCAST_ENTRIES = 8_000_000
+#: Rows of a single number, and entries of arrays in a table, that may be broadcast.
+BROADCAST_ROWS, BROADCAST_ENTRIES = 4_000_000, 8_000_000
 
 _WORD = re.compile(r"[^ \t-\r]+")
 
@@ -65,7 +65,7 @@ def _all_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of windows with the same anchor, for the anchors that a document shares with others."""
-    names = ["anchor", "path", "doc_id", "text_hash", "at", "windows"]
+    names = ["anchor", "path", "doc_id", "text_hash", "at", "n", "windows"]
     for batch in batches:
         doc_ids, text_hashes, shared = batch.column(0).to_numpy(), batch.column(2).to_numpy(), batch.column(3)
         lengths = np.diff(shared.offsets.to_numpy())
@@ -84,7 +84,7 @@ def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             place = at[first] - begins[np.searchsorted(begins, at[first], "right") - 1]
             windows = pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes[chosen])).astype(np.int32), keys[np.repeat(chosen, sizes)].view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [*(pa.array(c.view(np.int64)) for c in (anchor[first], path, doc_ids[owner[first]], text_hashes[owner[first]], place)), windows], names=names)
+                [*(pa.array(c.view(np.int64)) for c in (anchor[first], path, doc_ids[owner[first]], text_hashes[owner[first]], place, sizes[chosen])), windows], names=names)
 
 
 def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,22 +123,21 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     """``doc_id, text_hash, starts, ends``: the spans of words in each document that earlier documents have too."""
     anchors = docs.mapInArrow(_all_anchors, "anchor long, doc_id long")
     shared = stored(anchors.groupBy("anchor").count().where("count > 1").select("anchor"), "shared_anchors")
-    marks = stored(anchors.join(small_or_shuffled(shared, BROADCAST_ENTRIES), "anchor", "left_semi").groupBy("doc_id").agg(
+    marks = stored(anchors.join(small_or_shuffled(shared, BROADCAST_ROWS), "anchor", "left_semi").groupBy("doc_id").agg(
         F.collect_set("anchor").alias("anchors")), "marked_documents")
     paths = stored(docs.join(_light(marks, "anchors"), "doc_id").select("doc_id", "text", F.xxhash64("text").alias("text_hash"), "anchors").mapInArrow(
-        _paths, "anchor long, path long, doc_id long, text_hash long, at long, windows array<long>"), "paths")
+        _paths, "anchor long, path long, doc_id long, text_hash long, at long, n long, windows array<long>"), "paths")
 
-    kinds = stored(paths.groupBy("path", "anchor").agg(F.min("doc_id").alias("source"), F.count("*").alias("n")), "kinds_of_paths")
-    branching = stored(kinds.groupBy("anchor").count().where("count > 1").select("anchor", F.lit(True).alias("branching")), "branching_anchors")
-    wanted = stored(kinds.join(small_or_shuffled(branching, BROADCAST_ENTRIES), "anchor", "left").where("n > 1 or branching").drop("n"), "paths_to_compare")
-    met = paths.join(small_or_shuffled(wanted, BROADCAST_ENTRIES // 2), ["path", "anchor"])
-    whole = met.where("doc_id > source").select("doc_id", "text_hash", "at", F.size("windows").cast("long").alias("n"))
+    kinds = stored(paths.groupBy("path", "anchor").agg(F.min("doc_id").alias("source"), F.count("*").alias("n_documents")), "kinds_of_paths")
+    branching = small_or_shuffled(stored(kinds.groupBy("anchor").count().where("count > 1").select("anchor"), "branching_anchors"), BROADCAST_ROWS)
+    whole = paths.select("path", "anchor", "doc_id", "text_hash", "at", "n").join(
+        kinds.where("n_documents > 1"), ["path", "anchor"]).where("doc_id > source").select("doc_id", "text_hash", "at", "n")
 
-    windows = stored(met.where("doc_id = source and branching").select("anchor", "doc_id", "text_hash", "at", F.posexplode("windows").alias("nth", "window")),
-                     "single_windows")
+    taken_apart = paths.join(branching, "anchor", "left_semi").join(kinds.join(branching, "anchor", "left_semi"), ["path", "anchor"]).where("doc_id = source")
+    windows = stored(taken_apart.select("anchor", "doc_id", "text_hash", "at", F.posexplode("windows").alias("nth", "window")), "single_windows")
     first = stored(windows.groupBy("window", "anchor").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last")).where("source < last").drop("last"),
                    "repeated_windows")
-    single = windows.join(small_or_shuffled(first, BROADCAST_ENTRIES // 2), ["window", "anchor"]).where("doc_id > source").select(
+    single = windows.join(first, ["window", "anchor"]).where("doc_id > source").select(
         "doc_id", "text_hash", F.col("at") + F.col("nth"), F.lit(1).cast("long"))
     return stored(whole.union(single).groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("at", "n")).alias("runs")).mapInArrow(
         _spans, "doc_id long, text_hash long, starts array<long>, ends array<long>"), "repeated_spans")
