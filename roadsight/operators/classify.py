@@ -88,7 +88,8 @@ class ForestSpec:
     num_trees: int = 100
     max_depth: int = 10
     subset: str = "2"
-    min_instances: int = 1
+    # Least share of the training rows in a leaf.
+    leaf_share: float = 0.0
     seed: int = SEED
     # Per-task histogram buffer; bounded so many concurrent tasks fit in an executor.
     max_memory_mb: int = 128
@@ -103,7 +104,7 @@ def forest_pipeline(features: list[str], label_col: str, labels: list[str], spec
     forest = RandomForestClassifier(
         featuresCol=f"{prefix}_features", labelCol=f"{prefix}_index", numTrees=spec.num_trees,
         maxDepth=spec.max_depth, featureSubsetStrategy=spec.subset, seed=spec.seed,
-        minInstancesPerNode=spec.min_instances, maxMemoryInMB=spec.max_memory_mb,
+        weightCol="n_rows", minWeightFractionPerNode=spec.leaf_share, maxMemoryInMB=spec.max_memory_mb,
         predictionCol=f"{prefix}_prediction",
         probabilityCol=f"{prefix}_probability", rawPredictionCol=f"{prefix}_raw")
     return Pipeline(stages=[indexer, assembler, forest])
@@ -111,16 +112,26 @@ def forest_pipeline(features: list[str], label_col: str, labels: list[str], spec
 
 # Fewest training rows in a leaf: class shares in it are then known to about 2.5 points.
 LEAF_ROWS = 400
-# A small training table still allows this many leaves.
-LEAST_LEAVES = 20
+# A small training table still allows this many leaves, and a large one no more than that.
+LEAST_LEAVES, MOST_LEAVES = 20, 400
 
 
 def fit_forest(train: DataFrame, features: list[str], label_col: str, labels: list[str],
                spec: ForestSpec, prefix: str) -> tuple[PipelineModel, int]:
-    """Fit the forest with leaves of at least ``LEAF_ROWS`` rows; returns it and the leaf size used."""
-    leaf = max(1, min(LEAF_ROWS, train.count() // LEAST_LEAVES))
-    sized = replace(spec, min_instances=leaf)
-    return forest_pipeline(features, label_col, labels, sized, prefix).fit(train), leaf
+    """Fit the forest; returns it and the fewest training rows of a leaf.
+
+    Equal rows are grouped first and weighted by their number. Time features
+    take few values, so the forest reads a bounded table, and has a bounded
+    number of leaves, however many incidents there are.
+    """
+    groups = train.groupBy(*features, label_col).agg(F.count(F.lit(1)).cast("double").alias("n_rows")).persist()
+    try:
+        n = groups.agg(F.sum("n_rows")).first()[0] or 0
+        leaf = max(1, min(LEAF_ROWS, int(n) // LEAST_LEAVES), int(n) // MOST_LEAVES)
+        sized = replace(spec, leaf_share=min(0.49, leaf / max(n, 1)))
+        return forest_pipeline(features, label_col, labels, sized, prefix).fit(groups), leaf
+    finally:
+        groups.unpersist()
 
 
 def model_labels(model: PipelineModel) -> list[str]:

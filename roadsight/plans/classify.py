@@ -500,7 +500,7 @@ def save_and_reload_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     for target, model in models.items():
         compare(target, model, rows, f"{target}_prediction")
     hourly, hourly_rows = fit_hourly_load(spark, tables_dir, registry)
-    compare("hourly_load", hourly, hourly_rows, "hourly_prediction")
+    compare("hourly_load", hourly, hourly_rows, "hourly_ratio")
     fc, stats, data = forecast.fit_forecaster(spark, tables_dir, registry)
     compare("forecaster", fc, data, "forecast_z")
     for name in ["label_dictionary", "forecaster_scaler", "forecaster_losses"]:
