@@ -13,10 +13,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadsight.llm.tables import documents, small_or_shuffled, stored
+from roadsight.llm.tables import documents
 
 DIMENSIONS = 512
 UNKNOWN = "und"
@@ -102,6 +103,27 @@ def learn(labelled: DataFrame) -> dict[str, np.ndarray]:
     return {lang: found[lang] for lang in sorted(found) if found[lang].any()}
 
 
+class Identifier:
+    """Finds the likeliest language of texts; one without a letter, and every text if no language was learned, is ``und``."""
+
+    def __init__(self, prototypes: dict[str, np.ndarray]) -> None:
+        self.names = np.array([*prototypes, UNKNOWN], object)
+        profiles = _unit(np.array([*prototypes.values()]).reshape(-1, DIMENSIONS))
+        self.mean = profiles.mean(axis=0) if len(prototypes) > 1 else np.zeros(DIMENSIONS)
+        self.centred = _unit(profiles - self.mean)
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Per text its language and a confidence from 0 to 1; of equal scores the alphabetically first language wins."""
+        best, scores = np.full(len(texts), len(self.names) - 1), np.zeros(len(texts))
+        for begin, rows in _pieces(texts) if len(self.centred) else ():
+            cosines = _unit(_unit(rows) - self.mean) @ self.centred.T
+            known = rows.any(axis=1)
+            at = slice(begin, begin + len(rows))
+            best[at] = np.where(known, cosines.argmax(axis=1), len(self.names) - 1)
+            scores[at] = np.where(known, (1 + np.clip(cosines.max(axis=1), -1, 1)) / 2, 0)
+        return self.names[best], scores
+
+
 def identify(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> DataFrame:
     """``doc_id, lang_pred, score`` for each row: the likeliest language and a confidence from 0 to 1.
 
@@ -109,22 +131,12 @@ def identify(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> DataFrame:
     text if no language was learned. Of equal scores the alphabetically first
     language wins. Repeated rows get equal answers; an empty table stays empty.
     """
-    names = np.array([*prototypes, UNKNOWN], object)
-    profiles = _unit(np.array([*prototypes.values()]).reshape(-1, DIMENSIONS))
-    mean = profiles.mean(axis=0) if len(prototypes) > 1 else np.zeros(DIMENSIONS)
-    centred = _unit(profiles - mean)
+    find = Identifier(prototypes)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            best, scores = np.full(batch.num_rows, len(names) - 1), np.zeros(batch.num_rows)
-            for begin, rows in _pieces(batch.column(1)) if len(prototypes) else ():
-                cosines = _unit(_unit(rows) - mean) @ centred.T
-                known = rows.any(axis=1)
-                at = slice(begin, begin + len(rows))
-                best[at] = np.where(known, cosines.argmax(axis=1), len(names) - 1)
-                scores[at] = np.where(known, (1 + np.clip(cosines.max(axis=1), -1, 1)) / 2, 0)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names[best], pa.string()), pa.array(scores)],
-                                             names=["doc_id", "lang_pred", "score"])
+            names, scores = find(batch.column(1))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(scores)], names=["doc_id", "lang_pred", "score"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         run, "doc_id long, lang_pred string, score double")
@@ -141,12 +153,24 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return identify(docs, learn(docs.where(~_held_out()))).select("doc_id", _held_out().alias("held_out"), "lang_pred", "score")
 
 
-def drop_unidentified(docs: DataFrame) -> DataFrame:
-    """The documents that are in some language, unchanged; null texts and those without letters go.
+def keep_identified(docs: DataFrame) -> DataFrame:
+    """The documents in some language, those without a ``lang`` now with the one that their text is in.
 
-    This needs no labels: without any, every text with a letter is in some language.
+    Languages are learned from the documents that have a ``lang``. Rows whose
+    text is null or has no letter go; each row is judged by itself, also if rows
+    share a doc_id. If no document has a ``lang``, all texts with letters stay
+    as they are.
     """
-    prototypes = learn(docs.where(~_held_out())) or {"any": np.ones(DIMENSIONS)}
-    found = identify(docs, prototypes)
-    odd = stored(found.where(F.col("lang_pred") == UNKNOWN).select("doc_id").distinct(), "unidentified")
-    return docs.join(small_or_shuffled(odd), "doc_id", "left_anti").select(docs.columns)
+    prototypes = learn(docs)
+    find = Identifier(prototypes or {"any": np.ones(DIMENSIONS)})
+    text, lang = docs.columns.index("text"), docs.columns.index("lang")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names, _ = find(batch.column(text))
+            if prototypes:
+                filled = pc.coalesce(batch.column(lang), pa.array(names, pa.string()))
+                batch = batch.set_column(lang, batch.schema.field(lang), filled)
+            yield batch.filter(pa.array(names != UNKNOWN))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -14,16 +14,16 @@ share neither with any other line have no partner, and emit no variants.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadsight.llm.tables import count_words, documents, free_name, let, small_or_shuffled, spaced_words, stored
 
-#: Shorter lines count as duplicates only if all words agree.
-MIN_WORDS = 8
+#: From so many words on, lines count as duplicates if they differ in one word; in shorter ones, one word is too large a part.
+NEAR_WORDS = 8
 
 
-def _anchors(line: Column, n_words: Column) -> Column:
+def _anchors(line: Column, n_words: Column, near_words: int) -> Column:
     """Hashes of the first and the last part of a line, a quarter to half of its words each.
 
     The length of the parts follows the power of two below the number of words;
@@ -36,7 +36,7 @@ def _anchors(line: Column, n_words: Column) -> Column:
 
     power = F.length(F.bin(n_words)) - 1
     exact = F.pow(F.lit(2), power) == n_words
-    return (F.when(n_words < MIN_WORDS, F.array().cast("array<bigint>"))
+    return (F.when(n_words < near_words, F.array().cast("array<bigint>"))
             .when(exact, F.concat(pair(power), pair(power - 1))).otherwise(pair(power)))
 
 
@@ -45,7 +45,7 @@ def _cut(line: Column, size: Column) -> Column:
     return F.call_function("substring_index", line, F.lit(" "), size)
 
 
-def first_places(docs: DataFrame) -> DataFrame:
+def first_places(docs: DataFrame, near_words: int = NEAR_WORDS) -> DataFrame:
     """Each distinct line once, with the place where it first occurs.
 
     Lines without words (blank ones, rulers) are never duplicates: each is its own.
@@ -54,7 +54,7 @@ def first_places(docs: DataFrame) -> DataFrame:
     keyed = lines.select("doc_id", "line_no", let(spaced_words(F.col("line")), lambda line: let(count_words(line), lambda n: F.struct(
         F.when(n == 0, F.col("doc_id")).otherwise(F.xxhash64(line)).alias("key"),
         F.when(n == 0, F.col("line_no")).otherwise(F.xxhash64(F.lit("second"), line)).alias("check"),
-        n.alias("n_words"), _anchors(line, n).alias("anchors")))).alias("line"))
+        n.alias("n_words"), _anchors(line, n, near_words).alias("anchors")))).alias("line"))
     return keyed.groupBy("line.key", "line.check", "line.n_words").agg(
         F.min(F.struct("doc_id", "line_no")).alias("place"), F.first("line.anchors").alias("anchors"))
 
@@ -73,14 +73,20 @@ def _near_candidates(docs: DataFrame, firsts: DataFrame) -> DataFrame:
 
 
 def _variants(lines: DataFrame) -> DataFrame:
-    """Hashed keys of every line less one word, and of the whole line (``gap`` -1)."""
-    def key(line: Column, n: Column, gap: Column) -> Column:
-        rest = F.trim(F.concat(_cut(line, gap), F.lit(" "), _cut(line, gap + 1 - n)))
-        return F.struct(gap.alias("gap"), F.xxhash64(F.when(gap < 0, line).otherwise(rest)).alias("key"))
+    """Hashed keys of every line less one word, and of the whole line (``gap`` -1).
 
-    keys = let(count_words(F.col("line")), lambda n: F.transform(
-        F.sequence(F.lit(-1), n - 1), lambda gap: key(F.col("line"), n, gap)))
-    return lines.select("place", F.explode(keys).alias("variant")).select("place", "variant.gap", "variant.key")
+    A key combines the hashes of all words with their positions. Hashes of the
+    words before a gap, and of those behind it moved up by one, come from running
+    totals, so a line costs one row per word.
+    """
+    words = lines.select("place", F.posexplode(F.split("line", " ")).alias("gap", "word")).select(
+        "place", "gap", F.xxhash64("word", "gap").alias("here"), F.xxhash64("word", F.col("gap") - 1).alias("moved"))
+    line = Window.partitionBy("place").orderBy("gap")
+    whole = Window.partitionBy("place")
+    before = F.coalesce(F.bit_xor("here").over(line.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    behind = F.bit_xor("moved").over(whole).bitwiseXOR(F.bit_xor("moved").over(line.rowsBetween(Window.unboundedPreceding, 0)))
+    return words.select("place", "gap", before.bitwiseXOR(behind).alias("key")).union(
+        words.groupBy("place").agg(F.lit(-1).alias("gap"), F.bit_xor("here").alias("key")))
 
 
 def _within_one_edit(a: Column, b: Column) -> Column:
@@ -113,7 +119,7 @@ def near_copies(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     return checked.where(_within_one_edit(F.col("words"), F.col("earlier_words"))).select("place").distinct()
 
 
-def deduplicate_lines(docs: DataFrame) -> DataFrame:
+def deduplicate_lines(docs: DataFrame, near_words: int = NEAR_WORDS) -> DataFrame:
     """Remove the lines of ``text`` that repeat an earlier line of the corpus.
 
     Returns the input's rows and columns with ``text`` shortened, and two more
@@ -121,13 +127,13 @@ def deduplicate_lines(docs: DataFrame) -> DataFrame:
     the input has it.
 
     Words are compared without ASCII punctuation and case. Lines of fewer than
-    ``MIN_WORDS`` words go only if all words agree; lines without words stay.
+    ``near_words`` words go only if all words agree; lines without words stay.
     A document whose every line is a repeat keeps its row, with an empty text.
     A null text stays null, with 0 lines. Rows that share a doc_id count as one
     document: what stays in one stays in all. An empty table stays empty.
     """
     plain = docs.select("doc_id", "text").where("text is not null")
-    firsts = stored(first_places(plain), "first_lines")
+    firsts = stored(first_places(plain, near_words), "first_lines")
     copies = stored(near_copies(plain, firsts), "near_copies")
     kept = firsts.select("place").join(small_or_shuffled(copies), "place", "left_anti").groupBy("place.doc_id").agg(
         F.sort_array(F.collect_list("place.line_no")).alias("kept"))

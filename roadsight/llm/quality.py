@@ -21,8 +21,8 @@ from roadsight.llm.tables import documents
 CHUNK, OVERLAP = 512, 64
 WIDTH, STRIDE = 8, 4
 EMBEDDING, FILTERS = 8, 16
-#: Most labelled documents learned from, and most chunks of each, spread over its whole text.
-TRAINING_DOCUMENTS, TRAINING_CHUNKS = 3000, 16
+#: Most labelled documents learned from, each with its whole text.
+TRAINING_DOCUMENTS = 3000
 EPOCHS, BATCH, RATE = 12, 32, 0.01
 THRESHOLD = 0.3
 #: Chunks worked on together.
@@ -64,10 +64,14 @@ class Network:
 
     def pooled(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Per chunk the strongest response of each filter, and where it was."""
-        response = np.ascontiguousarray(self._windows(rows)).reshape(-1, WIDTH * EMBEDDING) @ self.filters
-        response = response.reshape(len(rows), _PLACES, FILTERS)
-        where = response.argmax(axis=1)
-        return np.maximum(np.take_along_axis(response, where[:, None], axis=1)[:, 0] + self.biases, 0), where
+        strongest, where = np.empty((len(rows), FILTERS), np.float32), np.empty((len(rows), FILTERS), np.int64)
+        for at in range(0, len(rows), BLOCK):
+            part = slice(at, at + BLOCK)
+            response = np.ascontiguousarray(self._windows(rows[part])).reshape(-1, WIDTH * EMBEDDING) @ self.filters
+            response = response.reshape(-1, _PLACES, FILTERS)
+            where[part] = response.argmax(axis=1)
+            strongest[part] = np.take_along_axis(response, where[part][:, None], axis=1)[:, 0]
+        return np.maximum(strongest + self.biases, 0), where
 
     def strongest(self, rows: np.ndarray) -> np.ndarray:
         response = np.ascontiguousarray(self._windows(rows)).reshape(-1, WIDTH * EMBEDDING) @ self.filters
@@ -129,15 +133,6 @@ class Network:
         return self
 
 
-def _training_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for text, quality in zip(batch.column(0), batch.column(1), strict=True):
-            own = chunks((text.as_py() or "").encode())
-            own = own[np.unique(np.linspace(0, len(own) - 1, min(len(own), TRAINING_CHUNKS)).astype(int))]
-            yield pa.RecordBatch.from_arrays([pa.array([own.tobytes()], pa.binary()), pa.array([quality.as_py()], pa.int32())],
-                                             names=["chunks", "quality"])
-
-
 def learn(docs: DataFrame, labels: DataFrame) -> Network:
     """Fit the network to at most ``TRAINING_DOCUMENTS`` documents with a 0 or 1 in ``labels.quality``.
 
@@ -146,10 +141,8 @@ def learn(docs: DataFrame, labels: DataFrame) -> Network:
     known = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"))
     drawn = known.join(docs.select("doc_id").distinct(), "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
     sample = docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(drawn), "doc_id").select("text", "quality")
-    rows = sample.mapInArrow(_training_chunks, "chunks binary, quality int").collect()
-    rows.sort(key=lambda r: (r["quality"], bytes(r["chunks"])))  # the order of rows must not matter
-    return Network.random().fit([np.frombuffer(r["chunks"], np.int16).reshape(-1, CHUNK) for r in rows],
-                                np.array([r["quality"] for r in rows], np.float32))
+    rows = sorted((r["quality"], (r["text"] or "").encode()) for r in sample.collect())  # the order of rows must not matter
+    return Network.random().fit([chunks(text) for _, text in rows], np.array([label for label, _ in rows], np.float32))
 
 
 def score_quality(docs: DataFrame, network: Network) -> DataFrame:

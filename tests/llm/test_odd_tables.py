@@ -36,8 +36,16 @@ def test_odd_and_empty_tables(spark, odd, name):
     assert OPERATORS[name](odd.limit(0)).count() == 0
 
 
-def test_unlabelled_texts_with_letters_are_kept(spark, odd):
-    assert sorted(r.doc_id for r in language.drop_unidentified(odd).collect()) == [1, 1, 4]
+def test_language_stage_judges_row_by_row(spark, odd):
+    """Unlabelled tables keep all texts with letters; else missing languages are filled in from the text."""
+    assert sorted((r.doc_id, r.lang) for r in language.keep_identified(odd).collect()) == [(1, None), (1, None), (4, None)]
+    docs = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet").where("lang is not null and n_chars > 100")
+    hidden = F.col("doc_id") % 3 == 0
+    twice = docs.where(hidden).limit(1).withColumn("text", F.lit(None).cast("string"))
+    kept = language.keep_identified(docs.withColumn("lang", F.when(~hidden, F.col("lang"))).union(twice))
+    assert kept.count() == docs.count() and kept.columns == docs.columns
+    both = kept.join(docs.select("doc_id", F.col("lang").alias("true_lang")), "doc_id")
+    assert both.where(hidden).agg(F.avg((F.col("lang") == F.col("true_lang")).cast("int"))).first()[0] > 0.98
 
 
 def test_stages_keep_columns_and_the_pipeline_runs(spark, odd):

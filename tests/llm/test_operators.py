@@ -128,6 +128,13 @@ def test_line_dedup_equals_comparing_all_lines(spark):
     assert all(r.n_chars == len(r.text) for r in got[:-1])
 
 
+def test_near_lines_begin_at_a_length_and_may_be_very_long(spark):
+    long = [f"w{i}" for i in range(100_000)]
+    texts = ["a b c d", "a b x d", " ".join(long), " ".join([*long[:50_000], "added", *long[50_000:]])]
+    got = {n: [r.n_removed for r in lines.deduplicate_lines(documents(spark, texts), n).orderBy("doc_id").collect()] for n in (4, 5)}
+    assert got == {4: [0, 1, 0, 1], 5: [0, 0, 0, 1]}
+
+
 def test_decontamination_finds_other_figures(spark):
     question = "A train leaves at 9 with 40 passengers and after 40 minutes the driver says to Anna that all 40 are tired"
     docs = documents(spark, [
@@ -266,22 +273,37 @@ def test_pseudonyms_keep_format_link_values_and_can_be_restored(spark):
     assert sorted(pseudonyms.permute(i, 1000, b"k", "x") for i in range(1000)) == list(range(1000))
 
 
+def plain_winnowing(grams):
+    """Positions of the smallest hash of each window, the rightmost of equal ones."""
+    width = winnowing.WINDOW
+    windows = [range(i, min(i + width, len(grams))) for i in range(max(1, len(grams) - width + 1) if grams else 0)]
+    return sorted({min(w, key=lambda i: (grams[i], -i)) for w in windows})
+
+
 def test_fingerprints_equal_plain_winnowing(spark):
-    texts = [prose(1, 100), "same words " * 40, "a b c d e", "a b", "", None]
-    kept = documents(spark, texts).select("doc_id", winnowing.fingerprint(F.col("text")).alias("kept")).select(
-        "doc_id", winnowing.positions(F.col("kept")).alias("at"), winnowing.hashes(F.col("kept")).alias("hashes"))
-    grams = documents(spark, texts).select("doc_id", F.explode(F.split(F.coalesce("text", F.lit("")), " ")).alias("w")).groupBy("doc_id").count()
-    assert grams.count() == len(texts)
-    for row in kept.collect():
-        w = WORDS.findall(texts[row.doc_id] or "")
-        n = max(1, len(w) - 4) if w else 0
-        # Every run of windows must hold a kept position, and equal hashes keep the rightmost.
-        for start in range(max(1, n - 7) if n else 0):
-            assert any(start <= p < start + 8 for p in row["at"])
-        assert len(row["at"]) <= n and row["at"] == sorted(row["at"])
-    assert kept.where("doc_id = 1").first()["at"][0] in (6, 7)
-    both = documents(spark, texts).select(winnowing.fingerprint(F.col("text")).alias("a"), winnowing.fingerprint(F.concat(F.coalesce("text", F.lit("")), F.lit(""))).alias("b"))
-    assert all(r[0] == 1 for r in both.select(winnowing.likeness(F.col("a"), F.col("b"))).collect())
+    texts = [prose(1, 300), "same words " * 40, prose(2, 12), prose(3, 11), "a b c d e", "a b", "", None, "?!"]
+    docs = documents(spark, texts)
+    got = docs.select("doc_id", winnowing.fingerprint(F.col("text")).alias("kept")).select(
+        "doc_id", "kept", winnowing.positions(F.col("kept")).alias("at")).orderBy("doc_id").collect()
+    split = [WORDS.findall((t or "").lower()) for t in texts]
+    runs = [(i, at, *(w[at:at + 5] + [None] * 5)[:5]) for i, w in enumerate(split) for at in range(max(1, len(w) - 4) if w else 0)]
+    hashed = spark.createDataFrame(runs, "doc int, at int, a string, b string, c string, d string, e string").select(
+        "doc", "at", F.shiftrightunsigned(F.xxhash64("a", "b", "c", "d", "e"), winnowing.POSITION_BITS + 1).alias("h")).orderBy("doc", "at").collect()
+    for row in got:
+        grams = [h.h for h in hashed if h.doc == row.doc_id]
+        assert row["at"] == plain_winnowing(grams)
+        assert [k >> winnowing.POSITION_BITS for k in row.kept] == [grams[i] for i in row["at"]]
+
+
+def test_likeness_is_the_share_of_common_hashes(spark):
+    pairs = [(prose(1, 200), prose(1, 200)), ("", None), (prose(1, 100), ""), (prose(1, 200), prose(1, 100) + " " + prose(4, 100))]
+    one, two = (winnowing.fingerprint(F.col(c)) for c in "ab")
+    rows = spark.createDataFrame(pairs, "a string, b string").select(
+        winnowing.likeness(one, two).alias("likeness"), winnowing.hashes(one).alias("x"), winnowing.hashes(two).alias("y")).collect()
+    for r in rows:
+        x, y = set(r.x), set(r.y)
+        assert r.likeness == (len(x & y) / len(x | y) if x | y else 1)
+    assert [r.likeness for r in rows[:3]] == [1, 1, 0] and 0.1 < rows[3].likeness < 0.9
 
 
 def test_licence_phrases_and_templates(spark):
