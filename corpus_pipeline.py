@@ -14,8 +14,8 @@ from roadsight.llm.tables import documents, stored
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents in some language; null texts and those without a letter go."""
-    return language.drop_unidentified(docs)
+    """Documents in some language, missing languages filled in; null texts and those without a letter go."""
+    return language.keep_identified(docs)
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -55,13 +55,15 @@ def label_dictionary(clean: DataFrame) -> DataFrame:
     Integers sort numerically (2 before 10), offence codes as text in binary order.
     """
     rows = labelled_rows(clean)
-    long = rows.select(F.explode(F.array(*[
-        F.struct(F.lit(t).alias("target"), F.col(c).cast("string").alias("label"),
-                 (F.col(c).cast("double") if t in NUMERIC_TARGETS else F.lit(None).cast("double"))
-                 .alias("num"))
-        for t, c in TARGETS.items()])).alias("r")).select("r.*").distinct()
-    w = Window.partitionBy("target").orderBy(F.col("num").asc_nulls_last(), F.col("label").asc())
-    return long.select("target", (F.row_number().over(w) - 1).cast("int").alias("label_index"), "label")
+    return numbered_labels(rows.select(F.explode(F.array(*[
+        F.struct(F.lit(t).alias("target"), F.col(c).cast("string").alias("label")) for t, c in TARGETS.items()])).alias("r")).select("r.*").distinct())
+
+
+def numbered_labels(classes: DataFrame) -> DataFrame:
+    """Number the distinct ``target, label`` rows of each target, as in :func:`label_dictionary`."""
+    num = F.when(F.col("target").isin(*NUMERIC_TARGETS), F.col("label")).cast("double")
+    w = Window.partitionBy("target").orderBy(num.asc_nulls_last(), F.col("label").asc())
+    return classes.select("target", (F.row_number().over(w) - 1).cast("int").alias("label_index"), "label")
 
 
 def hotspot_features(labelled: DataFrame) -> DataFrame:
@@ -116,6 +118,11 @@ LEAF_ROWS = 400
 LEAST_LEAVES, MOST_LEAVES = 20, 400
 
 
+def leaf_rows(n: int) -> int:
+    """The fewest of ``n`` training rows in a leaf."""
+    return max(1, min(LEAF_ROWS, n // LEAST_LEAVES), n // MOST_LEAVES)
+
+
 def fit_forest(train: DataFrame, features: list[str], label_col: str, labels: list[str],
                spec: ForestSpec, prefix: str) -> tuple[PipelineModel, int]:
     """Fit the forest; returns it and the fewest training rows of a leaf.
@@ -126,8 +133,8 @@ def fit_forest(train: DataFrame, features: list[str], label_col: str, labels: li
     """
     groups = train.groupBy(*features, label_col).agg(F.count(F.lit(1)).cast("double").alias("n_rows")).persist()
     try:
-        n = groups.agg(F.sum("n_rows")).first()[0] or 0
-        leaf = max(1, min(LEAF_ROWS, int(n) // LEAST_LEAVES), int(n) // MOST_LEAVES)
+        n = int(groups.agg(F.sum("n_rows")).first()[0] or 0)
+        leaf = leaf_rows(n)
         sized = replace(spec, leaf_share=min(0.49, leaf / max(n, 1)))
         return forest_pipeline(features, label_col, labels, sized, prefix).fit(groups), leaf
     finally:

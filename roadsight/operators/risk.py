@@ -122,6 +122,35 @@ def risk_from_days(days: DataFrame, q: float = HOTSPOT_QUANTILE) -> DataFrame:
     return score_profile(location_profile(days), active_days, q)
 
 
+def risk_history(days: DataFrame, q: float = HOTSPOT_QUANTILE) -> DataFrame:
+    """Each site's risk at the end of every month, from all incidents up to then.
+
+    ``days`` comes stored from :func:`site_days`. ``change`` tells when a site
+    became a hotspot (``entered``) or stopped being one (``left``). Windows see
+    one row per site and month.
+    """
+    dow, r = F.weekday("date"), F.col("rows")
+    sums = {"incident_count": F.sum("coded"), "weekend_count": F.sum(F.when(dow >= 5, r).otherwise(0)), "_rows": F.sum(r), "_s1": F.sum(r * dow)}
+    monthly = days.where("location_id is not null").groupBy("location_id", F.trunc("date", "month").alias("month")).agg(
+        *(v.alias(k) for k, v in sums.items()))
+    span = one_row(days.agg(F.trunc(F.min("date"), "month").alias("first"), F.trunc(F.max("date"), "month").alias("last")))
+    spine = monthly.groupBy("location_id").agg(F.min("month").alias("first")).select(
+        "location_id", F.explode(F.sequence("first", F.lit(span.last), F.expr("interval 1 month"))).alias("month"))
+    upto = Window.partitionBy("location_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    totals = spine.join(monthly, ["location_id", "month"], "left").select("location_id", "month", *(F.sum(k).over(upto).alias(k) for k in sums))
+    n = F.col("incident_count")
+    scored = cut_lineage(totals.withColumn("risk_score", F.lit(W_TOTAL) * n + F.lit(W_WEEKEND) * F.col("weekend_count")
+                                           + F.lit(W_EARLY) * (F.lit(7) - F.col("_s1") / F.col("_rows")) * n))
+    bounds = scored.groupBy("month").agg(F.percentile("incident_count", F.lit(q)).alias("threshold"), F.min("risk_score").alias("lo"), F.max("risk_score").alias("hi"))
+    flagged = scored.join(bounds, "month").withColumn("is_hotspot", hotspot_flag(n, F.col("threshold")))
+    ranks = Window.partitionBy("month").orderBy(F.round("risk_score", 6).desc(), "location_id")
+    before = F.lag("is_hotspot", 1, 0).over(Window.partitionBy("location_id").orderBy("month"))
+    return flagged.select(
+        "month", "location_id", F.row_number().over(ranks).cast("int").alias("risk_rank"), n.cast("bigint").alias("incident_count"),
+        F.when(F.col("hi") > F.col("lo"), (F.col("risk_score") - F.col("lo")) / (F.col("hi") - F.col("lo"))).alias("normalized_risk"), "is_hotspot",
+        F.when(F.col("is_hotspot") > before, "entered").when(F.col("is_hotspot") < before, "left").alias("change"))
+
+
 def hotspot_threshold(clean: DataFrame, q: float = HOTSPOT_QUANTILE) -> DataFrame:
     """One row: the threshold, the number of locations and of hotspots."""
     counts = cut_lineage(location_counts(clean))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from roadsight.plans import approx, classify, forecast, ingest, outlook, profile, series, sites, stream
+from roadsight.plans import approx, associations, classify, forecast, ingest, outlook, profile, series, sites, stream, validity
 
 JOBS = {
     # ingest and data quality
@@ -30,6 +30,8 @@ JOBS = {
     "modal_values": profile.modal_values,
     "non_numeric_offence_codes": profile.non_numeric_offence_codes,
     "incident_summary_statistics": profile.incident_summary_statistics,
+    "column_associations": associations.column_associations,
+    "site_box_plots": associations.site_box_plots,
     # sites
     "location_risk_ranking": sites.location_risk_ranking,
     "hotspot_threshold": sites.hotspot_threshold,
@@ -37,6 +39,7 @@ JOBS = {
     "location_risk_bands": sites.location_risk_bands,
     "hotspot_labels": sites.hotspot_labels,
     "location_pattern_vote": sites.location_pattern_vote,
+    "site_risk_history": sites.site_risk_history,
     # series
     "network_daily_counts": series.network_daily_counts,
     "daily_counts_by_location": series.daily_counts_by_location,
@@ -66,6 +69,7 @@ JOBS = {
     "confusion_matrix_hourly_mode": classify.confusion_matrix_hourly_mode,
     "classification_report_hourly_mode": classify.classification_report_hourly_mode,
     "accuracy_by_split_hourly_mode": classify.accuracy_by_split_hourly_mode,
+    "train_joint_classifier": classify.train_joint_classifier,
     "save_and_reload_models": classify.save_and_reload_models,
     # forecasting
     "build_forecast_features": forecast.build_forecast_features,
@@ -87,6 +91,7 @@ JOBS = {
     "train_linear_forecasters": forecast.train_linear_forecasters,
     "choose_series_forecaster": forecast.choose_series_forecaster,
     "forecast_history_completeness": forecast.forecast_history_completeness,
+    "reports_during_forecasts": validity.reports_during_forecasts,
     "site_patrol_plan": outlook.site_patrol_plan,
     "dashboard_display_feed": outlook.dashboard_display_feed,
     # streaming

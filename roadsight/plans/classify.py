@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadsight.operators import classify as ops
-from roadsight.operators import metrics, risk, series
+from roadsight.operators import joint_forest, metrics, risk, series
 from roadsight.operators.common import one_row
 from roadsight.operators.profile import modal_values, summary_statistics
 from roadsight.plans.ingest import COUNT_COLUMNS, load_clean
@@ -321,6 +321,48 @@ def train_target_classifiers(spark: SparkSession, tables_dir: str,
         "accuracy", "macro_f1", "weighted_f1", "majority_accuracy")
 
 
+def fit_joint_forest(spark: SparkSession, tables_dir: str, registry: ModelRegistry | None = None) -> tuple[DataFrame, DataFrame, int]:
+    """Fit and save one forest for site, vehicle type and offence together.
+
+    Saved are its splits, its answer for every moment it can tell apart, and the
+    label dictionary. Returns the labelled rows, the answers by ``cell`` (a
+    column per target) and the fewest training rows of a leaf.
+    """
+    registry = registry or registry_for(spark, tables_dir)
+    rows = _target_rows(spark, tables_dir).withColumn("cell", joint_forest.cell())
+    labels = rows.select(F.explode(F.array(*(F.struct(F.lit(t).alias("target"), F.col(f"{t}_label").alias("label")) for t in ops.TARGETS))).alias("r"), "cell", "split")
+    dictionary = _materialize(spark, ops.numbered_labels(labels.select("r.*").distinct()), "dictionary")
+    registry.save_table("label_dictionary", dictionary)
+    number = F.create_map(*(x for i, t in enumerate(ops.TARGETS) for x in (F.lit(t), F.lit(i))))
+    counts = labels.where("split = 'train'").groupBy("r.target", "r.label", "cell").agg(F.count("*").alias("n")).join(dictionary, ["target", "label"]).select(
+        number[F.col("target")].alias("target"), "label_index", "cell", "n")
+    leaf = ops.leaf_rows(rows.where("split = 'train'").count())
+    forest = joint_forest.Forest(TARGET_SPEC.num_trees, TARGET_SPEC.max_depth, TARGET_SPEC.seed)
+    stored = joint_forest.fit(counts, forest, leaf)
+    registry.save_table("joint_forest", joint_forest.splits(stored, forest), {"features": joint_forest.FEATURES, "min_leaf_rows": leaf})
+    found = joint_forest.answers(stored, forest).withColumn("target", F.element_at(F.array(*map(F.lit, ops.TARGETS)), F.col("target").cast("int") + 1))
+    named = found.join(dictionary, ["target", "label_index"]).groupBy("cell").pivot("target", list(ops.TARGETS)).agg(F.first("label"))
+    registry.save_table("joint_forest_answers", named)
+    return rows, registry.load("joint_forest_answers"), leaf
+
+
+def train_joint_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit the joint forest and report how often each target, and all three at once, are right on test rows."""
+    rows, found, _ = fit_joint_forest(spark, tables_dir)
+    labels = [f"{t}_label" for t in ops.TARGETS]
+    combinations = rows.groupBy("split", "cell", *labels).agg(F.count("*").alias("n"))
+    test = _materialize(spark, combinations.where("split = 'test'").join(found, "cell", "left"), "joint_test_rows")
+    right = {t: F.coalesce(F.col(t) == F.col(f"{t}_label"), F.lit(False)) for t in ops.TARGETS}
+    right["all"] = right["location"] & right["vehicle_type"] & right["offence"]
+    truth = {t: F.col(f"{t}_label") for t in ops.TARGETS} | {"all": F.to_json(F.array(*labels))}
+    long = test.select("n", F.inline(F.array(*(F.struct(F.lit(t).alias("target"), truth[t].alias("truth"), right[t].alias("right")) for t in right))))
+    classes = long.groupBy("target", "truth").agg(F.sum("n").alias("n"), F.sum(F.when(F.col("right"), F.col("n")).otherwise(0)).alias("right"))
+    n_train = rows.where("split = 'train'").count()
+    return classes.groupBy("target").agg(
+        F.lit(n_train).cast("bigint").alias("n_train"), F.sum("n").alias("n_test"), (F.sum("right") / F.sum("n")).alias("accuracy"),
+        (F.max("n") / F.sum("n")).alias("majority_accuracy"))
+
+
 def target_classifier_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _class_report(spark, tables_dir)[0]
 

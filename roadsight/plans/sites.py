@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadsight.operators import risk as ops
+from roadsight.operators.common import cut_lineage
 from roadsight.plans.ingest import CLEAN_INCIDENTS_SQL, CLEAN_SELECT_SQL, COUNT_COLUMNS, load_clean
 from roadsight.session import shared_dir
 from roadsight.sources.files import read_csv, write_csv
@@ -54,6 +55,24 @@ LOCATION_RISK_SQL = CLEAN_CTE_SQL + """
 
 LOCATION_RISK_RANKING_SQL = LOCATION_RISK_SQL + "SELECT * FROM risk"
 
+SITE_RISK_HISTORY_SQL = CLEAN_CTE_SQL + """
+, months AS (
+    SELECT unnest(generate_series(date_trunc('month', min(occurred_at)), date_trunc('month', max(occurred_at)), INTERVAL 1 MONTH))::DATE AS month FROM clean
+), prof AS (
+    SELECT month, location_id, count(offence_code) AS n, 0.6 * n + 0.2 * count(*) FILTER (WHERE isodow(occurred_at) >= 6)
+           + 0.2 * (7 - avg(isodow(occurred_at) - 1)) * n AS score
+    FROM months JOIN clean ON occurred_at < month + INTERVAL 1 MONTH WHERE location_id IS NOT NULL GROUP BY ALL
+), marked AS (
+    SELECT *, min(score) OVER m AS lo, max(score) OVER m AS hi,
+           CASE WHEN n >= round(quantile_cont(n, 0.8) OVER m, 9) THEN 1 ELSE 0 END AS is_hotspot
+    FROM prof WINDOW m AS (PARTITION BY month)
+), changed AS (SELECT *, lag(is_hotspot, 1, 0) OVER (PARTITION BY location_id ORDER BY month) AS before FROM marked)
+SELECT month, location_id, CAST(row_number() OVER (PARTITION BY month ORDER BY round(score, 6) DESC, location_id) AS INTEGER) AS risk_rank,
+       n AS incident_count, CASE WHEN hi > lo THEN (score - lo) / (hi - lo) END AS normalized_risk, is_hotspot,
+       CASE WHEN is_hotspot > before THEN 'entered' WHEN is_hotspot < before THEN 'left' END AS change
+FROM changed
+"""
+
 HOTSPOT_THRESHOLD_SQL = CLEAN_CTE_SQL + """
 , c AS (SELECT location_id, count(offence_code) AS n FROM clean
         WHERE location_id IS NOT NULL GROUP BY location_id),
@@ -148,3 +167,8 @@ def hotspot_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 def location_pattern_vote(spark: SparkSession, tables_dir: str) -> DataFrame:
     clean = load_clean(spark, tables_dir, [*COUNT_COLUMNS, "vehicle_type"])
     return ops.location_pattern_vote(clean, ops.top_risk_locations(ops.location_risk(clean)))
+
+
+def site_risk_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every site's risk month by month, and when it became a hotspot or stopped being one."""
+    return ops.risk_history(cut_lineage(ops.site_days(load_clean(spark, tables_dir, COUNT_COLUMNS))))

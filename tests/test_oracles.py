@@ -6,7 +6,7 @@ smallest regular one.
 
 import pytest
 
-from roadsight.plans import classify, forecast, ingest, outlook, profile, series, sites
+from roadsight.plans import associations, classify, forecast, ingest, outlook, profile, series, sites, validity
 from tests.compare import assert_same
 from tests.conftest import data_dir
 
@@ -67,6 +67,10 @@ PAIRS = [
     (outlook.pattern_daily_outlook, outlook.PATTERN_DAILY_OUTLOOK_SQL),
     (outlook.dashboard_display_feed, outlook.DASHBOARD_DISPLAY_FEED_SQL),
     (forecast.forecast_history_completeness, forecast.FORECAST_HISTORY_COMPLETENESS_SQL),
+    (associations.column_associations, associations.COLUMN_ASSOCIATIONS_SQL),
+    (associations.site_box_plots, associations.SITE_BOX_PLOTS_SQL),
+    (validity.reports_during_forecasts, validity.REPORTS_DURING_FORECASTS_SQL),
+    (sites.site_risk_history, sites.SITE_RISK_HISTORY_SQL),
 ]
 
 
