@@ -23,6 +23,23 @@ def test_classifiers_learn_and_answer_differently(spark):
     assert classify.predict_time_scenarios(spark, tables).select("location_top3").distinct().count() > 50
 
 
+def test_saved_models_answer_like_the_fitted_ones(spark):
+    rows = {r.name: r for r in classify.save_and_reload_models(spark, data_dir("sf0.001")).collect()}
+    assert {"hotspot", "location", "vehicle_type", "offence", "hourly_load", "forecaster", "label_dictionary"} <= set(rows)
+    assert all(r.rows_checked > 0 and r.mismatches == 0 for r in rows.values())
+
+
+def test_target_report_adds_up(spark):
+    """Supports of the classes add up to the test rows, and the accuracy is the share of right answers."""
+    report = classify.target_classifier_report(spark, data_dir("sf0.001")).collect()
+    for target in ("location", "vehicle_type", "offence"):
+        own = {r.label: r for r in report if r.target == target}
+        classes = [r for label, r in own.items() if not label.startswith("__")]
+        total = own["__accuracy__"]
+        assert total.support == sum(r.support for r in classes)
+        assert total.f1 == pytest.approx(sum(r.recall * r.support for r in classes) / total.support)
+
+
 def test_hourly_load_beats_the_series_mean(spark):
     for size in ("sf0.01", "sf0.1"):
         curve = classify.hourly_load_curve(spark, data_dir(size)).cache()
