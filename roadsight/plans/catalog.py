@@ -100,6 +100,7 @@ JOBS = {
     "stream_location_risk": stream.stream_location_risk,
     "stream_rejection_counts": stream.stream_rejection_counts,
     "stream_hourly_counts": stream.stream_hourly_counts,
+    "incident_cube": stream.incident_cube,
     # bounded-error estimates
     "approx_distinct_officers_per_location": approx.approx_distinct_officers_per_location,
     "approx_hotspot_threshold": approx.approx_hotspot_threshold,

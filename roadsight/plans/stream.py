@@ -13,12 +13,25 @@ from pyspark.sql import DataFrame, SparkSession
 from roadsight.operators.common import cut_lineage
 from roadsight.operators.ingest import clean_from_flagged, flag_reports, quarantine_from_flagged
 from roadsight.operators.upsert import ReportLog
+from roadsight.plans.sites import CLEAN_CTE_SQL
 from roadsight.session import shared_dir
 from roadsight.sources.tables import CLEAN_INCIDENTS, read_offence_reports
 from roadsight.streaming import ingest as st
+from roadsight.streaming.cube import CALENDAR, CODES, GROUPS, IncidentCube
 
 STREAM_DIR_SETTING = "spark.roadsight.streamDir"
 
+INCIDENT_CUBE_LEVEL_SQL = """
+SELECT '{level}' AS level, {columns}, count(*) AS n, count(DISTINCT occurred_at::DATE) AS active_days FROM parts GROUP BY ALL HAVING count(*) > 0
+"""
+
+INCIDENT_CUBE_SQL = CLEAN_CTE_SQL + """
+, parts AS (SELECT *, CAST(year(occurred_at) AS INTEGER) AS year, CAST(month(occurred_at) AS INTEGER) AS month FROM clean)
+""" + "UNION ALL".join(INCIDENT_CUBE_LEVEL_SQL.format(
+    level=",".join([*codes, *calendar]) or "total",
+    columns=", ".join(c if c in [*codes, *calendar] else f"NULL AS {c}" for c in [*CODES, "year", "month"]))
+    for codes in GROUPS for calendar in CALENDAR)
+
 
 def report_stream(spark: SparkSession, tables_dir: str, folder: str | None = None) -> st.ReportStream:
     """The stream's state after all reports in ``tables_dir`` are taken.
@@ -74,3 +87,13 @@ def upsert_report_revisions(spark: SparkSession, tables_dir: str, log_dir: str |
     log = ReportLog(spark, folder)
     log.merge(read_offence_reports(spark, tables_dir))
     return _publish(spark, flag_reports(log.current()), folder)
+
+
+def incident_cube(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Refresh the stored cube of incidents with the reports that it lacks; all its levels.
+
+    ``folder`` names the cube's lasting folder; without it the cube starts anew.
+    """
+    cube = IncidentCube(spark, folder or shared_dir(spark, "incident_cube"))
+    cube.run(f"{tables_dir.rstrip('/')}/offence_reports.parquet")
+    return cube.levels()

@@ -50,6 +50,9 @@ def count_changes(logged: DataFrame) -> DataFrame:
 class ReportStream:
     """The stream's state in ``folder``, which may lie on any file system that Spark writes."""
 
+    #: Which changes in counts logged revisions make.
+    count = staticmethod(count_changes)
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
@@ -76,7 +79,7 @@ class ReportStream:
         higher = new.join(stored, "report_id", "left").where("stored_revision IS NULL OR revision > stored_revision")
         higher.drop("stored_revision").write.parquet(f"{self.folder}/revisions/run={run}")
         written = spark.read.schema(LOG).parquet(f"{self.folder}/revisions/run={run}")
-        count_changes(written).write.parquet(f"{self.folder}/changes/run={run}")
+        self.count(written).write.parquet(f"{self.folder}/changes/run={run}")
         spark.createDataFrame([(number, run)], COMMITS).coalesce(1).write.mode("append").json(f"{self.folder}/commits")
 
     def _commits(self, spark: SparkSession) -> DataFrame:

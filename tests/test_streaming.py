@@ -37,6 +37,16 @@ def test_stream_jobs_equal_their_batch_twins_after_a_stop(spark):
         assert_same(job(spark, landing, state), sql, tables)
 
 
+def test_cube_stays_right_when_reports_arrive_in_parts(spark):
+    """Late and corrected reports come between refreshes; every level then equals a fresh count."""
+    tables, work = data_dir("odd"), tempfile.mkdtemp(prefix="roadsight-cube-")
+    reports, part = read_offence_reports(spark, tables), F.pmod(F.xxhash64("report_id", "revision"), F.lit(3))
+    for i in range(3):
+        reports.where(part == i).coalesce(1).write.mode("append").parquet(f"{work}/in/offence_reports.parquet")
+        levels = stream.incident_cube(spark, f"{work}/in", f"{work}/cube")
+    assert_same(levels, stream.INCIDENT_CUBE_SQL, tables)
+
+
 def test_stream_takes_an_uncommitted_batch_again_and_a_committed_one_once(spark):
     reports = read_offence_reports(spark, data_dir("sf0.001")).select(*st.REPORT.fieldNames())
     state = st.ReportStream(spark, tempfile.mkdtemp(prefix="roadsight-stream-"))
