@@ -49,6 +49,7 @@ JOBS = {
     "network_decomposition": series.network_decomposition,
     "location_decomposition": series.location_decomposition,
     "decomposition_summary": series.decomposition_summary,
+    "rolling_statistics": series.rolling_statistics,
     "unusual_days": series.unusual_days,
     "hourly_offence_counts": series.hourly_offence_counts,
     "peak_hours_by_location": series.peak_hours_by_location,

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadsight.operators import series as ops
+from roadsight.operators.common import cut_lineage
+from roadsight.operators.rolling import rolling_statistics as rolling
 from roadsight.plans.ingest import COUNT_COLUMNS, load_clean
 from roadsight.plans.sites import CLEAN_CTE_SQL
 from roadsight.session import shared_dir
@@ -33,6 +35,28 @@ DAILY_COUNTS_WITH_INCIDENTS_SQL = DAILY_COUNTS_BY_LOCATION_SQL + """
  AND (location_id, date) IN (SELECT location_id, occurred_at::DATE FROM clean WHERE location_id IS NOT NULL)
 """
 
+ROLLING_STATISTICS_SQL = DAILY_SERIES_SQL + """
+, asked AS (
+    SELECT s.location_id, s.date, w AS window_days, s.date - w AS since
+    FROM daily s JOIN bounds b ON s.location_id IS NOT DISTINCT FROM b.location_id CROSS JOIN (VALUES (7), (14)) v(w) WHERE s.date - b.f >= w
+), c AS (
+    SELECT a.location_id, a.date, window_days, avg(incident_count) AS mean_count, stddev_samp(incident_count) AS std_count, median(incident_count) AS median_count,
+           min(incident_count) AS min_count, max(incident_count) AS max_count
+    FROM asked a JOIN daily d ON a.location_id IS NOT DISTINCT FROM d.location_id AND d.date >= since AND d.date < a.date GROUP BY ALL
+), ranked AS (
+    SELECT a.location_id, a.date, window_days, CAST(hour(occurred_at) * 60 + minute(occurred_at) AS INTEGER) AS m,
+           row_number() OVER (PARTITION BY a.location_id, a.date, window_days ORDER BY hour(occurred_at) * 60 + minute(occurred_at)) AS rank,
+           count(*) OVER (PARTITION BY a.location_id, a.date, window_days) AS n
+    FROM asked a JOIN rows_ r ON a.location_id IS NOT DISTINCT FROM r.location_id AND occurred_at >= since AND occurred_at < a.date
+), q AS (
+    SELECT location_id, date, window_days, count(*) AS n, min(m) FILTER (WHERE rank >= 0.25 * n) AS p25,
+           min(m) FILTER (WHERE rank >= 0.5 * n) AS p50, min(m) FILTER (WHERE rank >= 0.75 * n) AS p75
+    FROM ranked GROUP BY location_id, date, window_days
+)
+SELECT c.*, coalesce(q.n, 0) AS n_incidents, p25 AS minute_p25, p50 AS minute_p50, p75 AS minute_p75
+FROM c LEFT JOIN q ON c.location_id IS NOT DISTINCT FROM q.location_id AND c.date = q.date AND c.window_days = q.window_days
+"""
+
 WEEKLY_COUNTS_TOP_LOCATIONS_SQL = CLEAN_CTE_SQL + """
 , top5 AS (SELECT location_id FROM clean WHERE location_id IS NOT NULL GROUP BY 1
            ORDER BY count(offence_code) DESC, location_id LIMIT 5)
@@ -182,3 +206,9 @@ def hourly_offence_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def peak_hours_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.top_hours(ops.dense_hourly(load_clean(spark, tables_dir, COUNT_COLUMNS)))
+
+
+def rolling_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and times of day in the one and two weeks before each date, for the network and every site."""
+    rows = ops.series_rows(cut_lineage(load_clean(spark, tables_dir, COUNT_COLUMNS)))
+    return rolling(cut_lineage(ops.dense_daily(rows)), rows)

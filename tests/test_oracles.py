@@ -70,6 +70,7 @@ PAIRS = [
     (associations.column_associations, associations.COLUMN_ASSOCIATIONS_SQL),
     (associations.site_box_plots, associations.SITE_BOX_PLOTS_SQL),
     (validity.reports_during_forecasts, validity.REPORTS_DURING_FORECASTS_SQL),
+    (series.rolling_statistics, series.ROLLING_STATISTICS_SQL),
     (sites.site_risk_history, sites.SITE_RISK_HISTORY_SQL),
 ]
 
