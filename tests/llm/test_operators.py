@@ -92,6 +92,19 @@ def test_links_in_a_large_group_equal_all_pairs(spark, monkeypatch):
     assert [r.n_links for r in got] == expected and {r.class_id for r in got} == {0}
 
 
+def test_prefixes_are_shortened_until_the_recall_is_reached(spark, monkeypatch):
+    """Copies with one word added share whole signatures; looser ones may need shorter prefixes (made-up texts)."""
+    levels, plain = [], near_duplicates._new_branches
+    monkeypatch.setattr(near_duplicates, "_new_branches", lambda forest, level, known: levels.append(level) or plain(forest, level, known))
+    texts = [t for i in range(20) for t in (prose(i, 200), prose(i, 200) + " more")]
+    assert {r.n_links for r in near_duplicates.near_duplicates(documents(spark, texts), recall=0.999995).collect()} == {1}
+    assert len(levels) == 1
+    levels.clear()
+    loose = [t for i in range(20) for t in (prose(i, 200), " ".join(prose(i, 200).split()[:166]))]
+    assert {r.n_links for r in near_duplicates.near_duplicates(documents(spark, loose), recall=0.999995).collect()} == {1}
+    assert len(levels) > 1
+
+
 def within_one(a, b):
     if abs(len(a) - len(b)) > 1:
         return False
