@@ -188,28 +188,26 @@ def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return root
 
 
-def _first_meetings(one: np.ndarray, two: np.ndarray, level: int, tree: int) -> np.ndarray:
+def _first_meetings(one: np.ndarray, two: np.ndarray, tree: int) -> np.ndarray:
     """Which texts of ``one`` meet which of ``two`` in this tree first: in no longer prefix, and in no earlier tree.
 
-    Both hold branches by text, prefix length and tree.
+    Both hold branches by text, prefix length (this one and, if any, the next longer one) and tree.
     """
     new = np.ones((len(one), len(two)), bool)
-    earlier = [(level, t) for t in range(tree)]
-    if level + 1 < one.shape[1]:
-        earlier += [(level + 1, t) for t in range(TREES)]
+    earlier = [(0, t) for t in range(tree)] + [(1, t) for t in range(TREES) if one.shape[1] > 1]
     for at in earlier:
         new &= one[:, None, at[0], at[1]] != two[None, :, at[0], at[1]]
     return new
 
 
-def _compare_blocks(cell: pa.Table, similarity: float, shortest: int, level: int) -> pa.Table:
+def _compare_blocks(cell: pa.Table, similarity: float, shortest: int) -> pa.Table:
     """``node, root, n_links, unseen`` for the linked texts of two blocks of one branch, or of a block with itself."""
     tree, first, second = (cell[name][0].as_py() for name in ("tree", "first", "second"))
     nodes, block = cell["node"].to_numpy(), cell["block"].to_numpy()
     trees = cell["branches"].combine_chunks().flatten().flatten().to_numpy().reshape(len(nodes), -1, TREES)
     one, two = np.flatnonzero(block == first), np.flatnonzero(block == second)
     new = np.zeros((len(nodes), len(nodes)), bool)
-    new[np.ix_(one, two)] = _first_meetings(trees[one], trees[two], level, tree)
+    new[np.ix_(one, two)] = _first_meetings(trees[one], trees[two], tree)
     if first == second:
         new = np.triu(new, 1)
     left, right = new.any(axis=1), new.any(axis=0)
@@ -230,26 +228,26 @@ def _compare_blocks(cell: pa.Table, similarity: float, shortest: int, level: int
                      "unseen": pa.array(unseen[linked].tolist(), pa.list_(pa.float64()))})
 
 
-def _large_branches(members: DataFrame, texts: DataFrame, similarity: float, shortest: int, level: int) -> DataFrame:
+def _large_branches(members: DataFrame, texts: DataFrame, similarity: float, shortest: int) -> DataFrame:
     """``node, root, n_links, unseen``: links that texts have in parts of large branches; texts with one root belong together."""
     n_blocks = F.ceil(F.greatest(F.col("n") / BLOCK_TEXTS, F.col("size") / BLOCK_SHINGLES))
     placed = members.where(F.col("n") > LARGE_BRANCH).withColumn("n_blocks", n_blocks).withColumn(
         "block", F.pmod(F.xxhash64("node"), F.col("n_blocks")))
-    cells = placed.join(texts.drop("n_shingles"), "node").withColumn(
+    cells = placed.join(texts, "node").withColumn(
         "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1))).select(
         "branch", "tree", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"), "block", "node", "branches", "shingles")
     return cells.groupBy("branch", "first", "second").applyInArrow(
-        lambda cell: _compare_blocks(cell, similarity, shortest, level), "node long, root long, n_links long, unseen array<double>")
+        lambda cell: _compare_blocks(cell, similarity, shortest), "node long, root long, n_links long, unseen array<double>")
 
 
-def _similar(batches: Iterator[pa.RecordBatch], similarity: float, shortest: int, level: int) -> Iterator[pa.RecordBatch]:
+def _similar(batches: Iterator[pa.RecordBatch], similarity: float, shortest: int) -> Iterator[pa.RecordBatch]:
     """The similar ones of pairs ``a, b, tree`` with their branches and shingles, unless they meet elsewhere first."""
     for batch in batches:
         one, two = (batch.column(i).flatten().flatten().to_numpy().reshape(len(batch), -1, TREES) for i in (3, 4))
         same = one == two
-        new = same[:, level].argmax(axis=1) == batch.column(2).to_numpy()
-        if level + 1 < one.shape[1]:
-            new &= ~same[:, level + 1].any(axis=1)
+        new = same[:, 0].argmax(axis=1) == batch.column(2).to_numpy()
+        if one.shape[1] > 1:
+            new &= ~same[:, 1].any(axis=1)
         keep, found = np.zeros(len(batch), bool), []
         for i in np.flatnonzero(new).tolist():
             x, y = (np.frombuffer(batch.column(k)[i].as_buffer(), np.uint64) for k in (5, 6))
@@ -279,11 +277,15 @@ def _links(texts: DataFrame, similarity: float, recall: float, shortest: int) ->
         candidates = _pairs(members)
         candidates = stored(candidates if met is None else candidates.join(met, ["a", "b"], "left_anti"), "candidates")
         met = candidates.select("a", "b") if met is None else met.union(candidates.select("a", "b"))
-        full = candidates.join(texts.select(F.col("node").alias("a"), F.col("branches").alias("p"), F.col("shingles").alias("x")), "a").join(
-            texts.select(F.col("node").alias("b"), F.col("branches").alias("q"), F.col("shingles").alias("y")), "b")
+        needed = stored(candidates.select(F.explode(F.array("a", "b")).alias("node")).union(
+            members.where(F.col("n") > LARGE_BRANCH).select("node")).distinct(), "texts_that_meet")
+        met_now = texts.join(small_or_shuffled(needed), "node", "left_semi").select(
+            "node", F.slice("branches", level + 1, 2).alias("branches"), "shingles")
+        full = candidates.join(met_now.select(F.col("node").alias("a"), F.col("branches").alias("p"), F.col("shingles").alias("x")), "a").join(
+            met_now.select(F.col("node").alias("b"), F.col("branches").alias("q"), F.col("shingles").alias("y")), "b")
         pairs.append(stored(full.select("a", "b", "tree", "p", "q", "x", "y").mapInArrow(
-            lambda batches, level=level: _similar(batches, similarity, shortest, level), "a long, b long, unseen array<double>"), "links"))
-        blocks.append(stored(_large_branches(members, texts, similarity, shortest, level), "block_links"))
+            lambda batches: _similar(batches, similarity, shortest), "a long, b long, unseen array<double>"), "links"))
+        blocks.append(stored(_large_branches(members, met_now, similarity, shortest), "block_links"))
         found = pairs[-1].select(F.lit(1.0).alias("n"), "unseen").union(blocks[-1].select(F.col("n_links") / 2, "unseen"))
         n, *missing = found.agg(F.sum("n"), *(F.sum(F.get("unseen", F.lit(i))) for i in range(len(unseen)))).first()
         n_links, unseen = n_links + (n or 0), unseen + [m or 0 for m in missing]
