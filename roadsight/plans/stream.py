@@ -17,6 +17,7 @@ from roadsight.plans.sites import CLEAN_CTE_SQL
 from roadsight.session import shared_dir
 from roadsight.sources.tables import CLEAN_INCIDENTS, read_offence_reports
 from roadsight.streaming import ingest as st
+from roadsight.streaming.bursts import BurstStream
 from roadsight.streaming.cube import CALENDAR, CODES, GROUPS, IncidentCube
 
 STREAM_DIR_SETTING = "spark.roadsight.streamDir"
@@ -32,6 +33,16 @@ INCIDENT_CUBE_SQL = CLEAN_CTE_SQL + """
     columns=", ".join(c if c in [*codes, *calendar] else f"NULL AS {c}" for c in [*CODES, "year", "month"]))
     for codes in GROUPS for calendar in CALENDAR)
 
+OFFENCE_BURSTS_SQL = CLEAN_CTE_SQL + """
+, gaps AS (
+  SELECT location_id, occurred_at, occurred_at - lag(occurred_at) OVER (PARTITION BY location_id ORDER BY occurred_at) AS gap
+  FROM clean WHERE location_id IS NOT NULL),
+runs AS (
+  SELECT *, count(*) FILTER (gap > INTERVAL 15 MINUTE) OVER (PARTITION BY location_id ORDER BY occurred_at) AS run FROM gaps)
+SELECT location_id, min(occurred_at) AS started_at, max(occurred_at) AS ended_at, count(*) AS incident_count
+FROM runs GROUP BY location_id, run HAVING count(*) >= 3
+"""
+
 
 def report_stream(spark: SparkSession, tables_dir: str, folder: str | None = None) -> st.ReportStream:
     """The stream's state after all reports in ``tables_dir`` are taken.
@@ -97,3 +108,14 @@ def incident_cube(spark: SparkSession, tables_dir: str, folder: str | None = Non
     cube = IncidentCube(spark, folder or shared_dir(spark, "incident_cube"))
     cube.run(f"{tables_dir.rstrip('/')}/offence_reports.parquet")
     return cube.levels()
+
+
+def stream_offence_bursts(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Bursts of offences at a site, such as a checkpoint or a street race makes, after all streamed reports.
+
+    The notices that reported and withdrew them are kept in ``folder``, from
+    which the next run goes on; without it every run starts anew.
+    """
+    stream = BurstStream(spark, folder or shared_dir(spark, "burst_stream"))
+    stream.run(f"{tables_dir.rstrip('/')}/offence_reports.parquet")
+    return stream.bursts()

@@ -80,16 +80,25 @@ class ReportStream:
         higher.drop("stored_revision").write.parquet(f"{self.folder}/revisions/run={run}")
         written = spark.read.schema(LOG).parquet(f"{self.folder}/revisions/run={run}")
         self.count(written).write.parquet(f"{self.folder}/changes/run={run}")
+        self.conclude(spark, run)
         spark.createDataFrame([(number, run)], COMMITS).coalesce(1).write.mode("append").json(f"{self.folder}/commits")
 
+    def conclude(self, spark: SparkSession, run: str) -> None:
+        """What else a kind of stream writes for a micro-batch before its commit."""
+
     def _commits(self, spark: SparkSession) -> DataFrame:
         return read_json_log(spark, f"{self.folder}/commits", COMMITS)
 
-    def _logged(self, spark: SparkSession) -> DataFrame:
+    def committed_rows(self, table: str, schema: T.StructType, spark: SparkSession | None = None) -> DataFrame:
+        """The rows that committed micro-batches wrote to one of the stream's tables."""
+        spark = spark or self.spark
         commits = self._commits(spark)
         if commits.isEmpty():
-            return spark.createDataFrame([], LOG)
-        return spark.read.schema(LOG).parquet(f"{self.folder}/revisions").join(commits.select("run"), "run", "left_semi")
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(f"{self.folder}/{table}").join(commits.select("run"), "run", "left_semi")
+
+    def _logged(self, spark: SparkSession) -> DataFrame:
+        return self.committed_rows("revisions", LOG, spark)
 
     def current(self) -> DataFrame:
         """The latest revision of every report, with its rejection flags."""
