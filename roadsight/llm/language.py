@@ -22,7 +22,7 @@ from roadsight.llm.tables import documents
 DIMENSIONS = 512
 UNKNOWN = "und"
 #: Texts that are worked on together, by number of characters.
-PIECE_CHARS = 1_000_000
+PIECE_CHARS = 250_000
 
 _CODES = 64
 _rng = np.random.default_rng(3)
