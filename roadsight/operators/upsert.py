@@ -38,7 +38,8 @@ class ReportLog:
 
     def append(self, reports: DataFrame) -> str:
         """Write the rows of all batches not committed yet; returns the run to commit."""
-        done = self.committed()
+        # Broadcast, as a shuffle by batch would bring a large batch to one task.
+        done = F.broadcast(self.committed())
         pending = reports.join(done, reports["batch_name"].eqNullSafe(done["batch_name"]), "left_anti")
         run = uuid.uuid4().hex
         pending.select(*LOGGED_COLUMNS).write.parquet(f"{self.folder}/reports/run={run}")
