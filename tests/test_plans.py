@@ -33,3 +33,9 @@ def test_results_do_not_depend_on_partitioning(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "4")
     assert a == b
+
+
+def test_dates_are_parsed_without_repeated_patterns(spark):
+    """Once to tell whether a report is accepted, once for its time."""
+    plan = _plan(ingest.load_clean(spark, data_dir("sf0.001")))
+    assert "regexp_" not in plan and plan.count("RLIKE") <= 2
