@@ -39,3 +39,10 @@ def test_dates_are_parsed_without_repeated_patterns(spark):
     """Once to tell whether a report is accepted, once for its time."""
     plan = _plan(ingest.load_clean(spark, data_dir("sf0.001")))
     assert "regexp_" not in plan and plan.count("RLIKE") <= 2
+
+
+def test_series_read_the_reports_once(spark):
+    """One scan gives the counts of every site and of the network, gaps filled."""
+    tables = data_dir("sf0.001")
+    for df in (series.daily_series(spark, tables), series.hourly_offence_counts(spark, tables)):
+        assert _plan(df).count("FileScan") == 1
