@@ -75,6 +75,20 @@ def test_network_gradients_match_finite_differences():
         assert grads[p][pos] == pytest.approx(numeric, rel=1e-4, abs=1e-7)
 
 
+def test_network_training_takes_the_steps_of_adam():
+    """One epoch of two batches, against the rule written out for each layer."""
+    rng = np.random.default_rng(3)
+    x, y = rng.normal(size=(40, len(FEATURES))), rng.normal(size=40)
+    params = _init(np.random.default_rng(8))
+    m, v = [0.0] * len(params), [0.0] * len(params)
+    for step, rows in enumerate((slice(0, 32), slice(32, 40)), 1):
+        for i, g in enumerate(_gradients(params, x[rows], y[rows])):
+            m[i], v[i] = 0.9 * m[i] + 0.1 * g, 0.999 * v[i] + 0.001 * g * g
+            params[i] = params[i] - 1e-3 * (m[i] / (1 - 0.9 ** step)) / (np.sqrt(v[i] / (1 - 0.999 ** step)) + 1e-8)
+    trained = forecast.train_mlp(x, y, x, y, seed=8, epochs=1)[0]
+    assert np.allclose(trained, np.concatenate([p.ravel() for p in params]), rtol=0, atol=1e-12)
+
+
 def _planted_series(spark, n_series=20, days=400):
     rows = []
     for s in range(n_series):
