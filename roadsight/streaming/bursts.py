@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadsight.operators.bursts import find_bursts
+from roadsight.operators.common import spread
 from roadsight.operators.ingest import flag_reports
 from roadsight.sources.tables import OFFENCE_REPORTS
 from roadsight.streaming.ingest import FIELDS, ReportStream
@@ -48,9 +49,12 @@ class BurstStream(ReportStream):
     def conclude(self, spark: SparkSession, run: str) -> None:
         """Write the notices of one micro-batch."""
         new = spark.read.parquet(f"{self.folder}/changes/run={run}")
-        sites = new.select("location_id").distinct()
-        changes = self.committed_rows("changes", MOMENTS, spark).select(*new.columns).unionByName(new).join(sites, "location_id", "left_semi")
-        moments = changes.groupBy("location_id", "occurred_at").agg(F.sum("n").alias("n")).where("n > 0")
+        # A short list goes to every task, so that incidents of a busy site stay spread over many.
+        sites = F.broadcast(new.select("location_id").distinct())
+        stored = self.committed_rows("changes", MOMENTS, spark).select(*new.columns).unionByName(new)
+        changes = stored.join(sites, "location_id", "left_semi")
+        counted = changes.groupBy("location_id", "occurred_at").agg(F.sum("n").alias("n")).where("n > 0")
+        moments = spread(counted, stored.count(), "location_id", F.to_date("occurred_at"))
         before = bursts_in_force(self.notices(spark)).join(sites, "location_id", "left_semi")
         both = find_bursts(moments).withColumn("change", F.lit(1)).unionByName(before.withColumn("change", F.lit(-1)))
         both.groupBy(*BURST).agg(F.sum("change").alias("change")).where("change != 0").write.parquet(f"{self.folder}/notices/run={run}")

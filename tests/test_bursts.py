@@ -6,9 +6,11 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from roadsight.operators import common
 from roadsight.operators.bursts import find_bursts
 from roadsight.plans import stream
 from roadsight.sources.tables import read_offence_reports
+from roadsight.streaming import bursts
 from roadsight.streaming.bursts import BurstStream
 from roadsight.streaming.ingest import REPORT
 from tests.compare import assert_same, spark_rows
@@ -39,13 +41,30 @@ def test_bursts_equal_a_plain_walk_through_the_incidents(spark):
     assert found == {(site, *burst) for site, times in sites.items() for burst in _plain_bursts(times)}
 
 
+def test_a_busy_site_is_spread_over_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(common, "TASK_ROWS", 20)
+    tasks = []
+
+    def watched(moments):
+        tasks.append(moments.select(F.spark_partition_id()).distinct().count())
+        return find_bursts(moments)
+
+    monkeypatch.setattr(bursts, "find_bursts", watched)
+    state = BurstStream(spark, tempfile.mkdtemp(prefix="roadsight-bursts-"))
+    state.take(report_rows(spark, [
+        {"report_id": i, "revision": 0, "location_id": 7, "time_raw": 8 + i % 5 / 100, "date_raw": f"2022.03.{i // 5 + 1}", "received_at": MIDNIGHT}
+        for i in range(100)]).select(*REPORT.fieldNames()), 0)
+    assert tasks[0] > 1
+    assert [b.incident_count for b in state.bursts().collect()] == [5] * 20
+
+
 def test_bursts_stay_right_when_reports_arrive_in_parts(spark):
     tables, work = data_dir("odd"), tempfile.mkdtemp(prefix="roadsight-bursts-")
     reports, part = read_offence_reports(spark, tables), F.pmod(F.xxhash64("report_id", "revision"), F.lit(3))
     for i in range(3):
         reports.where(part == i).coalesce(1).write.mode("append").parquet(f"{work}/in/offence_reports.parquet")
-        bursts = stream.stream_offence_bursts(spark, f"{work}/in", f"{work}/state")
-    assert_same(bursts, stream.OFFENCE_BURSTS_SQL, tables)
+        found = stream.stream_offence_bursts(spark, f"{work}/in", f"{work}/state")
+    assert_same(found, stream.OFFENCE_BURSTS_SQL, tables)
 
 
 def test_a_burst_is_reported_once_and_withdrawn_by_a_correction(spark):
