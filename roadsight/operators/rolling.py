@@ -10,9 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadsight.operators.common import spread
 from roadsight.operators.series import KEY, join_on_key
 
 WINDOWS = [7, 14]
+#: Rows of a task that adds up windows; they are only a few numbers wide.
+TASK_ROWS = 1_000_000
 QUANTILES = {"minute_p25": 0.25, "minute_p50": 0.5, "minute_p75": 0.75}
 
 
@@ -36,8 +39,11 @@ def rolling_minutes(rows: DataFrame, windows: list[int]) -> DataFrame:
     per_day = rows.groupBy(KEY, F.to_date("occurred_at").alias("day"), minute.alias("minute")).agg(F.count("*").alias("n"))
     ahead = F.array(*(F.struct(F.lit(w).alias("window_days"), F.lit(k).alias("days_ahead")) for w in windows for k in range(1, w + 1)))
     keys = [KEY, "date", "window_days"]
-    merged = per_day.select(KEY, "day", "minute", "n", F.inline(ahead)).groupBy(
-        KEY, F.date_add("day", F.col("days_ahead")).alias("date"), "window_days", "minute").agg(F.sum("n").alias("n"))
+    n = rows.count()
+    per_day = spread(per_day, n, KEY, "day", "minute", each=TASK_ROWS // 5)  # each row is due in many windows
+    due = per_day.select(KEY, "minute", "n", "day", F.inline(ahead)).select(KEY, F.date_add("day", F.col("days_ahead")).alias("date"), "window_days", "minute", "n")
+    # Windows are dealt out before they are added up: their days lie in different tasks, so sums there would only fill memory.
+    merged = spread(due, n * sum(windows), *keys, each=TASK_ROWS).groupBy(*keys, "minute").agg(F.sum("n").alias("n"))
     own = Window.partitionBy(*keys)
     ranked = merged.withColumns({"upto": F.sum("n").over(own.orderBy("minute").rowsBetween(Window.unboundedPreceding, 0)), "total": F.sum("n").over(own)})
 
